@@ -1,0 +1,80 @@
+"""A partitioned Parquet table whose partitions can be rewritten from their own content."""
+
+from collections.abc import Collection, Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from latebird.sources import files, tables
+
+Partition = tuple[int, ...]
+
+
+@dataclass(frozen=True)
+class PartitionedTable:
+    """A table with integer partition columns and one writer at a time.
+
+    Spark replaces partitions one after another, so a failure can leave one half gone. New
+    content is therefore staged beside the table and noted in a journal first. A replacement
+    that was cut short is completed from there before the table is used again.
+    """
+
+    spark: SparkSession
+    path: str
+    schema: StructType | str
+    partition_by: Sequence[str]
+
+    def exists(self) -> bool:
+        """Whether anything was ever written to the table."""
+        return files.exists(self.spark, self.path)
+
+    def overwrite(self, rows: DataFrame) -> None:
+        """Replace the whole table with rows that do not come from it."""
+        files.write_json(self.spark, self._journal, {})
+        tables.write_table(rows, self.path, self.partition_by)
+
+    def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
+        """The table, or the given partitions without opening the others."""
+        self._complete_replacement()
+        rows = tables.read_or_empty(self.spark, self.path, self.schema)
+        if partitions is None:
+            return rows
+        wanted = ["/".join(map(str, partition)) for partition in partitions]
+        return rows.where(F.concat_ws("/", *self.partition_by).isin(wanted))
+
+    def partitions_of(self, rows: DataFrame) -> set[Partition]:
+        """The partitions that rows belong to: at most as many as the table has folders."""
+        return set(map(tuple, rows.select(*self.partition_by).distinct().collect()))
+
+    def replace(self, rows: DataFrame, may_empty: Collection[Partition] = ()) -> None:
+        """Make the rows the whole content of their partitions.
+
+        Partitions in ``may_empty`` are cleared if no row belongs to them.
+        """
+        self._complete_replacement()
+        staged = tables.write_table(rows, self._staging)
+        emptied = set(may_empty) - self.partitions_of(staged) if may_empty else ()
+        files.write_json(self.spark, self._journal, {"pending": True, "emptied": sorted(emptied)})
+        self._complete_replacement()
+
+    @property
+    def _staging(self) -> str:
+        return f"{self.path.rstrip('/')}.staged"
+
+    @property
+    def _journal(self) -> str:
+        return f"{self.path.rstrip('/')}.journal.json"
+
+    def _complete_replacement(self) -> None:
+        journal = files.read_json(self.spark, self._journal)
+        if not journal.get("pending"):
+            return
+        staged = self.spark.read.schema(self.schema).parquet(self._staging)
+        tables.overwrite_partitions(staged, self.path, self.partition_by)
+        for partition in journal["emptied"]:
+            folders = map("{}={}".format, self.partition_by, partition)
+            no_rows = staged.drop(*self.partition_by).where(F.lit(False))
+            tables.write_table(no_rows, files.join(self.path, *folders))
+        files.write_json(self.spark, self._journal, {})
