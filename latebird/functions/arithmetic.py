@@ -1,4 +1,4 @@
-"""Ratios, flags and conversions that give null or zero where ANSI mode would raise an error."""
+"""Conditions, ratios and rounding that raise no error in ANSI mode."""
 
 import operator
 from collections.abc import Iterable
@@ -7,8 +7,6 @@ from functools import reduce
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_PLAIN_NUMBER = r"\A *(([+-]?[0-9]+)(?:\.[0-9]+)?) *\z"
-
 
 def all_of(conditions: Iterable[Column]) -> Column:
     """True where every condition holds, and if there is none."""
@@ -25,13 +23,6 @@ def flag(condition: Column) -> Column:
     return F.when(condition, 1).otherwise(0)
 
 
-def is_missing(value: Column | str, data_type: str) -> Column:
-    """True for null and, in floating-point columns, for NaN."""
-    if data_type in ("float", "double"):
-        return F.isnull(value) | F.isnan(value)
-    return F.isnull(value)
-
-
 def is_finite(value: Column | str) -> Column:
     """False for NaN, which Spark orders above infinity, and for both infinities."""
     return F.abs(value) < float("inf")
@@ -45,14 +36,3 @@ def ratio_or_zero(numerator: Column | str, divisor: Column | str) -> Column:
 def round_metric(value: Column | str, digits: int = 4) -> Column:
     """Round halves up, including a half that floating-point arithmetic left just below itself."""
     return F.round(F.round(value, 13), digits)
-
-
-def parse_number(text: Column | str, data_type: str) -> Column:
-    """Read digits with an optional sign, fraction and surrounding spaces; other text is null.
-
-    Integer types drop the fraction. A number too large for the type is null.
-    """
-    if data_type in ("float", "double"):
-        number = F.regexp_extract(text, _PLAIN_NUMBER, 1).try_cast(data_type)
-        return F.when(is_finite(number), number)
-    return F.regexp_extract(text, _PLAIN_NUMBER, 2).try_cast(data_type)

@@ -1,68 +1,52 @@
-"""Features that follow from a flight's schedule alone."""
+"""Features that follow from a flight's schedule alone.
 
-from collections.abc import Collection, Iterable, Mapping
+They are written in SQL so that a saved model can carry them as its first stage.
+"""
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
-from latebird.functions.arithmetic import flag
-from latebird.functions.clock import hhmm_hour
-
-# Hours of each period of the day, months of each season, weekend days (1 is Monday) and the
-# distance beyond which a flight is long-haul. Other hours are Night and other months Fall.
-DAY_PERIODS = {"Morning": range(5, 12), "Afternoon": range(12, 17), "Evening": range(17, 21)}
-SEASONS = {"Winter": (12, 1, 2), "Spring": (3, 4, 5), "Summer": (6, 7, 8)}
-WEEKEND_DAYS = (6, 7)
-LONG_HAUL_MILES = 1500
-
-
-def name_of_group(value: Column, groups: Mapping[str, Iterable[int]], otherwise: str) -> Column:
-    """The name of the first group that holds the value; ``otherwise`` for the rest and for null."""
-    matches = [F.when(value.isin(*members), name) for name, members in groups.items()]
-    return F.coalesce(*matches, F.lit(otherwise))
-
-
-def day_period(hhmm: Column) -> Column:
-    """Morning, Afternoon, Evening or Night."""
-    return name_of_group(hhmm_hour(hhmm), DAY_PERIODS, "Night")
-
-
-def season(month: Column) -> Column:
-    """Winter, Spring, Summer or Fall."""
-    return name_of_group(month, SEASONS, "Fall")
-
-
-def is_weekend(day_of_week: Column) -> Column:
-    """1 on Saturdays and Sundays, else 0."""
-    return flag(day_of_week.isin(*WEEKEND_DAYS))
+from collections.abc import Collection
+from typing import NamedTuple
 
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-def is_long_haul(miles: Column) -> Column:
-    """1 beyond the long-haul distance, else 0."""
-    return flag(miles > LONG_HAUL_MILES)
 
+class Derivation(NamedTuple):
+    """The schedule columns that a feature needs, and its expression over them."""
 
-def route(origin: Column, dest: Column) -> Column:
-    """Both airport codes joined by a dash. A null side is left out, and the dash with it."""
-    return F.concat_ws("-", origin, dest)
+    inputs: tuple[str, ...]
+    sql: str
 
 
-# Each derived feature with its expression and the schedule columns that it takes.
+# Clock times are HHMM, with midnight as hour 24; weekdays count from Monday; distances are miles.
 DERIVED_FEATURES = {
-    "dep_hour": (hhmm_hour, ("crsdeptime",)),
-    "arr_hour": (hhmm_hour, ("crsarrtime",)),
-    "day_period": (day_period, ("crsdeptime",)),
-    "is_weekend": (is_weekend, ("dayofweek",)),
-    "route": (route, ("origin", "dest")),
-    "season": (season, ("month",)),
-    "is_long_haul": (is_long_haul, ("distance",)),
+    "dep_hour": Derivation(("crsdeptime",), "CAST(crsdeptime DIV 100 AS INT)"),
+    "arr_hour": Derivation(("crsarrtime",), "CAST(crsarrtime DIV 100 AS INT)"),
+    "day_period": Derivation(
+        ("crsdeptime",),
+        """CASE WHEN crsdeptime DIV 100 BETWEEN 5 AND 11 THEN 'Morning'
+                WHEN crsdeptime DIV 100 BETWEEN 12 AND 16 THEN 'Afternoon'
+                WHEN crsdeptime DIV 100 BETWEEN 17 AND 20 THEN 'Evening'
+                ELSE 'Night' END""",
+    ),
+    "is_weekend": Derivation(("dayofweek",), "IF(dayofweek IN (6, 7), 1, 0)"),
+    "route": Derivation(("origin", "dest"), "concat_ws('-', origin, dest)"),
+    "season": Derivation(
+        ("month",),
+        """CASE WHEN month IN (12, 1, 2) THEN 'Winter'
+                WHEN month BETWEEN 3 AND 5 THEN 'Spring'
+                WHEN month BETWEEN 6 AND 8 THEN 'Summer'
+                ELSE 'Fall' END""",
+    ),
+    "is_long_haul": Derivation(("distance",), "IF(distance > 1500, 1, 0)"),
 }
 
 
-def derived_features(columns: Collection[str]) -> dict[str, Column]:
-    """Every feature that a table with these columns can supply, ready for ``withColumns``."""
-    return {
-        name: expression(*map(F.col, inputs))
-        for name, (expression, inputs) in DERIVED_FEATURES.items()
-        if all(column in columns for column in inputs)
-    }
+def derivable(columns: Collection[str]) -> list[str]:
+    """The features that a table with these columns can supply."""
+    return [name for name, how in DERIVED_FEATURES.items() if set(how.inputs) <= set(columns)]
+
+
+def with_derived(flights: DataFrame) -> DataFrame:
+    """Add every derived feature whose inputs the table or stream has."""
+    names = derivable(flights.columns)
+    return flights.withColumns({name: F.expr(DERIVED_FEATURES[name].sql) for name in names})

@@ -1,6 +1,5 @@
 """Looking inside MLlib vectors without making them dense."""
 
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,14 +10,23 @@ def vector_width(vector: Column | str) -> Column:
     return F.coalesce(parts["size"], F.size(parts["values"]))
 
 
-def nonzero_entries(vector: Column | str) -> Column:
-    """An array of ``(slot, value)`` for the slots that are not zero, ascending. NaN is kept."""
+def listed_slots(vector: Column | str) -> dict[str, Column]:
+    """A vector's ``nan_slots``, its other nonzero ``slots`` and their ``slot_values``, ascending."""
     parts = F.unwrap_udt(vector)
-    slots = F.coalesce(parts["indices"], F.sequence(F.lit(0), F.size(parts["values"]) - 1))
-    entries = F.arrays_zip(slots.alias("slot"), parts["values"].alias("value"))
-    return F.filter(entries, lambda entry: entry["value"] != 0)
+    values = parts["values"]
+    slots = F.coalesce(parts["indices"], F.sequence(F.lit(0), F.size(values) - 1))
+    entries = F.arrays_zip(slots.alias("slot"), values.alias("value"))
+    gaps = F.filter(entries, lambda entry: F.isnan(entry["value"]))
+    numbers = F.filter(entries, lambda entry: (entry["value"] != 0) & ~F.isnan(entry["value"]))
+    # Nearly every sparse vector is such a list already, and needs no walk through its entries.
+    is_listed = ~F.array_contains(values, 0.0) & ~F.array_contains(values, float("nan"))
+    return {
+        "nan_slots": F.when(is_listed, F.array()).otherwise(gaps["slot"]),
+        "slots": F.when(is_listed, slots).otherwise(numbers["slot"]),
+        "slot_values": F.when(is_listed, values).otherwise(numbers["value"]),
+    }
 
 
 def class_probability(probabilities: Column | str, label: int) -> Column:
-    """One class's entry in a classifier's probability vector."""
-    return vector_to_array(probabilities)[label]
+    """One class's entry in a classifier's probability vector, which is always dense."""
+    return F.unwrap_udt(probabilities)["values"][label]

@@ -2,23 +2,31 @@
 
 The vector holds the numeric features, followed by a block into which the categories are hashed.
 Hashing needs no dictionary, so a new airport or carrier can be scored at once. Each slot is
-divided by its standard deviation without centring, which keeps the vectors sparse.
+divided by its standard deviation without centring, which keeps the vectors sparse. All stages
+are MLlib's own: a saved model scores plain schedules in any Spark application.
 """
 
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 
 from pyspark.ml import PipelineModel, Transformer
-from pyspark.ml.feature import FeatureHasher, StandardScaler, VectorAssembler
+from pyspark.ml.feature import (
+    FeatureHasher,
+    SQLTransformer,
+    StandardScaler,
+    StandardScalerModel,
+    VectorAssembler,
+)
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from latebird.functions.schedule import derived_features
-from latebird.functions.vectors import nonzero_entries
+from latebird.functions.schedule import DERIVED_FEATURES, derivable
+from latebird.functions.vectors import listed_slots
 
 FEATURES = "features"
+UNSCALED = "unscaled_features"
 HASHED_SLOT_NAME = "hashed_categorical"
 
 # The feature columns in slot order, with their published names. A category's name is part of
@@ -45,98 +53,102 @@ CATEGORICAL_FEATURES = {
 }
 HASH_SLOTS = 300
 
-_HASHED, _UNSCALED = "hashed_features", "unscaled_features"
+_HASHED = "hashed_features"
 
 
 @dataclass(frozen=True)
 class FeatureSpec:
-    """Which columns go into the vector, and how many slots the categories share."""
+    """Which columns go into the vector under which names, and how many slots categories share."""
 
     numeric: Mapping[str, str] = field(default_factory=NUMERIC_FEATURES.copy)
-    categorical: Sequence[str] = tuple(CATEGORICAL_FEATURES)
+    categorical: Mapping[str, str] = field(default_factory=CATEGORICAL_FEATURES.copy)
     hash_slots: int = HASH_SLOTS
 
     def limited_to(self, columns: Collection[str]) -> "FeatureSpec":
         """Without the features that a table with these columns neither has nor can derive."""
-        available = {*columns, *derived_features(columns)}
-        return replace(
-            self,
-            numeric={name: title for name, title in self.numeric.items() if name in available},
-            categorical=[name for name in self.categorical if name in available],
-        )
+        available = {*columns, *derivable(columns)}
+
+        def limited(features: Mapping[str, str]) -> dict[str, str]:
+            return {column: name for column, name in features.items() if column in available}
+
+        return replace(self, numeric=limited(self.numeric), categorical=limited(self.categorical))
 
     @property
     def category_names(self) -> list[str]:
         """The names under which the categories are hashed."""
-        return [CATEGORICAL_FEATURES.get(name, name) for name in self.categorical]
+        return list(self.categorical.values())
 
     @property
     def slot_names(self) -> list[str]:
         """A name for every slot. The hashed slots share one."""
         return [*self.numeric.values(), *[HASHED_SLOT_NAME] * self.hash_slots]
 
+    def deriver(self) -> SQLTransformer:
+        """The stage that adds the derived features and gives the categories their hashed names."""
+        sql = {column: how.sql for column, how in DERIVED_FEATURES.items()}
+        stored = [column for column in self.categorical if column not in sql]
+        selected = [
+            f"* EXCEPT ({', '.join(stored)})" if stored else "*",
+            *[f"{sql[column]} AS {column}" for column in self.numeric if column in sql],
+            *[f"{sql.get(column, column)} AS {name}" for column, name in self.categorical.items()],
+        ]
+        return SQLTransformer(statement=f"SELECT {', '.join(selected)} FROM __THIS__")
+
     def hasher(self, output: str = _HASHED) -> FeatureHasher:
         """The stage that adds 1 to a slot for each ``Name=value``."""
         return FeatureHasher(
             inputCols=self.category_names, outputCol=output, numFeatures=self.hash_slots
         )
 
-    def encoder(self, output: str = FEATURES) -> PipelineModel:
+    def encoder(self, output: str = UNSCALED) -> PipelineModel:
         """The stages that need no fitting. A missing number becomes NaN and keeps its row."""
         assembler = VectorAssembler(
             inputCols=[*self.numeric, _HASHED], outputCol=output, handleInvalid="keep"
         )
-        return PipelineModel([self.hasher(), assembler])
+        return PipelineModel([self.deriver(), self.hasher(), assembler])
 
 
 DEFAULT_SPEC = FeatureSpec()
 
 
-def with_derived(flights: DataFrame) -> DataFrame:
-    """Add every derived feature whose inputs the table has."""
-    return flights.withColumns(derived_features(flights.columns))
-
-
-def model_inputs(flights: DataFrame) -> DataFrame:
-    """Flights with the derived features, and the categories under the names that are hashed."""
-    return with_derived(flights).withColumnsRenamed(CATEGORICAL_FEATURES)
+def fit_scaler(encoded: DataFrame) -> StandardScalerModel:
+    """Learn each slot's deviation in one pass. A slot that never varies will become 0."""
+    scaler = StandardScaler(inputCol=UNSCALED, outputCol=FEATURES, withMean=False, withStd=True)
+    return scaler.fit(encoded)
 
 
 def fit_features(flights: DataFrame, spec: FeatureSpec = DEFAULT_SPEC) -> PipelineModel:
-    """Learn each slot's deviation in one pass. A slot that never varies will become 0."""
+    """The whole transformation from schedule to scaled ``features``, fitted to these flights."""
     spec = spec.limited_to(flights.columns)
-    encoder = spec.encoder(_UNSCALED)
-    scaler = StandardScaler(inputCol=_UNSCALED, outputCol=FEATURES, withMean=False, withStd=True)
-    return PipelineModel([*encoder.stages, scaler.fit(_vectors_or_zero(flights, spec, encoder))])
+    return PipelineModel([*spec.encoder().stages, fit_scaler(_vectors_or_zero(flights, spec))])
 
 
-def apply_model(model: Transformer, flights: DataFrame) -> DataFrame:
-    """Add the outputs of a fitted transformation, or of a whole model, to a table or stream."""
-    transformed = model.transform(model_inputs(flights)).drop(_HASHED, _UNSCALED)
-    return transformed.withColumnsRenamed({v: k for k, v in CATEGORICAL_FEATURES.items()})
+def apply_model(model: Transformer, flights: DataFrame, *outputs: Column | str) -> DataFrame:
+    """A table or stream with the chosen outputs of a fitted transformation or whole model."""
+    schedules = flights.drop(*DERIVED_FEATURES)
+    return model.transform(schedules).select(*schedules.columns, *outputs)
 
 
 def with_listed_slots(vectors: DataFrame) -> DataFrame:
-    """Spell ``features`` out as ``nan_slots``, the other nonzero ``slots``, and ``slot_values``."""
-    numbers = F.filter("entries", lambda entry: ~F.isnan(entry["value"]))
-    gaps = F.filter("entries", lambda entry: F.isnan(entry["value"]))
-    listed = {"nan_slots": gaps["slot"], "slots": numbers["slot"], "slot_values": numbers["value"]}
-    return vectors.withColumn("entries", nonzero_entries(FEATURES)).withColumns(listed).drop("entries")
+    """Spell ``features`` out as ``nan_slots``, the other nonzero ``slots`` and ``slot_values``."""
+    return vectors.withColumns(listed_slots(FEATURES))
 
 
 def slot_statistics(flights: DataFrame, spec: FeatureSpec = DEFAULT_SPEC) -> DataFrame:
     """Each slot's name, fill, mean and sample deviation before scaling, from one pass."""
     spec = spec.limited_to(flights.columns)
     metrics = Summarizer.metrics("numNonZeros", "mean", "std")
-    summary = _vectors_or_zero(flights, spec, spec.encoder(_UNSCALED)).agg(
-        F.sum("flights").alias("total_rows"), metrics.summary(F.col(_UNSCALED)).alias("summary")
+    summary = _vectors_or_zero(flights, spec).agg(
+        F.sum("flights").alias("total_rows"), metrics.summary(F.col(UNSCALED)).alias("summary")
     )
 
     def of_slot(metric: str) -> Column:
         return F.unwrap_udt(F.col("summary")[metric])["values"][F.col("slot")]
 
-    slots = summary.select("*", F.posexplode(F.lit(spec.slot_names)).alias("slot", "feature_name"))
-    return slots.select(
+    names = F.concat(
+        F.lit(list(spec.numeric.values())), F.array_repeat(F.lit(HASHED_SLOT_NAME), spec.hash_slots)
+    )
+    return summary.select("*", F.posexplode(names).alias("slot", "feature_name")).select(
         "slot",
         "feature_name",
         "total_rows",
@@ -146,7 +158,9 @@ def slot_statistics(flights: DataFrame, spec: FeatureSpec = DEFAULT_SPEC) -> Dat
     )
 
 
-def unit_variance(rows: DataFrame, columns: Sequence[str], centre: bool = False) -> dict[str, Column]:
+def unit_variance(
+    rows: DataFrame, columns: Sequence[str], centre: bool = False
+) -> dict[str, Column]:
     """Measure numeric columns in one pass, and give the expressions that scale each of them.
 
     A constant column becomes 0. It is told by its range, since summing in parts can leave it a
@@ -161,9 +175,9 @@ def unit_variance(rows: DataFrame, columns: Sequence[str], centre: bool = False)
     }
 
 
-def _vectors_or_zero(flights: DataFrame, spec: FeatureSpec, encoder: PipelineModel) -> DataFrame:
+def _vectors_or_zero(flights: DataFrame, spec: FeatureSpec) -> DataFrame:
     """The unscaled vectors. MLlib cannot summarise no rows, so one zero vector stands for none."""
     if flights.isEmpty():
         zeros = array_to_vector(F.array_repeat(F.lit(0.0), len(spec.slot_names)))
-        return flights.sparkSession.range(1).select(zeros.alias(_UNSCALED), F.expr("0 AS flights"))
-    return encoder.transform(model_inputs(flights)).selectExpr(_UNSCALED, "1 AS flights")
+        return flights.sparkSession.range(1).select(zeros.alias(UNSCALED), F.expr("0 AS flights"))
+    return apply_model(spec.encoder(), flights, UNSCALED).selectExpr(UNSCALED, "1 AS flights")

@@ -11,14 +11,15 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from latebird.ml.features import DEFAULT_SPEC, FeatureSpec, model_inputs
+from latebird.functions.schedule import with_derived
+from latebird.ml.features import DEFAULT_SPEC, FeatureSpec
 from latebird.sources.workspace import checkpoint
 
 
 def slot_dictionary(flights: DataFrame, spec: FeatureSpec = DEFAULT_SPEC) -> DataFrame:
     """Every category value with its slot, its flights, and the number of values in that slot."""
     spec = spec.limited_to(flights.columns)
-    values = _distinct_values(model_inputs(flights).withColumn("flights", F.lit(1)), spec)
+    values = _distinct_values(_categories(flights, spec).withColumn("flights", F.lit(1)), spec)
     slot = len(spec.numeric) + _buckets("hashed")[0]
     return (
         spec.hasher("hashed")
@@ -31,10 +32,10 @@ def slot_dictionary(flights: DataFrame, spec: FeatureSpec = DEFAULT_SPEC) -> Dat
 def width_collisions(
     flights: DataFrame, widths: Sequence[int], spec: FeatureSpec = DEFAULT_SPEC
 ) -> DataFrame:
-    """For each width of the hashed block, how often values share a bucket, overall and in a flight."""
+    """Per width of the hashed block, how often values share a bucket, overall and in a flight."""
     spec = spec.limited_to(flights.columns)
     combinations = checkpoint(
-        model_inputs(flights).groupBy(spec.category_names).agg(F.count("*").alias("flights"))
+        _categories(flights, spec).groupBy(spec.category_names).agg(F.count("*").alias("flights"))
     )
     hashers = PipelineModel(
         [replace(spec, hash_slots=width).hasher(f"hashed_{width}") for width in widths]
@@ -69,6 +70,10 @@ def width_collisions(
     return all_widths.join(among_values.join(within_flights, "width"), "width", "left").fillna(0)
 
 
+def _categories(flights: DataFrame, spec: FeatureSpec) -> DataFrame:
+    return with_derived(flights).select(*spec.categorical).toDF(*spec.category_names)
+
+
 def _distinct_values(counted: DataFrame, spec: FeatureSpec) -> DataFrame:
     """One row per category value, in that category's own column with the others null."""
     names = spec.category_names

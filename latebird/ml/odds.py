@@ -6,10 +6,10 @@ from collections.abc import Sequence
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 
+from latebird.functions.schedule import with_derived
 from latebird.ml import classifiers
-from latebird.ml.features import FEATURES, NUMERIC_FEATURES, unit_variance, with_derived
-from latebird.ml.training import with_label
-from latebird.operators.sampling import LABEL, ClassCounts
+from latebird.ml.features import FEATURES, NUMERIC_FEATURES, unit_variance
+from latebird.operators.sampling import LABEL, ClassCounts, with_label
 from latebird.session import concurrently
 from latebird.sources.tables import from_records
 
@@ -24,9 +24,8 @@ def odds_ratios(clean: DataFrame, features: Sequence[str] = tuple(NUMERIC_FEATUR
     """
     spark = clean.sparkSession
     flights = with_derived(with_label(clean)).select(LABEL, *features)
-    counts, scaled = concurrently(
-        spark, [lambda: ClassCounts.of(flights), lambda: unit_variance(flights, features, centre=True)]
-    )
+    jobs = [lambda: ClassCounts.of(flights), lambda: unit_variance(flights, features, centre=True)]
+    counts, scaled = concurrently(spark, jobs)
     if not counts.has_both:
         return from_records(spark, [], _SCHEMA)
 

@@ -10,7 +10,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from latebird.functions.arithmetic import all_of, any_of, is_missing, parse_number
+from latebird.functions import sql_text
+from latebird.functions.arithmetic import all_of
 from latebird.schema import FLIGHT_ID, OLDER_NAMES, SCHEDULE_COLUMNS, TARGET
 
 
@@ -42,7 +43,11 @@ DEFAULT_POLICY = CleaningPolicy()
 
 
 class Rules:
-    """A policy as expressions over one table's columns."""
+    """A policy applied to one table's columns.
+
+    ``values`` and ``missing`` hold, per schedule column, the SQL for its typed value and for
+    its lack of one.
+    """
 
     def __init__(self, flights: DataFrame, policy: CleaningPolicy = DEFAULT_POLICY):
         self._policy = policy
@@ -53,38 +58,43 @@ class Rules:
             if name in self._stored_types
         }
         self.missing = {
-            name: is_missing(value, policy.columns[name]) for name, value in self.values.items()
+            name: sql_text.is_missing(value, policy.columns[name])
+            for name, value in self.values.items()
         }
 
     @property
-    def label(self) -> Column:
-        """The target as a number."""
+    def label(self) -> str:
+        """The SQL for the target as a number."""
         if self._policy.target not in self._stored_types:
             raise ValueError(f"the table has no target column {self._policy.target!r}")
         return self._as_type(self._policy.target, "double")
 
+    def is_incomplete(self) -> Column:
+        """True if any schedule column lacks a value."""
+        return F.expr(" OR ".join(self.missing.values()) or "false")
+
     def on_schedule(self) -> dict[str, Column]:
         """The tests that a flight can take before it departs, by name and in order."""
-        tests = {"missing_value": ~any_of(self.missing.values())}
+        tests = {"missing_value": ~self.is_incomplete()}
         for rule in self._policy.ranges:
-            if rule.column in self.values:
-                value = self.values[rule.column]
-                tests[rule.name] = (value > rule.above) & (value < rule.below)
+            if value := self.values.get(rule.column):
+                tests[rule.name] = F.expr(f"{value} > {rule.above} AND {value} < {rule.below}")
         return tests
 
     def in_order(self) -> dict[str, Column]:
         """All tests, by name and in order. A row fails a test that gives null."""
         flags = [name for name in self._policy.flags if name in self._stored_types]
-        tests = {name: self._as_type(name, "double") == 0 for name in flags}
-        return tests | {"no_label": self.label.isin(0, 1)} | self.on_schedule()
+        tests = {name: F.expr(f"{self._as_type(name, 'double')} = 0") for name in flags}
+        return tests | {"no_label": F.expr(f"{self.label} IN (0, 1)")} | self.on_schedule()
 
-    def _as_type(self, name: str, data_type: str) -> Column:
+    def _as_type(self, name: str, data_type: str) -> str:
+        column = sql_text.identifier(name)
         # A column of the right type is left bare, so that tests on it reach the Parquet scan.
         if self._stored_types[name] == data_type:
-            return F.col(name)
+            return column
         if self._stored_types[name] == "string":
-            return parse_number(name, data_type)
-        return F.col(name).try_cast(data_type)
+            return sql_text.parse_number(column, data_type)
+        return f"try_cast({column} AS {data_type})"
 
 
 def standardise(flights: DataFrame, older_names: Mapping[str, str] = OLDER_NAMES) -> DataFrame:
@@ -102,11 +112,10 @@ def clean(
     flights = standardise(flights)
     rules = Rules(flights, policy)
     identifiers = [FLIGHT_ID] if FLIGHT_ID in flights.columns else []
-    return flights.where(all_of(rules.in_order().values())).select(
-        *identifiers,
-        *carry,
-        *[value.alias(name) for name, value in rules.values.items()],
-        rules.label.try_cast("int").alias(policy.target),
+    typed = rules.values | {policy.target: f"try_cast({rules.label} AS int)"}
+    return flights.where(all_of(rules.in_order().values())).selectExpr(
+        *map(sql_text.identifier, [*identifiers, *carry]),
+        *[f"{value} AS {sql_text.identifier(name)}" for name, value in typed.items()],
     )
 
 
@@ -115,7 +124,7 @@ def rejected(flights: DataFrame, policy: CleaningPolicy = DEFAULT_POLICY) -> Dat
     flights = standardise(flights)
     rules = Rules(flights, policy)
     failures = [F.when(~test.eqNullSafe(True), name) for name, test in rules.in_order().items()]
-    missing = [F.when(is_absent, name) for name, is_absent in rules.missing.items()]
+    missing = [F.when(F.expr(is_absent), name) for name, is_absent in rules.missing.items()]
     return flights.withColumns(
         {"reason": F.coalesce(*failures), "missing_columns": F.concat_ws(",", *missing)}
     ).where(F.col("reason").isNotNull())

@@ -3,8 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from latebird.functions.arithmetic import all_of, any_of, flag, is_missing
+from latebird.functions.arithmetic import all_of, flag
 from latebird.functions.clock import is_clock_time
+from latebird.functions.sql_text import is_missing
 
 # A flight counts as delayed from 15 minutes; distances fall into 11 bands of 250 miles.
 DELAYED_FROM_MINUTES = 15
@@ -16,7 +17,7 @@ def check_consistency(flights: DataFrame) -> DataFrame:
     """For each rule, the rows checked, failed, and skipped for a missing value, in one pass."""
     types = dict(flights.dtypes)
     verdicts = {
-        rule: F.when(~any_of(is_missing(name, types[name]) for name in needed), holds)
+        rule: F.when(~F.expr(" OR ".join(is_missing(name, types[name]) for name in needed)), holds)
         for rule, (needed, holds) in _rules().items()
     }
     counts = [

@@ -5,7 +5,6 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from latebird.functions.arithmetic import any_of
 from latebird.functions.clock import hour_start
 from latebird.operators.cleaning import Rules
 from latebird.schema import FLIGHT_ID
@@ -45,7 +44,7 @@ def flight_sightings(feed: DataFrame) -> DataFrame:
         .agg(
             F.count("*").alias("messages"),
             F.count_if(is_late).alias("late_messages"),
-            F.count_if(any_of(Rules(feed).missing.values())).alias("incomplete_messages"),
+            F.count_if(Rules(feed).is_incomplete()).alias("incomplete_messages"),
         )
     )
 

@@ -5,7 +5,7 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType
+from pyspark.sql.types import ArrayType, AtomicType, BinaryType, DataType, StringType, StructType
 
 from latebird.functions.arithmetic import all_of
 from latebird.session import shuffle_width
@@ -14,7 +14,7 @@ from latebird.sources.workspace import checkpoint
 BROADCAST_SETTING = "spark.latebird.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 2**20
 
-_SALTED_KEYS = 1000
+_HASH_ENTRY_BYTES = 24
 _KEY_SAMPLE_SHARE = 0.01
 _SALT = "_salt"
 
@@ -24,19 +24,21 @@ class Lookup:
     """A computed and measured table that has few rows per key.
 
     It is broadcast if it was measured to be small. Otherwise both sides are shuffled, and the
-    most frequent keys of the other side are salted so that none of them fills one task.
+    frequent keys of the other side are salted so that none of them fills one task.
     """
 
     rows: DataFrame
     row_count: int
     is_small: bool
+    frequent_keys: Sequence[int] | None = None
 
     @classmethod
     def of(cls, rows: DataFrame) -> "Lookup":
         """Checkpoint the rows and compare their size with the session's broadcast limit."""
         limit = int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
         stored = checkpoint(rows)
-        row_count, size = stored.agg(F.count("*"), F.sum(_row_bytes(stored))).first()
+        row_bytes = _HASH_ENTRY_BYTES + _extra_bytes(F.struct("*"), stored.schema)
+        row_count, size = stored.agg(F.count("*"), F.sum(row_bytes)).first()
         return cls(stored, row_count, (size or 0) <= limit)
 
     @property
@@ -48,21 +50,23 @@ class Lookup:
         """The same lookup under other column names, without computing it again."""
         return replace(self, rows=self.rows.withColumnsRenamed(dict(names)))
 
+    def prepared_for(self, keys: DataFrame) -> "Lookup":
+        """Find the frequent keys once for several joins, given all the keys that they will ask."""
+        if self.is_small or self.frequent_keys is not None:
+            return self
+        return replace(self, frequent_keys=_frequent_hashes(keys))
+
     def attach(
         self,
         facts: DataFrame,
         keys: Sequence[str],
         how: str = "inner",
         condition: Column | None = None,
-        key_source: DataFrame | None = None,
     ) -> DataFrame:
-        """Join facts, as the left side, on equal keys and an optional further condition.
-
-        ``key_source`` has the same keys as the facts and is cheaper to scan for frequent ones.
-        """
+        """Join facts, as the left side, on equal keys and an optional further condition."""
         rows = self.hinted
-        if not self.is_small:
-            is_frequent = _is_frequent_key(facts if key_source is None else key_source, keys)
+        if frequent := self.prepared_for(facts.select(*keys)).frequent_keys:
+            is_frequent = F.xxhash64(*keys).isin(frequent)
             salts = F.when(is_frequent, shuffle_width(facts.sparkSession)).otherwise(1)
             # The input partition spreads even identical rows, and is the same in a retried task.
             facts = facts.withColumn(_SALT, F.spark_partition_id() % salts)
@@ -77,19 +81,29 @@ class Lookup:
         return joined.drop(_SALT, *right_keys.values())
 
 
-def _row_bytes(rows: DataFrame) -> Column:
-    """Roughly what a row takes in a hash table: its fixed slots and its text."""
-    texts = [
-        F.coalesce(F.octet_length(rows[field.name].cast("string")), F.lit(0))
-        for field in rows.schema
-        if not isinstance(field.dataType, NumericType)
-    ]
-    return sum(texts, F.lit(32 + 8 * len(rows.columns)))
+def _extra_bytes(value: Column, data_type: DataType) -> Column:
+    """What a value takes in a row, beyond the 8 bytes that each has there."""
+    if isinstance(data_type, (StringType, BinaryType)):
+        size = F.octet_length(value)
+    elif isinstance(data_type, StructType):
+        fields = [_extra_bytes(value[field.name], field.dataType) for field in data_type]
+        size = sum(fields, F.lit(8 * (1 + len(fields))))
+    elif isinstance(data_type, ArrayType):
+        sizes = F.transform(value, lambda each: _extra_bytes(each, data_type.elementType))
+        size = F.aggregate(sizes, F.lit(16), lambda total, each: total + 8 + each)
+    elif isinstance(data_type, AtomicType):
+        return F.lit(0)
+    else:
+        size = F.octet_length(value.cast("string"))
+    return F.coalesce(size, F.lit(0))
 
 
-def _is_frequent_key(facts: DataFrame, keys: Sequence[str]) -> Column:
-    """A test for the most frequent keys. The sample affects how work is spread, not the result."""
-    key_hash = F.xxhash64(*keys)
-    counts = facts.sample(_KEY_SAMPLE_SHARE, seed=0).groupBy(key_hash.alias("key")).count()
-    frequent = counts.orderBy(F.desc("count")).take(_SALTED_KEYS)
-    return key_hash.isin([row.key for row in frequent])
+def _frequent_hashes(keys: DataFrame) -> list[int]:
+    """The hashes of the keys that would fill over half a task, so at most two per task.
+
+    They are found in a sample, which affects how the work is spread and never the result.
+    """
+    sample = keys.sample(_KEY_SAMPLE_SHARE, seed=0)
+    counts = sample.groupBy(F.xxhash64(*keys.columns).alias("key")).count()
+    rows_per_task = counts.agg(F.sum("count")).scalar() / shuffle_width(keys.sparkSession)
+    return [row.key for row in counts.where(F.col("count") > rows_per_task / 2).collect()]

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from latebird.operators.joins import Lookup
 from latebird.sources.workspace import checkpoint
 
+_LINKS_PER_TASK = 200_000
 _STEPS_PER_CHECKPOINT = 6
 _MAX_EXTRAPOLATIONS = 8
 _AIRPORTS_PER_NUMBERING_GROUP = 4096
@@ -51,26 +52,26 @@ def pagerank(network: Network, damping: float = 0.85, relative_error: float = 0.
     weighted = network.routes.join(departures, "origin").select(
         "origin", "dest", (damping * F.col("flights") / F.col("departures")).alias("weight")
     )
-    links = _with_own_links(weighted, airports).hinted
+    links = _with_own_links(weighted, airports)
     tolerance = (1 - damping) * relative_error / (2 + relative_error)
     names = [f"rank_{step}" for step in range(_STEPS_PER_CHECKPOINT + 1)]
 
-    ranks = airports.select("airport", F.lit(1.0).alias(names[0]))
+    ranks = _sized(airports.select("airport", F.lit(1.0).alias(names[0])), links.row_count)
     for cycle in count():
         for step in range(1, len(names)):
             inflow = F.expr(f"{1 - damping!r}D + coalesce(sum(weight * {names[step - 1]}), 0)")
             ranks = (
-                ranks.join(links, F.expr("airport = origin"))
+                ranks.join(links.hinted, F.expr("airport = origin"))
                 .groupBy(F.expr("dest AS airport"))
                 .agg(*[_own(name).alias(name) for name in names[:step]], inflow.alias(names[step]))
             )
-        ranks = checkpoint(ranks)
+        ranks = _sized(checkpoint(ranks), links.row_count)
         last_change, products = _changes(ranks, names)
         if last_change <= tolerance:
             break
         # Extrapolation is usually much faster, but only plain steps are sure to converge.
-        restart = _extrapolated(names, products) if cycle < _MAX_EXTRAPOLATIONS else F.col(names[-1])
-        ranks = ranks.select("airport", restart.alias(names[0]))
+        start = _extrapolated(names, products) if cycle < _MAX_EXTRAPOLATIONS else F.col(names[-1])
+        ranks = ranks.select("airport", start.alias(names[0]))
 
     share = F.col(names[-1]) / ranks.agg(F.sum(names[-1])).scalar()
     return airports.join(ranks.select("airport", share.alias("pagerank")), "airport")
@@ -89,8 +90,9 @@ def components(network: Network) -> DataFrame:
     members = network.airports().selectExpr("airport", "airport AS node")
 
     for seed in count():
-        if edges.isEmpty():
+        if not (edge_count := edges.count()):
             break
+        edges = _sized(edges, edge_count)
         leaders = checkpoint(
             edges.selectExpr("node", "explode(array(node, other)) AS candidate")
             .groupBy("node")
@@ -120,8 +122,12 @@ def reach(network: Network) -> DataFrame:
     holds 64 of them as the bits of one integer, so pairs of airports are never listed.
     """
     airports = network.airports().select("airport")
-    links = _with_own_links(network.routes.select("origin", "dest"), airports).hinted
-    reached = _own_bits(airports).selectExpr("*", "0 AS nonstop", "0 AS max_legs", "0L AS all_legs")
+    links = _with_own_links(network.routes.select("origin", "dest"), airports)
+    airport_count = airports.count()
+    messages = links.row_count * (airport_count // 64 + 1)
+    reached = _sized(_own_bits(airports, airport_count), messages).selectExpr(
+        "*", "0 AS nonstop", "0 AS max_legs", "0L AS all_legs"
+    )
 
     for legs in count(1):
         # Only a row that gained destinations in the last step has news for other airports.
@@ -129,7 +135,7 @@ def reach(network: Network) -> DataFrame:
         kept = [_own(name).alias(name) for name in ("nonstop", "max_legs", "all_legs")]
         gained = F.expr("bit_count(bit_or(bits))") - _own("bit_count(bits)")
         reached = (
-            reached.join(links, has_news)
+            reached.join(links.hinted, has_news)
             .groupBy(F.expr("origin AS airport"), "block")
             .agg(F.bit_or("bits").alias("bits"), gained.alias("gained"), *kept)
             .selectExpr(
@@ -142,7 +148,7 @@ def reach(network: Network) -> DataFrame:
             )
         )
         if legs % _STEPS_PER_CHECKPOINT == 0:
-            reached = checkpoint(reached)
+            reached = _sized(checkpoint(reached), messages)
             if reached.where(F.col("max_legs") == legs).isEmpty():
                 break
 
@@ -155,6 +161,11 @@ def reach(network: Network) -> DataFrame:
     )
 
 
+def _sized(rows: DataFrame, links: int) -> DataFrame:
+    """Use no more tasks than the links to follow can keep busy. A small network needs no shuffle."""
+    return rows.coalesce(links // _LINKS_PER_TASK + 1)
+
+
 def _with_own_links(links: DataFrame, airports: DataFrame) -> Lookup:
     """Add a link from each airport to itself, along which it keeps its own state in a step.
 
@@ -192,9 +203,9 @@ def _follow(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
     return joined.withColumn(column, F.coalesce("leader", column)).drop("leader")
 
 
-def _own_bits(airports: DataFrame) -> DataFrame:
-    """Give each airport a bit in a ``block``. Numbering within hash groups avoids a total order."""
-    groups = airports.count() // _AIRPORTS_PER_NUMBERING_GROUP + 1
+def _own_bits(airports: DataFrame, airport_count: int) -> DataFrame:
+    """Give each airport a bit in a ``block``. Numbering within hash groups needs no total order."""
+    groups = airport_count // _AIRPORTS_PER_NUMBERING_GROUP + 1
     number = F.row_number().over(Window.partitionBy("part").orderBy("airport")) - 1
     return (
         airports.withColumn("part", F.pmod(F.xxhash64("airport"), F.lit(groups)))

@@ -7,6 +7,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from latebird.functions.arithmetic import all_of
+from latebird.functions.sql_text import identifier, literal
+
+_GLANCE_ROWS = 1000
 
 # 2**14 registers give a standard error of 0.8%.
 _SKETCH_REGISTER_BITS = 14
@@ -24,27 +27,35 @@ def first_places(rows: DataFrame, order: Sequence[Column | str], places: int) ->
     return rows.orderBy(*order).limit(places).select(place.alias("place"), "*")
 
 
-def column_profile(table: DataFrame, columns: Iterable[str] | None = None) -> DataFrame:
-    """Position, type and nulls of all columns, or of those named ones that the table has."""
-    wanted = set(table.columns if columns is None else columns)
+def schema_summary(table: DataFrame) -> DataFrame:
+    """Each column's position and type, the table's shape, and whether the column is all null.
+
+    One value settles that a column is not empty. Only the columns that show none at a first
+    glance are therefore read in full, and being mostly null they cost little.
+    """
+    counts = {name: f"count({identifier(name)})" for name in table.columns}
+    glance = table.limit(_GLANCE_ROWS).selectExpr(*counts.values()).first()
     entries = ", ".join(
-        f"struct({ordinal} AS ordinal, {_sql_text(name)} AS column_name,"
-        f" {_sql_text(data_type)} AS data_type, count({_sql_name(name)}) AS filled_rows)"
+        f"struct({ordinal} AS ordinal, {literal(name)} AS column_name,"
+        f" {literal(data_type)} AS data_type, count(*) AS total_rows,"
+        f" {len(counts)} AS total_columns, {glance[ordinal] or counts[name]} = 0 AS is_empty)"
         for ordinal, (name, data_type) in enumerate(table.dtypes)
-        if name in wanted
     )
-    entry_type = "struct<ordinal int, column_name string, data_type string, filled_rows bigint>"
-    null_rows = F.col("total_rows") - F.col("filled_rows")
+    return table.selectExpr(f"array({entries}) AS each").select(F.inline("each"))
+
+
+def null_counts(table: DataFrame, columns: Iterable[str]) -> DataFrame:
+    """The null rows, and their percentage, of those named columns that the table has."""
+    entries = ", ".join(
+        f"struct({literal(name)}, count(*), count(*) - count({identifier(name)}))"
+        for name in columns
+        if name in table.columns
+    )
+    entry_type = "struct<column_name string, total_rows bigint, null_rows bigint>"
     return (
-        table.selectExpr("count(*) AS total_rows", f"array({entries})::array<{entry_type}> AS each")
-        .select(F.inline("each"), "total_rows")
-        .withColumns(
-            {
-                "total_columns": F.lit(len(table.columns)),
-                "null_rows": null_rows,
-                "null_pct": F.try_divide(100 * null_rows, "total_rows"),
-            }
-        )
+        table.agg(F.expr(f"array({entries})").cast(f"array<{entry_type}>").alias("each"))
+        .select(F.inline("each"))
+        .withColumn("null_pct", F.try_divide(100 * F.col("null_rows"), "total_rows"))
     )
 
 
@@ -91,7 +102,8 @@ def distinct_estimates(table: DataFrame, keys: Mapping[str, Sequence[str]]) -> D
             estimate.alias("distinct_estimate"),
         )
 
-    return table.select(hashes).agg(F.array(*map(summary, keys)).alias("each")).select(F.inline("each"))
+    summaries = table.select(hashes).agg(F.array(*map(summary, keys)).alias("each"))
+    return summaries.select(F.inline("each"))
 
 
 def quantile_estimates(
@@ -103,11 +115,3 @@ def quantile_estimates(
         F.count("*").alias("flights"),
         *[estimates[index].alias(name) for index, name in enumerate(quantiles)],
     )
-
-
-def _sql_name(name: str) -> str:
-    return "`" + name.replace("`", "``") + "`"
-
-
-def _sql_text(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -10,13 +10,18 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from latebird.schema import FLIGHT_ID
+from latebird.schema import FLIGHT_ID, TARGET
 
 LABEL = "label"
 ROLE = "role"
 TRAIN, TEST, DROPPED = "train", "test", "dropped"
 
 
+def with_label(clean: DataFrame) -> DataFrame:
+    """Clean flights with their target named ``label``."""
+    return clean.withColumnRenamed(TARGET, LABEL)
+
+
 @dataclass(frozen=True)
 class ClassCounts:
     """How many rows are on time (label 0) and delayed (label 1)."""
@@ -96,7 +101,7 @@ class Sampler:
         return labelled.where(self.survives_balancing(counts)).withColumn("keep_ratio", keep_ratio)
 
     def split_sizes(self, labelled: DataFrame) -> DataFrame:
-        """One row with the class counts of the test set and of the training set, balanced or not."""
+        """One row with the class counts of the test set and the training set, balanced or not."""
         training = self.training_counts(labelled)
         role, delayed = F.col(ROLE), F.col(LABEL) == 1
         return labelled.withColumn(ROLE, self.role(training)).agg(

@@ -21,7 +21,7 @@ REVISED_COLUMNS = {**_IDS, **SCHEDULE_COLUMNS, TARGET: "int"}
 
 # Flights are numbered as they are loaded and filings mostly concern recent ones. Runs of
 # consecutive ids therefore share a bucket, so that a delivery touches few buckets.
-_IDS_PER_RUN_BITS = 16
+_IDS_PER_RUN_BITS = 20
 _BUCKETS = 4096
 
 

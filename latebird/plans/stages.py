@@ -16,7 +16,7 @@ from latebird.ml.classifiers import BOOSTED_TREES, RANDOM_FOREST, STANDARD_MODEL
 from latebird.ml.features import DEFAULT_SPEC, FEATURES, FeatureSpec, apply_model, fit_features
 from latebird.operators import cleaning, confusion, csv_lines, profiling, roc, summaries
 from latebird.operators.comparison import METRICS, metric_records
-from latebird.operators.sampling import DEFAULT_SAMPLER, LABEL, ClassCounts
+from latebird.operators.sampling import DEFAULT_SAMPLER, LABEL, ClassCounts, with_label
 from latebird.plans.run import (
     CLEAN_TABLE,
     FEATURE_TABLE,
@@ -54,7 +54,7 @@ def ingest(run: Run) -> DataFrame:
     }
     writes = [partial(run.write_output, rows, name) for name, rows in distributions.items()]
     key_columns, *_ = concurrently(
-        run.spark, [profiling.column_profile(loaded, KEY_COLUMNS).collect, *writes]
+        run.spark, [profiling.null_counts(loaded, KEY_COLUMNS).collect, *writes]
     )
     summary = {
         "total_rows": key_columns[0].total_rows,
@@ -74,7 +74,7 @@ def clean(run: Run) -> DataFrame:
 
     def write_and_count() -> tuple[DataFrame, ClassCounts]:
         stored = run.write(cleaning.clean(raw), CLEAN_TABLE)
-        return stored, ClassCounts.of(stored.withColumnRenamed(TARGET, LABEL))
+        return stored, ClassCounts.of(with_label(stored))
 
     (flights, counts), steps = concurrently(
         run.spark, [write_and_count, lambda: cleaning.funnel(raw).collect()]
@@ -102,7 +102,7 @@ def features(run: Run) -> DataFrame:
     spec = DEFAULT_SPEC.limited_to(flights.columns)
     transformation = fit_features(flights, spec)
     label = F.col(TARGET).cast("double").alias(LABEL)
-    vectors = apply_model(transformation, flights).select(FLIGHT_ID, label, FEATURES)
+    vectors = apply_model(transformation, flights, FEATURES).select(FLIGHT_ID, label, FEATURES)
     stored, _ = concurrently(
         run.spark,
         [

@@ -4,7 +4,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from latebird.functions.schedule import DERIVED_FEATURES
+from latebird.functions.schedule import DERIVED_FEATURES, with_derived
 from latebird.functions.vectors import vector_width
 from latebird.ml import features, hashing
 from latebird.ml.classifiers import save_model
@@ -32,7 +32,7 @@ DERIVED_FEATURES_SQL = """
 
 def derive_flight_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Derive hours, period of the day, weekend, route, season and long haul for every raw flight."""
-    flights = features.with_derived(read_table(spark, data_dir, "flights_raw"))
+    flights = with_derived(read_table(spark, data_dir, "flights_raw"))
     return flights.select(FLIGHT_ID, *DERIVED_FEATURES)
 
 
@@ -41,7 +41,7 @@ DERIVE_FLIGHT_FEATURES_SQL = f"SELECT flight_id, {DERIVED_FEATURES_SQL} FROM fli
 
 def scale_numeric_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the numeric features of clean flights a deviation of 1, as plain columns."""
-    flights = features.with_derived(read_clean(spark, data_dir))
+    flights = with_derived(read_clean(spark, data_dir))
     scaled = features.unit_variance(flights, list(features.NUMERIC_FEATURES))
     return flights.select(FLIGHT_ID, *[value.alias(f"{n}_scaled") for n, value in scaled.items()])
 
@@ -70,7 +70,8 @@ def apply_fitted_features(spark: SparkSession, data_dir: str) -> DataFrame:
     path = scratch_path(spark, "transformation")
     save_model(features.fit_features(read_clean(spark, data_dir)), path)
     feed = read_table(spark, data_dir, "departure_feed")
-    return features.with_listed_slots(features.apply_model(PipelineModel.load(path), feed)).select(
+    vectors = features.apply_model(PipelineModel.load(path), feed, features.FEATURES)
+    return features.with_listed_slots(vectors).select(
         FLIGHT_ID, "received_at", "nan_slots", "slots", "slot_values"
     )
 

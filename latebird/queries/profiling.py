@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from latebird.functions.arithmetic import is_finite
-from latebird.ml.features import with_derived
+from latebird.functions.schedule import with_derived
 from latebird.operators import delay_rates, profiling
 from latebird.operators.cleaning import standardise
 from latebird.queries.cleaning import WITH_CLEAN_SQL, read_clean
@@ -50,15 +50,7 @@ def _per_layout(
 
 def raw_schema_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the columns of both raw tables with their types, and mark those that hold only nulls."""
-    return _per_layout(spark, data_dir, profiling.column_profile).select(
-        "table_name",
-        "ordinal",
-        "column_name",
-        "data_type",
-        "total_rows",
-        "total_columns",
-        (F.col("filled_rows") == 0).alias("is_empty"),
-    )
+    return _per_layout(spark, data_dir, profiling.schema_summary)
 
 
 RAW_SCHEMA_SUMMARY_SQL = f"""
@@ -68,8 +60,7 @@ SELECT * EXCLUDE (filled), filled = 0 AS is_empty FROM ({_COLUMN_PROFILE_SQL})
 
 def key_column_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the nulls in those key columns that each raw table has."""
-    profile = _per_layout(spark, data_dir, lambda raw: profiling.column_profile(raw, KEY_COLUMNS))
-    return profile.select("table_name", "column_name", "total_rows", "null_rows", "null_pct")
+    return _per_layout(spark, data_dir, lambda raw: profiling.null_counts(raw, KEY_COLUMNS))
 
 
 KEY_COLUMN_NULLS_SQL = f"""

@@ -4,9 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from latebird.functions.schedule import DERIVED_FEATURES
 from latebird.ml.classifiers import LOGISTIC_REGRESSION
-from latebird.ml.training import with_label
 from latebird.operators.cleaning import DEFAULT_POLICY
-from latebird.operators.sampling import LABEL
+from latebird.operators.sampling import LABEL, with_label
 from latebird.plans.run import Run
 from latebird.queries.cleaning import SCHEDULE_SQL, WITH_CLEAN_SQL
 from latebird.queries.evaluation import CELLS_SQL, WITH_PREDICTIONS_SQL

@@ -9,9 +9,9 @@ from latebird.ml import classifiers, training, validation
 from latebird.ml.classifiers import BOOSTED_TREES, LOGISTIC_REGRESSION, RANDOM_FOREST
 from latebird.ml.features import DEFAULT_SPEC
 from latebird.ml.odds import odds_ratios
-from latebird.ml.training import WEIGHT, Trained, with_label
+from latebird.ml.training import WEIGHT, Split, Trained
 from latebird.operators.profiling import stack
-from latebird.operators.sampling import DEFAULT_SAMPLER, LABEL, ROLE, TEST, TRAIN
+from latebird.operators.sampling import DEFAULT_SAMPLER, LABEL, ROLE, TEST, TRAIN, with_label
 from latebird.operators.summaries import TRAIN_RESULTS
 from latebird.plans import stages
 from latebird.plans.run import Run
@@ -77,7 +77,7 @@ def delay_severity_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def forest_feature_importances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the random forest and name the 15 slots that its splits gain most from."""
     run = Run.in_workspace(spark)
-    forest = training.train_balanced(read_clean(spark, data_dir), classifiers.estimator(RANDOM_FOREST))
+    forest = Split.balanced(read_clean(spark, data_dir)).train(classifiers.estimator(RANDOM_FOREST))
     stages.store_feature_names(run, DEFAULT_SPEC.limited_to(forest.flights.columns))
     return stages.store_importances(run, forest.model.stages[-1])
 
@@ -111,7 +111,7 @@ def cross_validated_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_standard_model(run: Run, data_dir: str, name: str) -> Trained:
     """Train one standard model on a folder's balanced clean flights, and save it in the run."""
-    trained = training.train_balanced(read_clean(run.spark, data_dir), classifiers.estimator(name))
+    trained = Split.balanced(read_clean(run.spark, data_dir)).train(classifiers.estimator(name))
     _save(run, name, trained)
     return trained
 

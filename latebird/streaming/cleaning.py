@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from latebird.ml.features import with_derived
+from latebird.functions.schedule import with_derived
 from latebird.operators.cleaning import clean
 from latebird.session import concurrently
 from latebird.sources import batches, files
