@@ -29,10 +29,11 @@ def odds_ratios(clean: DataFrame, features: Sequence[str] = tuple(NUMERIC_FEATUR
     if not counts.has_both:
         return from_records(spark, [], _SCHEMA)
 
-    rows = classifiers.sized_for_fitting(flights, counts.total).withColumns(scaled)
-    vectors = VectorAssembler(inputCols=list(features), outputCol=FEATURES).transform(rows)
+    assembler = VectorAssembler(inputCols=list(features), outputCol=FEATURES)
     converging = classifiers.estimator(classifiers.LOGISTIC_REGRESSION, maxIter=500, tol=1e-7)
-    model = classifiers.fit(converging, vectors).classifier
+    with classifiers.cached(classifiers.sized_for_fitting(flights, counts.total)) as rows:
+        vectors = assembler.transform(rows.withColumns(scaled))
+        model = classifiers.fit(converging, vectors).classifier
 
     coefficients = dict(zip(features, model.coefficients.toArray(), strict=True))
     terms = coefficients | {"intercept": model.intercept}

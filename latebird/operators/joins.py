@@ -16,7 +16,9 @@ DEFAULT_BROADCAST_BYTES = 64 * 2**20
 
 _HASH_ENTRY_BYTES = 24
 _KEY_SAMPLE_SHARE = 0.01
+_KEY_HASH = "_key_hash"
 _SALT = "_salt"
+_SALT_COUNT = "_salt_count"
 
 
 @dataclass(frozen=True)
@@ -30,7 +32,7 @@ class Lookup:
     rows: DataFrame
     row_count: int
     is_small: bool
-    frequent_keys: Sequence[int] | None = None
+    frequent_keys: DataFrame | None = None
 
     @classmethod
     def of(cls, rows: DataFrame) -> "Lookup":
@@ -54,7 +56,7 @@ class Lookup:
         """Find the frequent keys once for several joins, given all the keys that they will ask."""
         if self.is_small or self.frequent_keys is not None:
             return self
-        return replace(self, frequent_keys=_frequent_hashes(keys))
+        return replace(self, frequent_keys=checkpoint(_frequent_keys(keys)))
 
     def attach(
         self,
@@ -65,12 +67,8 @@ class Lookup:
     ) -> DataFrame:
         """Join facts, as the left side, on equal keys and an optional further condition."""
         rows = self.hinted
-        if frequent := self.prepared_for(facts.select(*keys)).frequent_keys:
-            is_frequent = F.xxhash64(*keys).isin(frequent)
-            salts = F.when(is_frequent, shuffle_width(facts.sparkSession)).otherwise(1)
-            # The input partition spreads even identical rows, and is the same in a retried task.
-            facts = facts.withColumn(_SALT, F.spark_partition_id() % salts)
-            rows = rows.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
+        if not self.is_small:
+            facts, rows = self._salted(facts, keys)
             keys = [*keys, _SALT]
 
         right_keys = {key: f"_right_{key}" for key in keys}
@@ -80,6 +78,21 @@ class Lookup:
         joined = facts.join(rows.withColumnsRenamed(right_keys), all_of(matches), how)
         return joined.drop(_SALT, *right_keys.values())
 
+    def _salted(self, facts: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+        """Give each fact one of its key's salts, and each row of the lookup all of them."""
+        frequent = F.broadcast(self.prepared_for(facts.select(*keys)).frequent_keys)
+        key_hash = F.xxhash64(*[F.col(key).try_cast(facts.schema[key].dataType) for key in keys])
+        salt_count = F.coalesce(_SALT_COUNT, F.lit(1))
+
+        def with_salt(side: DataFrame, salt: Column) -> DataFrame:
+            counted = side.join(frequent, key_hash == F.col(_KEY_HASH), "left")
+            return counted.withColumn(_SALT, salt).drop(_KEY_HASH, _SALT_COUNT)
+
+        # The input partition spreads even identical rows, and is the same in a retried task.
+        one_salt = F.spark_partition_id() % salt_count
+        every_salt = F.explode(F.sequence(F.lit(0), salt_count - 1))
+        return with_salt(facts, one_salt), with_salt(self.rows, every_salt).hint("merge")
+
 
 def _extra_bytes(value: Column, data_type: DataType) -> Column:
     """What a value takes in a row, beyond the 8 bytes that each has there."""
@@ -98,12 +111,14 @@ def _extra_bytes(value: Column, data_type: DataType) -> Column:
     return F.coalesce(size, F.lit(0))
 
 
-def _frequent_hashes(keys: DataFrame) -> list[int]:
-    """The hashes of the keys that would fill over half a task, so at most two per task.
+def _frequent_keys(keys: DataFrame) -> DataFrame:
+    """The keys that would fill over half a task, each with the salts that cut it down to that.
 
-    They are found in a sample, which affects how the work is spread and never the result.
+    At most two keys per task can, so this table of two numbers per row is always small. It is
+    estimated from a sample, which affects how the work is spread and never the result.
     """
     sample = keys.sample(_KEY_SAMPLE_SHARE, seed=0)
-    counts = sample.groupBy(F.xxhash64(*keys.columns).alias("key")).count()
-    rows_per_task = counts.agg(F.sum("count")).scalar() / shuffle_width(keys.sparkSession)
-    return [row.key for row in counts.where(F.col("count") > rows_per_task / 2).collect()]
+    counts = sample.groupBy(F.xxhash64(*keys.columns).alias(_KEY_HASH)).count()
+    half_a_task = counts.agg(F.sum("count")).scalar() / (2 * shuffle_width(keys.sparkSession))
+    salt_count = F.ceil(F.col("count") / half_a_task).cast("int")
+    return counts.select(_KEY_HASH, salt_count.alias(_SALT_COUNT)).where(F.col(_SALT_COUNT) > 1)

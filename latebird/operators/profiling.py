@@ -13,6 +13,7 @@ _GLANCE_ROWS = 1000
 
 # 2**14 registers give a standard error of 0.8%.
 _SKETCH_REGISTER_BITS = 14
+_SKETCH_MERGERS = 64
 
 
 def stack(tables: Mapping[str, DataFrame], name_column: str) -> DataFrame:
@@ -33,15 +34,26 @@ def schema_summary(table: DataFrame) -> DataFrame:
     One value settles that a column is not empty. Only the columns that show none at a first
     glance are therefore read in full, and being mostly null they cost little.
     """
-    counts = {name: f"count({identifier(name)})" for name in table.columns}
-    glance = table.limit(_GLANCE_ROWS).selectExpr(*counts.values()).first()
-    entries = ", ".join(
-        f"struct({ordinal} AS ordinal, {literal(name)} AS column_name,"
-        f" {literal(data_type)} AS data_type, count(*) AS total_rows,"
-        f" {len(counts)} AS total_columns, {glance[ordinal] or counts[name]} = 0 AS is_empty)"
-        for ordinal, (name, data_type) in enumerate(table.dtypes)
+    names = [identifier(name) for name in table.columns]
+    flags = ", ".join(f"{name} IS NOT NULL" for name in names)
+    glance = [row[0] for row in table.selectExpr(f"array({flags})").take(_GLANCE_ROWS)]
+    verdicts = [
+        "false" if any(filled[ordinal] for filled in glance) else f"count({name}) = 0"
+        for ordinal, name in enumerate(names)
+    ]
+    declared = [f"({literal(name)}, {literal(data_type)})" for name, data_type in table.dtypes]
+    return (
+        table.selectExpr("count(*) AS total_rows", f"array({', '.join(verdicts)}) AS verdicts")
+        .selectExpr("*", f"posexplode(array({', '.join(declared)})) AS (ordinal, declared)")
+        .selectExpr(
+            "ordinal",
+            "declared.col1 AS column_name",
+            "declared.col2 AS data_type",
+            "total_rows",
+            "size(verdicts) AS total_columns",
+            "verdicts[ordinal] AS is_empty",
+        )
     )
-    return table.selectExpr(f"array({entries}) AS each").select(F.inline("each"))
 
 
 def null_counts(table: DataFrame, columns: Iterable[str]) -> DataFrame:
@@ -86,24 +98,37 @@ def class_balance(labelled: DataFrame, label: str) -> DataFrame:
 
 
 def distinct_estimates(table: DataFrame, keys: Mapping[str, Sequence[str]]) -> DataFrame:
-    """Filled rows and estimated distinct values of named columns or combinations of columns."""
+    """Filled rows and estimated distinct values of named columns or combinations of columns.
+
+    The tasks' sketches are merged in two steps, so that no task receives all of them.
+    """
     hashes = [
         F.when(all_of(map(F.isnotnull, columns)), F.xxhash64(*columns)).alias(name)
         for name, columns in keys.items()
     ]
 
-    def summary(name: str) -> Column:
+    def part(name: str) -> Column:
         sketch = F.hll_sketch_agg(name, _SKETCH_REGISTER_BITS)
-        # Only a merged sketch gives an estimate that is independent of the order of the rows.
-        estimate = F.hll_sketch_estimate(F.hll_union(sketch, sketch))
+        return F.struct(F.count(name).alias("rows"), sketch.alias("sketch")).alias(name)
+
+    def summary(name: str) -> Column:
+        merged = F.hll_union_agg(F.col(name)["sketch"])
+        # A sketch forgets the order of its rows only when it is merged with another, be it itself.
+        estimate = F.hll_sketch_estimate(F.hll_union(merged, merged))
         return F.struct(
             F.lit(name).alias("column_name"),
-            F.count(name).alias("filled_rows"),
+            F.coalesce(F.sum(F.col(name)["rows"]), F.lit(0)).alias("filled_rows"),
             estimate.alias("distinct_estimate"),
         )
 
-    summaries = table.select(hashes).agg(F.array(*map(summary, keys)).alias("each"))
-    return summaries.select(F.inline("each"))
+    return (
+        table.select(hashes)
+        .withColumn("merger", F.spark_partition_id() % _SKETCH_MERGERS)
+        .groupBy("merger")
+        .agg(*map(part, keys))
+        .agg(F.array(*map(summary, keys)).alias("each"))
+        .select(F.inline("each"))
+    )
 
 
 def quantile_estimates(

@@ -16,14 +16,20 @@ from latebird.operators.confusion import BY_MODEL, CELLS, class_metrics, confusi
 from latebird.session import shuffle_width
 
 _RANGE = "score_range"
+_SCORES_TO_PLACE_A_CUT = 64
 _SKETCHES_PER_CLASS = 64
 
 
 def score_ranges(predictions: DataFrame) -> Bucketizer:
-    """A transformer that numbers ranges of the score axis holding similar shares of the rows."""
+    """A transformer that numbers ranges of the score axis holding similar shares of the rows.
+
+    As in Spark's own sorting, the cuts are placed by a sample that does not grow with the input.
+    """
     ranges = 2 * shuffle_width(predictions.sparkSession)
+    wanted = _SCORES_TO_PLACE_A_CUT * ranges
+    scores = predictions.select("score").sample(wanted / max(wanted, predictions.count()), seed=0)
     shares = [index / ranges for index in range(1, ranges)]
-    cuts = set(predictions.approxQuantile("score", shares, 0.25 / ranges)) or {0.5}
+    cuts = set(scores.approxQuantile("score", shares, 0.25 / ranges)) or {0.5}
     splits = [float("-inf"), *sorted(cuts), float("inf")]
     return Bucketizer(splits=splits, inputCol="score", outputCol=_RANGE)
 
@@ -95,7 +101,9 @@ def full_curve(predictions: DataFrame, ranges: Bucketizer | None = None) -> Data
     """
     ranges = ranges or score_ranges(predictions)
     keys = ["model", _RANGE]
-    points = ranges.transform(_class_sizes(predictions, ["model", "score"]))
+    # Left to the join below, this test would reach one side only, and each would scan by itself.
+    known = predictions.where("model IS NOT NULL AND score IS NOT NULL")
+    points = ranges.transform(_class_sizes(known, ["model", "score"]))
     positives, negatives = F.col("positives"), F.col("negatives")
     step = F.struct(positives, negatives)
 

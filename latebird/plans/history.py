@@ -22,12 +22,12 @@ def combine_layouts(raw_by_layout: Mapping[str, DataFrame]) -> DataFrame:
 
 def write_history(raw_by_layout: Mapping[str, DataFrame], path: str) -> DataFrame:
     """Overwrite the history table, and return it as stored."""
-    return tables.write_table(combine_layouts(raw_by_layout), path, MONTH)
+    return tables.write_table(tables.gathered(combine_layouts(raw_by_layout), MONTH), path, MONTH)
 
 
 def replace_months(raw_by_layout: Mapping[str, DataFrame], path: str) -> None:
     """Replace the months of the history table for which there are clean flights."""
-    tables.overwrite_partitions(combine_layouts(raw_by_layout), path, MONTH)
+    tables.overwrite_partitions(tables.gathered(combine_layouts(raw_by_layout), MONTH), path, MONTH)
 
 
 def monthly_totals(history: DataFrame) -> DataFrame:
@@ -35,7 +35,9 @@ def monthly_totals(history: DataFrame) -> DataFrame:
     keys = ["layout", *MONTH]
     # Spark copies its input once per distinct count, so the flights are summed up before that.
     services = history.groupBy(*keys, CARRIER, "origin", "dest").agg(
-        F.count("*").alias("flights"), F.sum(TARGET).alias("delayed"), F.sum("distance").alias("miles")
+        F.count("*").alias("flights"),
+        F.sum(TARGET).alias("delayed"),
+        F.sum("distance").alias("miles"),
     )
     return services.groupBy(keys).agg(
         F.sum("flights").alias("flights"),

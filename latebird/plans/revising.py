@@ -11,7 +11,7 @@ from latebird.operators.revisions import latest_revisions
 from latebird.plans.history import MONTH
 from latebird.schema import FLIGHT_ID, SCHEDULE_COLUMNS, TARGET, ddl, source_columns
 from latebird.sources.partitioned import PartitionedTable
-from latebird.sources.tables import table_path
+from latebird.sources.tables import gathered, table_path
 from latebird.sources.workspace import checkpoint
 
 _IDS = {FLIGHT_ID: "bigint", "revision_id": "bigint"}
@@ -23,6 +23,7 @@ REVISED_COLUMNS = {**_IDS, **SCHEDULE_COLUMNS, TARGET: "int"}
 # consecutive ids therefore share a bucket, so that a delivery touches few buckets.
 _IDS_PER_RUN_BITS = 20
 _BUCKETS = 4096
+_BUCKET = "bucket"
 
 
 @dataclass(frozen=True)
@@ -39,18 +40,20 @@ class RevisionLedger:
     def upsert(self, revisions: DataFrame) -> DataFrame:
         """Take in filings, rewrite the buckets they fall into, and return those buckets' rows."""
         table = self._table
-        delivered = revisions.select(*REVISION_COLUMNS, _bucket().alias("bucket"))
+        delivered = revisions.select(*REVISION_COLUMNS, _bucket().alias(_BUCKET))
         buckets = table.partitions_of(delivered)
         if not table.exists():
-            table.overwrite(latest_revisions(delivered))
+            table.overwrite(gathered(latest_revisions(delivered), [_BUCKET]))
         elif buckets:
-            table.replace(latest_revisions(table.read(buckets).unionByName(delivered)))
+            old_and_new = table.read(buckets).unionByName(delivered)
+            table.replace(gathered(latest_revisions(old_and_new), [_BUCKET]))
         return table.read(buckets).select(*REVISION_COLUMNS)
 
     @property
     def _table(self) -> PartitionedTable:
         path = table_path(self.folder, "latest_revisions")
-        return PartitionedTable(self.spark, path, ddl(REVISION_COLUMNS | {"bucket": "int"}), ["bucket"])
+        schema = ddl(REVISION_COLUMNS | {_BUCKET: "int"})
+        return PartitionedTable(self.spark, path, schema, [_BUCKET])
 
 
 @dataclass(frozen=True)
@@ -67,7 +70,7 @@ class RevisedFlights:
     def create(self, clean_flights: DataFrame) -> None:
         """Store clean flights as the unrevised table."""
         unrevised = clean_flights.withColumn("revision_id", F.lit(None).cast("bigint"))
-        self._table.overwrite(unrevised.select(*REVISED_COLUMNS))
+        self._table.overwrite(gathered(unrevised.select(*REVISED_COLUMNS), MONTH))
 
     def read(self) -> DataFrame:
         """The table, with the ``revision_id`` that each revised row comes from."""
@@ -88,7 +91,7 @@ class RevisedFlights:
         months = table.partitions_of(old_rows.unionByName(new_rows))
         if months:
             untouched = revised.attach(table.read(months), [FLIGHT_ID], "left_anti")
-            table.replace(untouched.unionByName(new_rows), may_empty=months)
+            table.replace(untouched.unionByName(gathered(new_rows, MONTH)), may_empty=months)
 
     @property
     def _table(self) -> PartitionedTable:

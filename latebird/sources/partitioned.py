@@ -19,6 +19,9 @@ class PartitionedTable:
     Spark replaces partitions one after another, so a failure can leave one half gone. New
     content is therefore staged beside the table and noted in a journal first. A replacement
     that was cut short is completed from there before the table is used again.
+
+    Writing shuffles nothing. Rows read from the table are already grouped by partition; others
+    should pass through ``tables.gathered``.
     """
 
     spark: SparkSession

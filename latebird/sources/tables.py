@@ -4,7 +4,7 @@ import json
 from collections.abc import Iterable, Mapping, Sequence
 from typing import Any
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -36,20 +36,26 @@ def read_or_empty(spark: SparkSession, path: str, schema: StructType | str) -> D
 def from_records(
     spark: SparkSession, records: Iterable[Mapping[str, Any]], schema: str
 ) -> DataFrame:
-    """A few records, such as one per model, as a table. Unlike a list, it needs no Python worker."""
-    return spark.tvf.inline(F.from_json(F.lit(json.dumps(list(records))), f"array<struct<{schema}>>"))
+    """A few records, such as one per model, as a table that needs no Python worker to be read."""
+    document = F.lit(json.dumps(list(records)))
+    return spark.tvf.inline(F.from_json(document, f"array<struct<{schema}>>"))
+
+
+def gathered(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Shuffle rows so that each partition gets few files, yet a large one is split among tasks."""
+    return rows.hint("rebalance", *partition_by)
 
 
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Overwrite a table, and return it as read back from storage."""
-    _overwriter(rows, partition_by).option("partitionOverwriteMode", "static").parquet(path)
+    _overwrite(rows, path, partition_by, "static")
     stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
     return stored.select(*rows.columns) if partition_by else stored
 
 
 def overwrite_partitions(rows: DataFrame, path: str, partition_by: Sequence[str]) -> None:
     """Overwrite the partitions that the rows belong to, and leave the others as they are."""
-    _overwriter(rows, partition_by).option("partitionOverwriteMode", "dynamic").parquet(path)
+    _overwrite(rows, path, partition_by, "dynamic")
 
 
 def export_json(rows: DataFrame, path: str) -> DataFrame:
@@ -64,8 +70,6 @@ def export_csv(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.csv(path, schema=rows.schema, header=True)
 
 
-def _overwriter(rows: DataFrame, partition_by: Sequence[str]) -> DataFrameWriter:
-    if not partition_by:
-        return rows.write.mode("overwrite")
-    # Rebalancing gathers a partition's rows into few files, yet splits a large one among tasks.
-    return rows.hint("rebalance", *partition_by).write.partitionBy(*partition_by).mode("overwrite")
+def _overwrite(rows: DataFrame, path: str, partition_by: Sequence[str], scope: str) -> None:
+    writer = rows.write.option("partitionOverwriteMode", scope)
+    writer.parquet(path, mode="overwrite", partitionBy=list(partition_by) or None)

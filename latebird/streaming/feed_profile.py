@@ -41,8 +41,8 @@ class FeedProfiler(StreamingJob):
 
         table = self._table("sightings")
         by_day = sightings.withColumns({_DAY: day, BATCH: F.lit(batch)})
-        tables.overwrite_partitions(by_day, table, [_DAY, BATCH])
+        tables.overwrite_partitions(tables.gathered(by_day, [_DAY]), table, [_DAY, BATCH])
         folders = [files.join(table, f"{_DAY}={each}") for each in days]
-        so_far = self.spark.read.schema(sightings.schema).parquet(*folders, recursiveFileLookup=True)
-        profile = hourly_profile(so_far).withColumn(_DAY, day)
-        tables.overwrite_partitions(profile, self._table("hourly"), [_DAY])
+        reader = self.spark.read.schema(sightings.schema).option("recursiveFileLookup", True)
+        profile = hourly_profile(reader.parquet(*folders)).withColumn(_DAY, day)
+        tables.overwrite_partitions(tables.gathered(profile, [_DAY]), self._table("hourly"), [_DAY])
