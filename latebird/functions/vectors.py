@@ -11,7 +11,7 @@ def vector_width(vector: Column | str) -> Column:
 
 
 def listed_slots(vector: Column | str) -> dict[str, Column]:
-    """A vector's ``nan_slots``, its other nonzero ``slots`` and their ``slot_values``, ascending."""
+    """A vector's ``nan_slots``, its other nonzero ``slots`` and their ``slot_values``, in order."""
     parts = F.unwrap_udt(vector)
     values = parts["values"]
     slots = F.coalesce(parts["indices"], F.sequence(F.lit(0), F.size(values) - 1))
@@ -27,6 +27,6 @@ def listed_slots(vector: Column | str) -> dict[str, Column]:
     }
 
 
-def class_probability(probabilities: Column | str, label: int) -> Column:
-    """One class's entry in a classifier's probability vector, which is always dense."""
-    return F.unwrap_udt(probabilities)["values"][label]
+def class_entry(output: Column | str, label: int) -> Column:
+    """One class's entry in a classifier's probabilities or raw scores, which are always dense."""
+    return F.unwrap_udt(output)["values"][label]

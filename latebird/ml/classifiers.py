@@ -11,7 +11,7 @@ from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomF
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from latebird.functions.vectors import class_probability
+from latebird.functions.vectors import class_entry
 from latebird.operators.sampling import LABEL
 from latebird.session import cluster_cores
 from latebird.sources.tables import from_records
@@ -103,7 +103,7 @@ def save_model(model: PipelineModel, path: str) -> None:
 
 def delay_probability(probabilities: str = "probability") -> Column:
     """The probability of delay in a binary classifier's output."""
-    return class_probability(probabilities, 1)
+    return class_entry(probabilities, 1)
 
 
 def predicted_label(probability: str) -> Column:

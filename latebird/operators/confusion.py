@@ -23,7 +23,7 @@ CLASS_NAMES = ("On-time", "Delayed")
 
 
 def usable_predictions(scored: DataFrame) -> DataFrame:
-    """Take ``score`` from a ``probability`` vector or array, and drop rows that cannot be judged."""
+    """Take ``score`` from a ``probability`` vector or array; drop rows that cannot be judged."""
     probabilities = F.col("probability")
     if isinstance(scored.schema["probability"].dataType, VectorUDT):
         probabilities = vector_to_array(probabilities)
@@ -33,10 +33,15 @@ def usable_predictions(scored: DataFrame) -> DataFrame:
     )
 
 
-def confusion_counts(predictions: DataFrame, by: Sequence[str] = BY_MODEL) -> DataFrame:
-    """One row per group with ``tn``, ``fp``, ``fn`` and ``tp``. Works on streams too."""
+def confusion_counts(
+    predictions: DataFrame, by: Sequence[str] = BY_MODEL, weight: str = "1"
+) -> DataFrame:
+    """One row per group with ``tn``, ``fp``, ``fn`` and ``tp``. Works on streams too.
+
+    ``weight`` may name a column that says for how many predictions a row stands.
+    """
     cells = [
-        F.expr(f"count_if(label = {label} AND prediction = {prediction}) AS {cell}")
+        F.expr(f"sum(IF(label = {label} AND prediction = {prediction}, {weight}, 0)) AS {cell}")
         for cell, (label, prediction) in CELLS.items()
     ]
     return predictions.groupBy(*by).agg(*cells)
@@ -94,19 +99,23 @@ def class_metrics(label: int) -> dict[str, Column]:
 
 def weighted_metrics() -> dict[str, Column]:
     """``precision``, ``recall`` and ``f1`` of both classes, averaged by their true sizes."""
-    on_time, delayed, total = class_metrics(0), class_metrics(1), total_rows()
+    classes = [class_metrics(0), class_metrics(1)]
 
     def average(metric: str) -> Column:
-        return (on_time["true_rows"] * on_time[metric] + delayed["true_rows"] * delayed[metric]) / total
+        return sum(each["true_rows"] * each[metric] for each in classes) / total_rows()
 
     return {name: average(f"class_{name}") for name in ("precision", "recall", "f1")}
 
 
+def score_bin(bins: int) -> Column:
+    """Which of equally wide bins the score is in, from 0. A score of 1 joins the last."""
+    return F.least(F.floor(F.col("score") * bins), F.lit(bins - 1)).cast("int").alias("score_bin")
+
+
 def calibration(predictions: DataFrame, bins: int = 10, by: Sequence[str] = BY_MODEL) -> DataFrame:
-    """Mean score against observed delay rate in equal score bins. A score of 1 joins the last."""
-    score_bin = F.least(F.floor(F.col("score") * bins), F.lit(bins - 1)).cast("int")
+    """Mean score against observed delay rate in each score bin that has rows."""
     error = F.col("score") - F.col("label")
-    return predictions.groupBy(*by, score_bin.alias("score_bin")).agg(
+    return predictions.groupBy(*by, score_bin(bins)).agg(
         F.count("*").alias("flights"),
         F.sum("label").alias("delayed"),
         F.avg("score").alias("mean_score"),

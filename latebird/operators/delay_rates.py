@@ -1,4 +1,4 @@
-"""How often flights are late, by feature, carrier and route.
+"""How often flights are late, by feature, carrier and route, and why.
 
 Flights are counted before anything is shuffled. Windows see only those counts, so the busiest
 airport or carrier weighs no more on them than any other.
@@ -9,8 +9,18 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from latebird.functions.arithmetic import is_finite, ratio_or_zero
 from latebird.schema import CARRIER, TARGET
 
+# The causes among which a carrier divides the minutes of a delay, and the columns that hold them.
+DELAY_CAUSES = {
+    "carrier": "carrierdelay",
+    "weather": "weatherdelay",
+    "air_traffic": "nasdelay",
+    "security": "securitydelay",
+    "late_aircraft": "lateaircraftdelay",
+}
+
 
 def has_arrived() -> Column:
     """True for a raw flight that was neither cancelled nor diverted."""
@@ -67,3 +77,26 @@ def worst_routes(clean: DataFrame, places: int = 3, min_flights: int = 5) -> Dat
         .where(F.col("place") <= places)
         .select("origin", "place", "dest", "flights", "delayed", "delay_rate", "origin_delay_rate")
     )
+
+
+def delay_causes(raw: DataFrame, by: Sequence[str] = (CARRIER,)) -> DataFrame:
+    """Per group and cause, the delayed flights that name it, and its part of their minutes.
+
+    Minutes that are not positive and finite count as not named.
+    """
+    named = {
+        cause: F.when((F.col(column) > 0) & is_finite(column), F.col(column))
+        for cause, column in DELAY_CAUSES.items()
+    }
+    totals = {cause: F.coalesce(F.sum(minutes), F.lit(0.0)) for cause, minutes in named.items()}
+    causes = [
+        F.struct(
+            F.lit(cause).alias("cause"),
+            F.count(named[cause]).alias("flights"),
+            minutes.alias("minutes"),
+            ratio_or_zero(minutes, sum(totals.values())).alias("minutes_share"),
+        )
+        for cause, minutes in totals.items()
+    ]
+    delayed = raw.where(has_arrived() & (F.col(TARGET) == 1))
+    return delayed.groupBy(*by).agg(F.array(*causes).alias("each")).select(*by, F.inline("each"))

@@ -35,7 +35,10 @@ def score_ranges(predictions: DataFrame) -> Bucketizer:
 
 
 def counts_and_auc(
-    predictions: DataFrame, by: Sequence[str] = BY_MODEL, ranges: Bucketizer | None = None
+    predictions: DataFrame,
+    by: Sequence[str] = BY_MODEL,
+    ranges: Bucketizer | None = None,
+    weight: str = "1",
 ) -> DataFrame:
     """Each group's confusion counts, ``distinct_scores`` and exact ``auc_roc``.
 
@@ -52,7 +55,7 @@ def counts_and_auc(
         pairs_won = F.col("pairs_won") + negatives.cast("double") * higher
         return parts.withColumn("pairs_won", pairs_won).groupBy(*keys).agg(*totals)
 
-    scores = ranges.transform(confusion_counts(predictions, [*by, "score"])).withColumns(
+    scores = ranges.transform(confusion_counts(predictions, [*by, "score"], weight)).withColumns(
         {"distinct_scores": F.lit(1), "pairs_won": negatives / 2 * positives}
     )
     groups = merge(merge(scores, [*by, _RANGE], "score"), by, _RANGE)
@@ -254,9 +257,10 @@ def _from_origin(curve: DataFrame) -> DataFrame:
 
 
 def _at_each_percent(steps: DataFrame, first: int, last: int) -> DataFrame:
-    """One row per model and ``pct``, with all of its at most 101 ``steps`` and those ``reached``."""
+    """One row per model and ``pct``, with its at most 101 ``steps`` and those ``reached``."""
     gathered = steps.groupBy("model").agg(
         F.collect_list(F.struct(*steps.drop("model").columns)).alias("steps")
     )
     percents = gathered.withColumn("pct", F.explode(F.sequence(F.lit(first), F.lit(last))))
-    return percents.withColumn("reached", F.filter("steps", lambda step: step["pct"] <= F.col("pct")))
+    reached = F.filter("steps", lambda step: step["pct"] <= F.col("pct"))
+    return percents.withColumn("reached", reached)

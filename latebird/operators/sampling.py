@@ -17,9 +17,9 @@ ROLE = "role"
 TRAIN, TEST, DROPPED = "train", "test", "dropped"
 
 
-def with_label(clean: DataFrame) -> DataFrame:
+def with_label(clean: DataFrame, target: str = TARGET) -> DataFrame:
     """Clean flights with their target named ``label``."""
-    return clean.withColumnRenamed(TARGET, LABEL)
+    return clean.withColumnRenamed(target, LABEL)
 
 
 @dataclass(frozen=True)
@@ -73,15 +73,15 @@ class Sampler:
 
     def is_test(self) -> Column:
         """True for the held-out rows."""
-        return self._draw("test") < self.test_share
+        return self.draw("test") < self.test_share
 
     def fold(self, folds: int) -> Column:
         """The row's fold, from 1."""
-        return (self._draw("fold") * folds).cast("int") + 1
+        return (self.draw("fold") * folds).cast("int") + 1
 
     def survives_balancing(self, counts: ClassCounts) -> Column:
         """True for all delayed rows, and for about as many of the on-time ones."""
-        return (F.col(LABEL) == 1) | (self._draw("balance") < counts.keep_ratio)
+        return (F.col(LABEL) == 1) | (self.draw("balance") < counts.keep_ratio)
 
     def training_counts(self, labelled: DataFrame) -> ClassCounts:
         """The classes among the rows that are not held out."""
@@ -115,7 +115,7 @@ class Sampler:
             F.count_if(role == TRAIN).alias("balanced_rows"),
         )
 
-    def _draw(self, purpose: str) -> Column:
+    def draw(self, purpose: str) -> Column:
         """A uniform number in [0, 1) per key. Draws for different purposes are independent."""
         bits = F.xxhash64(F.lit(self.seed), F.lit(purpose), self.key)
         return F.shiftrightunsigned(bits, 11) / float(2**53)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from latebird.functions.arithmetic import any_of
 from latebird.functions.json_text import is_json_object, parse_members, parse_object
 from latebird.operators.comparison import METRICS
+from latebird.operators.confusion import CELLS, labelled_cells
 
 DATASET_SUMMARY = "dataset_summary"
 PREPROCESSING_STATS = "preprocessing_stats"
@@ -93,6 +94,18 @@ def metric_table(artifacts: DataFrame) -> DataFrame:
     )
 
 
+def confusion_cells(artifacts: DataFrame) -> DataFrame:
+    """One labelled row per run, model and recorded cell of its confusion matrix."""
+    matrix = ", ".join(f"{cell} bigint" for cell in CELLS)
+    models = parse_members(F.col("summary"), f"confusion_matrix struct<{matrix}>")
+    counts = (
+        _summaries(artifacts, ALL_METRICS)
+        .select("run_id", F.inline(models).alias("model", "record"))
+        .select("run_id", "model", "record.confusion_matrix.*")
+    )
+    return labelled_cells(counts, ["run_id", "model"]).where(F.isnotnull("flights"))
+
+
 def training_times(artifacts: DataFrame) -> DataFrame:
     """One row per run and trained model, with the seconds it took and the split sizes."""
     models = parse_members(F.col("summary.models"), "training_time_sec double")

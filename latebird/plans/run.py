@@ -1,7 +1,6 @@
 """Where a run keeps its inputs and results, below one local or object store location."""
 
 import logging
-import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, field
@@ -11,6 +10,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from latebird.plans.settings import Settings
 from latebird.sources import files, tables
 from latebird.sources.workspace import scratch_path
 
@@ -19,11 +19,13 @@ CLEAN_TABLE = "flights_clean"
 FEATURE_TABLE = "flights_features"
 TEST_TABLE = "test_set"
 PREDICTION_TABLE = "test_predictions"
+IMPORTANCE_TABLE = "feature_importances"
 
 
 def _new_log() -> logging.Logger:
-    log = logging.getLogger(f"latebird.run.{uuid.uuid4().hex[:8]}")
-    log.setLevel(logging.INFO)
+    """A logger for one run alone, whose lines also reach the package's handlers."""
+    log = logging.Logger(__name__, logging.INFO)
+    log.parent = logging.getLogger(__name__)
     return log
 
 
@@ -41,6 +43,7 @@ class Run:
     base: str
     landing: str | None = None
     inputs: Mapping[str, str] = field(default_factory=dict)
+    settings: Settings = field(default_factory=Settings)
     log: logging.Logger = field(default_factory=_new_log, repr=False, compare=False)
 
     @classmethod
@@ -81,6 +84,10 @@ class Run:
         """Overwrite a side table, and return it as stored."""
         return tables.write_table(rows, tables.table_path(self.output_path(), name))
 
+    def has_output(self, name: str) -> bool:
+        """Whether an earlier stage wrote the side table."""
+        return files.exists(self.spark, tables.table_path(self.output_path(), name))
+
     def read_output(self, name: str) -> DataFrame:
         """A side table of an earlier stage."""
         return tables.read_table(self.spark, self.output_path(), name)
@@ -112,8 +119,8 @@ def read_summaries(spark: SparkSession, bases: str) -> DataFrame:
 
     A run's ``run_id`` is its base location.
     """
-    documents = spark.read.text(files.join(bases, "output"), wholetext=True, pathGlobFilter="*.json")
-    return documents.select(
+    outputs = files.join(bases, "output")
+    return spark.read.text(outputs, wholetext=True, pathGlobFilter="*.json").select(
         F.regexp_replace("_metadata.file_path", "/output/[^/]*$", "").alias("run_id"),
         F.regexp_replace("_metadata.file_name", r"\.json$", "").alias("artifact"),
         F.col("_metadata.file_modification_time").alias("written_at"),

@@ -9,6 +9,7 @@ from collections.abc import Collection
 from dataclasses import asdict, dataclass
 
 from latebird.plans import stages
+from latebird.plans.report import write_report
 from latebird.plans.run import Run
 from latebird.sources import files
 
@@ -18,16 +19,25 @@ STAGES = {
     "features": stages.features,
     "train": stages.train,
     "evaluate": stages.evaluate,
-    "report": stages.report,
+    "report": write_report,
+}
+
+# The settings that each stage reads itself.
+_SETTINGS_USED = {
+    "ingest": ("any_layout",),
+    "clean": ("cleaning",),
+    "features": ("features",),
+    "train": ("sampler", "models"),
 }
 
 
 @dataclass(frozen=True)
 class StageStatus:
-    """The attempt that last began a stage (0 if none did), and whether it finished it."""
+    """The attempt that last began a stage (0 if none did), whether it finished, and under what."""
 
     attempt: int = 0
     finished: bool = False
+    settings: str = ""
 
 
 def stage_status(run: Run, stage: str) -> StageStatus:
@@ -38,7 +48,8 @@ def stage_status(run: Run, stage: str) -> StageStatus:
 def run_stages(run: Run, only: Collection[str] = tuple(STAGES), resume: bool = False) -> list[str]:
     """Run the chosen stages in order, stop at the first that fails, and name those that ran.
 
-    With ``resume``, a stage is skipped if it finished and no earlier stage was begun since.
+    With ``resume``, a stage is skipped if it finished under the same settings and no earlier
+    stage was begun since.
     """
     if unknown := set(only) - set(STAGES):
         raise ValueError(f"unknown stages {sorted(unknown)}; choose from {list(STAGES)}")
@@ -47,7 +58,11 @@ def run_stages(run: Run, only: Collection[str] = tuple(STAGES), resume: bool = F
 
     ran, earlier = [], {}
     for stage, status in statuses.items():
-        is_current = status.finished and all(s.attempt <= status.attempt for s in earlier.values())
+        is_current = (
+            status.finished
+            and status.settings == _settings_of(run, stage)
+            and all(before.attempt <= status.attempt for before in earlier.values())
+        )
         if stage in only and not (resume and is_current):
             if broken := [name for name, s in earlier.items() if s.attempt and not s.finished]:
                 raise RuntimeError(f"cannot run {stage}: {broken[0]} was left unfinished")
@@ -67,7 +82,11 @@ def _run_stage(run: Run, stage: str, attempt: int) -> StageStatus:
             run.log.exception("%s failed", stage)
             raise
         run.log.info("%s finished", stage)
-    return _record(run, stage, StageStatus(attempt, finished=True))
+    return _record(run, stage, StageStatus(attempt, True, _settings_of(run, stage)))
+
+
+def _settings_of(run: Run, stage: str) -> str:
+    return repr([getattr(run.settings, name) for name in _SETTINGS_USED.get(stage, ())])
 
 
 def _record(run: Run, stage: str, status: StageStatus) -> StageStatus:

@@ -1,4 +1,4 @@
-"""The six stages from landed CSV files to the report.
+"""The five stages from landed CSV files to evaluated models.
 
 Each reads what earlier stages stored in the run and overwrites its own outputs, so any of them
 can run alone, and again. What they collect is a row per rule, column or model.
@@ -13,20 +13,20 @@ from pyspark.sql import functions as F
 from latebird.functions.arithmetic import round_metric
 from latebird.ml import classifiers
 from latebird.ml.classifiers import BOOSTED_TREES, RANDOM_FOREST, STANDARD_MODELS, Fit
-from latebird.ml.features import DEFAULT_SPEC, FEATURES, FeatureSpec, apply_model, fit_features
+from latebird.ml.features import FEATURES, FeatureSpec, apply_model, fit_features
 from latebird.operators import cleaning, confusion, csv_lines, profiling, roc, summaries
 from latebird.operators.comparison import METRICS, metric_records
-from latebird.operators.sampling import DEFAULT_SAMPLER, LABEL, ClassCounts, with_label
+from latebird.operators.sampling import LABEL, ClassCounts, with_label
 from latebird.plans.run import (
     CLEAN_TABLE,
     FEATURE_TABLE,
+    IMPORTANCE_TABLE,
     PREDICTION_TABLE,
     RAW_TABLE,
     TEST_TABLE,
     Run,
-    read_summaries,
 )
-from latebird.schema import CARRIER, FLIGHT_ID, KEY_COLUMNS, SCHEDULE_COLUMNS, TARGET
+from latebird.schema import CARRIER, ESSENTIAL_COLUMNS, FLIGHT_ID, KEY_COLUMNS, TARGET
 from latebird.session import concurrently
 from latebird.sources import tables
 from latebird.sources.landing import read_landing
@@ -37,15 +37,19 @@ FEATURE_MODEL = "features"
 
 
 def ingest(run: Run) -> DataFrame:
-    """Load the landed files whose header is as expected into the raw table, and profile it."""
+    """Audit the landed files, load those that are fit for it as the raw table, and profile it."""
     lines = read_landing(run.spark, run.landing_location)
     audit = run.write_output(csv_lines.audit_files(lines), "landed_files")
     file_counts = dict(audit.groupBy("status").count().collect())
     run.log.info("landed files by status: %s", file_counts)
-    if "ok" not in file_counts:
-        raise FileNotFoundError(f"no CSV file with the expected header in {run.landing_location}")
-
-    raw = run.write(csv_lines.parse_flights(csv_lines.accepted_lines(lines, audit)), RAW_TABLE)
+    if run.settings.any_layout and file_counts.keys() - {"not_csv", "empty"}:
+        flights = csv_lines.parse_by_header(lines, ESSENTIAL_COLUMNS)
+    elif "ok" in file_counts:
+        flights = csv_lines.parse_flights(csv_lines.accepted_lines(lines, audit))
+    else:
+        raise FileNotFoundError(f"no CSV file with a usable header in {run.landing_location}")
+
+    raw = run.write(flights, RAW_TABLE)
     loaded = raw.drop(FLIGHT_ID, "file_name")
     distributions = {
         "target_distribution": profiling.value_shares(loaded, TARGET),
@@ -70,14 +74,14 @@ def ingest(run: Run) -> DataFrame:
 
 def clean(run: Run) -> DataFrame:
     """Store the raw flights that pass cleaning, with nothing but their schedule and target."""
-    raw = run.read(RAW_TABLE)
+    raw, policy = run.read(RAW_TABLE), run.settings.cleaning
 
     def write_and_count() -> tuple[DataFrame, ClassCounts]:
-        stored = run.write(cleaning.clean(raw), CLEAN_TABLE)
-        return stored, ClassCounts.of(with_label(stored))
+        stored = run.write(cleaning.clean(raw, policy=policy), CLEAN_TABLE)
+        return stored, ClassCounts.of(with_label(stored, policy.target))
 
     (flights, counts), steps = concurrently(
-        run.spark, [write_and_count, lambda: cleaning.funnel(raw).collect()]
+        run.spark, [write_and_count, lambda: cleaning.funnel(raw, policy).collect()]
     )
     for step in steps:
         run.log.info("%s: removed %d rows, %d left", step.step, step.removed, step.rows_after)
@@ -85,8 +89,8 @@ def clean(run: Run) -> DataFrame:
         summaries.PREPROCESSING_STATS,
         {
             "final_rows": counts.total,
-            "feature_columns": [name for name in flights.columns if name in SCHEDULE_COLUMNS],
-            "target": TARGET,
+            "feature_columns": [name for name in flights.columns if name in policy.columns],
+            "target": policy.target,
             "class_distribution": {"0": counts.on_time, "1": counts.delayed},
             "removed_rows": {step.step: step.removed for step in steps},
         },
@@ -96,12 +100,12 @@ def clean(run: Run) -> DataFrame:
 
 def features(run: Run) -> DataFrame:
     """Store each clean flight's scaled vector and label, and the transformation that made it."""
-    flights = run.read(CLEAN_TABLE)
+    flights = with_label(run.read(CLEAN_TABLE), run.settings.cleaning.target)
     if FLIGHT_ID not in flights.columns:
-        flights = flights.withColumn(FLIGHT_ID, F.xxhash64(*flights.drop(TARGET).columns))
-    spec = DEFAULT_SPEC.limited_to(flights.columns)
+        flights = flights.withColumn(FLIGHT_ID, F.xxhash64(*flights.drop(LABEL).columns))
+    spec = run.settings.features.limited_to(flights.columns)
     transformation = fit_features(flights, spec)
-    label = F.col(TARGET).cast("double").alias(LABEL)
+    label = F.col(LABEL).cast("double")
     vectors = apply_model(transformation, flights, FEATURES).select(FLIGHT_ID, label, FEATURES)
     stored, _ = concurrently(
         run.spark,
@@ -127,7 +131,7 @@ def store_feature_names(run: Run, spec: FeatureSpec) -> None:
 
 def train(run: Run) -> dict[str, Model]:
     """Store the held-out rows, balance the others, and fit and save the standard models."""
-    vectors, sampler = run.read(FEATURE_TABLE), DEFAULT_SAMPLER
+    vectors, sampler = run.read(FEATURE_TABLE), run.settings.sampler
     transformation, counts, held_out = concurrently(
         run.spark,
         [
@@ -140,7 +144,7 @@ def train(run: Run) -> dict[str, Model]:
     rows = classifiers.sized_for_fitting(balanced.select(FEATURES, LABEL), counts.expected_balanced)
 
     def fit_and_save(name: str) -> Fit:
-        fit = classifiers.fit(classifiers.estimator(name), rows)
+        fit = classifiers.fit(run.settings.estimator(name), rows)
         run.log.info("fitted %s in %.2f s", name, fit.seconds)
         classifiers.save_model(fit.after(transformation.copy()), run.model_path(name))
         return fit
@@ -212,21 +216,4 @@ def store_importances(run: Run, forest: Model) -> DataFrame:
     """Store the forest's most important slots under the run's stored feature names."""
     slot_names = run.summary(FEATURE_NAMES).get("all_features", [])
     importances = classifiers.top_importances(run.spark, forest, slot_names)
-    return run.write_output(importances, "feature_importances")
-
-
-def report(run: Run) -> dict[str, DataFrame]:
-    """Store the report's tables, built from whichever summaries the run has."""
-    artifacts = read_summaries(run.spark, run.base)
-    builders = {
-        "run_facts": summaries.run_facts,
-        "metric_table": summaries.metric_table,
-        "training_times": summaries.training_times,
-    }
-
-    def store_table(name: str) -> DataFrame:
-        return tables.write_table(builders[name](artifacts), run.report_path(f"{name}.parquet"))
-
-    stored = concurrently(run.spark, [partial(store_table, name) for name in builders])
-    run.log.info("stored the report in %s", run.report_path(""))
-    return dict(zip(builders, stored, strict=True))
+    return run.write_output(importances, IMPORTANCE_TABLE)

@@ -36,9 +36,14 @@ def run_from_table(spark: SparkSession, data_dir: str, raw_table: str = "flights
     return Run.in_workspace(spark, inputs={RAW_TABLE: table_path(data_dir, raw_table)})
 
 
+def _clean_and_log(run: Run) -> DataFrame:
+    with run.logging_to("clean"):
+        return stages.clean(run)
+
+
 def clean_flights(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the flights that arrived and have a complete, plausible schedule, and their statistics."""
-    return stages.clean(run_from_table(spark, data_dir))
+    """Store the flights that arrived and have a complete, plausible schedule, with statistics."""
+    return _clean_and_log(run_from_table(spark, data_dir))
 
 
 CLEAN_FLIGHTS_SQL = f"""
@@ -49,7 +54,7 @@ SELECT flight_id, {SCHEDULE_SQL}, arrdel15::INT AS arrdel15 FROM clean
 
 def clean_legacy_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the older layout, which names the carrier differently and holds numbers as text."""
-    return stages.clean(run_from_table(spark, data_dir, "flights_legacy"))
+    return _clean_and_log(run_from_table(spark, data_dir, "flights_legacy"))
 
 
 CLEAN_LEGACY_FLIGHTS_SQL = r"""

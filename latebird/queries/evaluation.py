@@ -4,11 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from latebird.functions.arithmetic import round_metric
+from latebird.ml import recalibration
 from latebird.ml.classifiers import BOOSTED_TREES
 from latebird.operators import comparison, confusion, roc
+from latebird.operators.sampling import DEFAULT_SAMPLER
 from latebird.schema import CARRIER
 from latebird.sources.tables import export_csv, export_json, read_table
-from latebird.sources.workspace import scratch_path
+from latebird.sources.workspace import scratch_path, store
 
 WITH_PREDICTIONS_SQL = """
 WITH used AS (
@@ -32,8 +34,10 @@ steps AS (
 curve AS (
     SELECT model, score AS threshold, (sum(along) OVER down)::BIGINT AS fp,
         (sum(up) OVER down)::BIGINT AS tp, sum(along) OVER whole AS n, sum(up) OVER whole AS p,
-        row_number() OVER down = 1 OR [up, along] IS DISTINCT FROM lead([up, along]) OVER down AS kept
-    FROM steps WINDOW whole AS (PARTITION BY model), down AS (PARTITION BY model ORDER BY score DESC)
+        row_number() OVER down = 1
+            OR [up, along] IS DISTINCT FROM lead([up, along]) OVER down AS kept
+    FROM steps
+    WINDOW whole AS (PARTITION BY model), down AS (PARTITION BY model ORDER BY score DESC)
     UNION ALL
     SELECT model, NULL, 0, 0, sum(along), sum(up), true FROM steps GROUP BY model)
 """
@@ -215,7 +219,8 @@ THRESHOLD_SWEEP_SQL = f"""
 flagged AS (
     SELECT model, label, threshold_pct, (score > threshold_pct / 100)::INT AS prediction
     FROM (SELECT *, unnest(range(1, 100))::INT AS threshold_pct FROM used))
-SELECT model, threshold_pct, {CELLS_SQL}, coalesce(tp / nullif(tp + fp, 0), 0) AS delayed_precision,
+SELECT model, threshold_pct, {CELLS_SQL},
+    coalesce(tp / nullif(tp + fp, 0), 0) AS delayed_precision,
     coalesce(tp / nullif(tp + fn, 0), 0) AS delayed_recall,
     coalesce(2 * tp / nullif(2 * tp + fp + fn, 0), 0) AS delayed_f1
 FROM flagged GROUP BY model, threshold_pct
@@ -236,6 +241,14 @@ FROM used GROUP BY ALL
 """
 
 
+def recalibrate_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store a map from each model's scores to true delay rates, and test it on held-out flights."""
+    predictions, is_test = _predictions(spark, data_dir), DEFAULT_SAMPLER.is_test()
+    calibration = store(recalibration.fit_calibration(predictions.where(~is_test)), "calibration")
+    tested = recalibration.apply_calibration(predictions.where(is_test), calibration)
+    return recalibration.calibration_gain(tested)
+
+
 def prediction_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the boosted trees' first 20 predictions by flight id as CSV, for a look by eye."""
     sample = confusion.sample_predictions(_predictions(spark, data_dir), BOOSTED_TREES)

@@ -4,14 +4,16 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from latebird.functions.arithmetic import all_of
 from latebird.functions.schedule import DERIVED_FEATURES, with_derived
 from latebird.functions.vectors import vector_width
-from latebird.ml import features, hashing
+from latebird.ml import catalogue, features, hashing
 from latebird.ml.classifiers import save_model
+from latebird.operators.cleaning import Rules
 from latebird.operators.feed import unseen_categories
 from latebird.operators.sampling import LABEL
 from latebird.plans import stages
-from latebird.queries.cleaning import WITH_CLEAN_SQL, read_clean, run_from_table
+from latebird.queries.cleaning import IS_CLEAN_SQL, WITH_CLEAN_SQL, read_clean, run_from_table
 from latebird.schema import CARRIER, FLIGHT_ID
 from latebird.sources.tables import read_table
 from latebird.sources.workspace import scratch_path
@@ -31,7 +33,7 @@ DERIVED_FEATURES_SQL = """
 
 
 def derive_flight_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Derive hours, period of the day, weekend, route, season and long haul for every raw flight."""
+    """Derive hours, part of the day, weekend, route, season and long haul for every raw flight."""
     flights = with_derived(read_table(spark, data_dir, "flights_raw"))
     return flights.select(FLIGHT_ID, *DERIVED_FEATURES)
 
@@ -112,3 +114,44 @@ SELECT category, category_value, count(*) AS messages, count(DISTINCT flight_id)
 FROM announced ANTI JOIN known USING (category, category_value)
 GROUP BY ALL
 """
+
+
+def feature_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Say what each feature means, how many values clean flights give it, and which most often."""
+    return catalogue.feature_catalogue(read_clean(spark, data_dir))
+
+
+def feed_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure, per feature, how unlike the training flights the scorable announcements are."""
+    feed = read_table(spark, data_dir, "departure_feed")
+    scorable = feed.where(all_of(Rules(feed).on_schedule().values()))
+    return catalogue.feature_drift(read_clean(spark, data_dir), scorable)
+
+
+_FEATURE_TEXTS_SQL = ", ".join(
+    f"{column}::VARCHAR AS {name}"
+    for column, name in (features.NUMERIC_FEATURES | features.CATEGORICAL_FEATURES).items()
+)
+FEED_FEATURE_DRIFT_SQL = f"""
+{WITH_CLEAN_SQL},
+sides AS (
+    SELECT false AS is_new, * FROM clean
+    UNION ALL BY NAME
+    SELECT true AS is_new, *, 0 AS cancelled, 0 AS diverted, 0 AS arrdel15
+    FROM departure_feed WHERE {IS_CLEAN_SQL}),
+counts AS (
+    SELECT feature, count(*) FILTER (NOT is_new) AS known, count(*) FILTER (is_new) AS fresh,
+        known / sum(known) OVER (PARTITION BY feature) AS p,
+        fresh / sum(fresh) OVER (PARTITION BY feature) AS q
+    FROM (
+        UNPIVOT (
+            SELECT is_new, {_FEATURE_TEXTS_SQL} FROM (SELECT *, {DERIVED_FEATURES_SQL} FROM sides))
+        ON COLUMNS(* EXCLUDE is_new) INTO NAME feature VALUE value)
+    GROUP BY feature, value)
+SELECT feature, sum(known)::BIGINT AS known_flights, sum(fresh)::BIGINT AS new_flights,
+    1 - sum(least(p, q)) AS total_variation,
+    sum(IF(p > 0, p * log2(p), 0) + IF(q > 0, q * log2(q), 0) - (p + q) * log2((p + q) / 2)) / 2
+        AS js_divergence,
+    sum(IF(known = 0, q, 0)) AS unseen_share
+FROM counts GROUP BY feature HAVING known_flights > 0 AND new_flights > 0
+"""

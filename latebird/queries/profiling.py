@@ -157,7 +157,8 @@ routes AS (
         sum(arrdel15) / count(*) AS delay_rate
     FROM clean GROUP BY ALL HAVING count(*) >= 5)
 SELECT origin,
-    row_number() OVER (PARTITION BY origin ORDER BY delay_rate DESC, flights DESC, dest)::INT AS place,
+    row_number() OVER (PARTITION BY origin ORDER BY delay_rate DESC, flights DESC, dest)::INT
+        AS place,
     dest, flights, delayed, delay_rate, origin_delay_rate
 FROM routes
 JOIN (SELECT origin, avg(arrdel15) AS origin_delay_rate FROM clean GROUP BY ALL) USING (origin)
@@ -165,8 +166,28 @@ QUALIFY place <= 3
 """
 
 
+def carrier_delay_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split each carrier's minutes of delay by cause, to show what a schedule cannot foresee."""
+    return delay_rates.delay_causes(read_table(spark, data_dir, "flights_raw"))
+
+
+CARRIER_DELAY_CAUSES_SQL = """
+WITH named AS (
+    SELECT reporting_airline, cause, IF(isfinite(spent) AND spent > 0, spent, 0) AS spent
+    FROM (
+        SELECT reporting_airline,
+            unnest(['carrier', 'weather', 'air_traffic', 'security', 'late_aircraft']) AS cause,
+            unnest([carrierdelay, weatherdelay, nasdelay, securitydelay, lateaircraftdelay]) spent
+        FROM flights_raw WHERE cancelled = 0 AND diverted = 0 AND arrdel15 = 1))
+SELECT reporting_airline, cause, count(*) FILTER (spent > 0) AS flights, sum(spent) AS minutes,
+    coalesce(minutes / nullif(sum(minutes) OVER (PARTITION BY reporting_airline), 0), 0)
+        AS minutes_share
+FROM named GROUP BY reporting_airline, cause
+"""
+
+
 def approx_category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the distinct flights, aircraft, carriers, airports and routes, to size the hashing."""
+    """Estimate the distinct flights, aircraft, carriers, airports and routes, to size the hash."""
     keys = {name: [name] for name in (FLIGHT_ID, "tail_number", CARRIER, "origin", "dest")}
     keys["route"] = ["origin", "dest"]
     return profiling.distinct_estimates(read_table(spark, data_dir, "flights_raw"), keys)

@@ -32,7 +32,8 @@ def _number_sql(path: str) -> str:
 def _best_model_sql(metric: str, name: str) -> str:
     return f"""
         SELECT run_id, model AS {name}_model, coalesce({_number_sql(f"'$.{metric}'")}, 0) AS {name}
-        FROM recorded QUALIFY row_number() OVER (PARTITION BY run_id ORDER BY {name} DESC, listed) = 1
+        FROM recorded
+        QUALIFY row_number() OVER (PARTITION BY run_id ORDER BY {name} DESC, listed) = 1
     """
 
 
@@ -88,6 +89,20 @@ FROM cells WHERE metric_value IS NOT NULL
 """
 
 
+def report_confusion_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lay out the confusion matrix that each run recorded for each model as labelled cells."""
+    return summaries.confusion_cells(read_table(spark, data_dir, "run_artifacts"))
+
+
+CONFUSION_CELLS_SQL = f"""
+{_WITH_DOCUMENTS_SQL}
+SELECT run_id, model, cell, IF(cell IN ('fn', 'tp'), 'Delayed', 'On-time') AS actual,
+    IF(cell IN ('fp', 'tp'), 'Delayed', 'On-time') AS predicted,
+    {_count_sql("'$.confusion_matrix.' || cell")} AS flights
+FROM (SELECT *, unnest(['tn', 'fp', 'fn', 'tp']) AS cell FROM recorded) WHERE flights IS NOT NULL
+"""
+
+
 def report_training_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """List how long each model of each run took to fit, and on how many rows."""
     return summaries.training_times(read_table(spark, data_dir, "run_artifacts"))
@@ -97,8 +112,9 @@ _TRAINING_TIME_PATH = """'$.models."' || model || '".training_time_sec'"""
 TRAINING_TIMES_SQL = f"""
 {_WITH_DOCUMENTS_SQL}
 SELECT run_id, model,
-    array_to_string([upper(w[1]) || lower(w[2:]) FOR w IN regexp_split_to_array(model, '[_ ]')], ' ')
-        AS model_label,
+    array_to_string(
+        [upper(w[1]) || lower(w[2:]) FOR w IN regexp_split_to_array(model, '[_ ]')], ' '
+    ) AS model_label,
     {_number_sql(_TRAINING_TIME_PATH)} AS training_time_sec,
     {_count_sql("'$.train_count'")} AS train_count, {_count_sql("'$.test_count'")} AS test_count
 FROM (
@@ -116,7 +132,8 @@ ARTIFACT_AUDIT_SQL = f"""
 {_WITH_DOCUMENTS_SQL},
 expected AS (
     SELECT run_id, unnest(range(4)) AS stage,
-        unnest(['dataset_summary', 'preprocessing_stats', 'train_results', 'all_metrics']) AS artifact
+        unnest(['dataset_summary', 'preprocessing_stats', 'train_results', 'all_metrics'])
+            AS artifact
     FROM (SELECT DISTINCT run_id FROM documents)),
 judged AS (
     SELECT run_id, stage, artifact,

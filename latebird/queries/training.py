@@ -9,6 +9,8 @@ from latebird.ml import classifiers, training, validation
 from latebird.ml.classifiers import BOOSTED_TREES, LOGISTIC_REGRESSION, RANDOM_FOREST
 from latebird.ml.features import DEFAULT_SPEC
 from latebird.ml.odds import odds_ratios
+from latebird.ml.permutation import permutation_importance
+from latebird.ml.sequence_model import train_sequence_model
 from latebird.ml.training import WEIGHT, Split, Trained
 from latebird.operators.profiling import stack
 from latebird.operators.sampling import DEFAULT_SAMPLER, LABEL, ROLE, TEST, TRAIN, with_label
@@ -24,7 +26,7 @@ UPCOMING_COLUMNS = (FLIGHT_ID, "received_at", "crsdeptime", "status", "probabili
 
 
 def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store a random fifth of the clean flights as the test set and the rest as the training set."""
+    """Store a random fifth of the clean flights as the test set, the rest as the training set."""
     flights, is_test = with_label(read_clean(spark, data_dir)), DEFAULT_SAMPLER.is_test()
     run, parts = Run.in_workspace(spark), {TRAIN: ~is_test, TEST: is_test}
     writes = [partial(run.write, flights.where(chosen), f"{n}_set") for n, chosen in parts.items()]
@@ -74,6 +76,25 @@ def delay_severity_model(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def sequence_delay_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train and save a recurrent model over each airport's last departures, and score all flights.
+
+    ``schedule_probability`` is what the linear model says without them.
+    """
+    departed = read_table(spark, data_dir, "flights_raw")
+    model, flights = train_sequence_model(read_clean(spark, data_dir, "flightdate"), departed)
+    model.save(spark, Run.in_workspace(spark).model_path("sequence"))
+    answers = ["schedule_probability", "probability", "prediction"]
+    return model.predict(flights).select(FLIGHT_ID, LABEL, ROLE, "preceding_flights", *answers)
+
+
+def schedule_part_importances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure the test ROC area that the linear model loses without each part of the schedule."""
+    split = Split.balanced(read_clean(spark, data_dir))
+    linear = split.train(classifiers.estimator(LOGISTIC_REGRESSION))
+    return permutation_importance(linear.model, split.held_out())
+
+
 def forest_feature_importances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the random forest and name the 15 slots that its splits gain most from."""
     run = Run.in_workspace(spark)
@@ -83,7 +104,7 @@ def forest_feature_importances(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_upcoming_flights(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Save the boosted trees with their features, and store the loaded copy's verdict on the feed."""
+    """Save the boosted trees with their features; store the loaded copy's verdict on the feed."""
     run = Run.in_workspace(spark)
     train_standard_model(run, data_dir, BOOSTED_TREES)
     model = PipelineModel.load(run.model_path(BOOSTED_TREES))

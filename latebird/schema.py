@@ -87,5 +87,8 @@ KEY_COLUMNS = (
     "diverted",
 )
 
+# All that profiling, cleaning and the models read of an export.
+ESSENTIAL_COLUMNS = source_columns("flightdate", *SCHEDULE_COLUMNS, *KEY_COLUMNS)
+
 # Current column names and what older exports call them.
 OLDER_NAMES = {"reporting_airline": "uniquecarrier"}
