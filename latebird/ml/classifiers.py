@@ -148,7 +148,8 @@ def top_importances(
         }
         for place, slot in enumerate(sorted(used, key=lambda slot: -importances[slot])[:places], 1)
     ]
-    return from_records(spark, records, "place int, slot int, feature_name string, importance double")
+    schema = "place int, slot int, feature_name string, importance double"
+    return from_records(spark, records, schema)
 
 
 def _drop_training_summary(classifier: Model, spark: SparkSession) -> None:

@@ -73,7 +73,7 @@ def with_sequences(flights: DataFrame, departed: DataFrame) -> DataFrame:
     short history is led by steps of zeros.
     """
 
-    def step(departure: Column) -> Column:
+    def step(departure: Column) -> list[Column]:
         age = F.col("due") - departure["minute"]
         inputs = [
             1 - F.log1p(age) / F.log1p(F.lit(MAX_AGE_MINUTES)),
@@ -81,11 +81,11 @@ def with_sequences(flights: DataFrame, departed: DataFrame) -> DataFrame:
             departure["late_share"],
             F.tanh(departure["mean_delay"] / 60),
         ]
-        return F.array(*inputs)
+        return [F.coalesce(value, F.lit(0.0)).cast("float") for value in inputs]
 
-    padding = F.array_repeat(F.lit(0.0), _INPUTS_PER_STEP * (DEPTH - F.size(PRECEDING)))
-    steps = F.concat(padding, F.flatten(F.transform(PRECEDING, step))).cast("array<float>")
-    covered = F.aggregate(f"{PRECEDING}.flights", F.expr("0L"), lambda total, each: total + each)
+    departures = [F.col(PRECEDING)[place] for place in range(DEPTH)]
+    steps = F.array(*[value for departure in departures for value in step(departure)])
+    covered = sum(F.coalesce(departure["flights"], F.lit(0)) for departure in departures)
     return (
         with_preceding_departures(flights, departed, DEPTH, MAX_AGE_MINUTES)
         .withColumn("due", planned_departure())

@@ -18,8 +18,8 @@ def with_preceding_departures(
     """Add the last departures from each flight's origin before it was due to leave, oldest first.
 
     Each has the ``minute`` from which it was known, the number of ``flights`` that left then,
-    their ``late_share`` and their ``mean_delay``. A flight that is still waiting at its gate is
-    not among them, and neither is the flight itself, even if it left early.
+    their ``late_share`` and their ``mean_delay``; a short history is led by nulls. A flight that
+    still waits at its gate is not in it, and neither is the flight itself, even if it left early.
     """
     events = _departure_events(departed, max_age_minutes)
     return with_recent_events(flights, planned_departure(), events, {PRECEDING: "origin"}, depth)

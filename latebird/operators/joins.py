@@ -1,24 +1,20 @@
 """Joining many rows to a lookup table whose size is not known in advance."""
 
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, AtomicType, BinaryType, DataType, StringType, StructType
 
 from latebird.functions.arithmetic import all_of
-from latebird.session import shuffle_width
+from latebird.operators.salting import SALT, Salter
 from latebird.sources.workspace import checkpoint
 
 BROADCAST_SETTING = "spark.latebird.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 2**20
 
 _HASH_ENTRY_BYTES = 24
-_KEY_SAMPLE_SHARE = 0.01
-_KEY_HASH = "_key_hash"
-_SALT = "_salt"
-_SALT_COUNT = "_salt_count"
 
 
 @dataclass(frozen=True)
@@ -32,7 +28,6 @@ class Lookup:
     rows: DataFrame
     row_count: int
     is_small: bool
-    frequent_keys: DataFrame | None = None
 
     @classmethod
     def of(cls, rows: DataFrame) -> "Lookup":
@@ -48,16 +43,6 @@ class Lookup:
         """The rows, for a join with a table that has no frequent keys."""
         return F.broadcast(self.rows) if self.is_small else self.rows.hint("merge")
 
-    def renamed(self, names: Mapping[str, str]) -> "Lookup":
-        """The same lookup under other column names, without computing it again."""
-        return replace(self, rows=self.rows.withColumnsRenamed(dict(names)))
-
-    def prepared_for(self, keys: DataFrame) -> "Lookup":
-        """Find the frequent keys once for several joins, given all the keys that they will ask."""
-        if self.is_small or self.frequent_keys is not None:
-            return self
-        return replace(self, frequent_keys=checkpoint(_frequent_keys(keys)))
-
     def attach(
         self,
         facts: DataFrame,
@@ -68,30 +53,17 @@ class Lookup:
         """Join facts, as the left side, on equal keys and an optional further condition."""
         rows = self.hinted
         if not self.is_small:
-            facts, rows = self._salted(facts, keys)
-            keys = [*keys, _SALT]
+            salter = Salter.of(facts.select(*keys))
+            facts = salter.spread(facts, keys)
+            rows = salter.replicate(self.rows, keys).hint("merge")
+            keys = [*keys, SALT]
 
         right_keys = {key: f"_right_{key}" for key in keys}
         matches = [F.col(left) == F.col(right) for left, right in right_keys.items()]
         if condition is not None:
             matches.append(condition)
         joined = facts.join(rows.withColumnsRenamed(right_keys), all_of(matches), how)
-        return joined.drop(_SALT, *right_keys.values())
-
-    def _salted(self, facts: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-        """Give each fact one of its key's salts, and each row of the lookup all of them."""
-        frequent = F.broadcast(self.prepared_for(facts.select(*keys)).frequent_keys)
-        key_hash = F.xxhash64(*[F.col(key).try_cast(facts.schema[key].dataType) for key in keys])
-        salt_count = F.coalesce(_SALT_COUNT, F.lit(1))
-
-        def with_salt(side: DataFrame, salt: Column) -> DataFrame:
-            counted = side.join(frequent, key_hash == F.col(_KEY_HASH), "left")
-            return counted.withColumn(_SALT, salt).drop(_KEY_HASH, _SALT_COUNT)
-
-        # The input partition spreads even identical rows, and is the same in a retried task.
-        one_salt = F.spark_partition_id() % salt_count
-        every_salt = F.explode(F.sequence(F.lit(0), salt_count - 1))
-        return with_salt(facts, one_salt), with_salt(self.rows, every_salt).hint("merge")
+        return joined.drop(SALT, *right_keys.values())
 
 
 def _extra_bytes(value: Column, data_type: DataType) -> Column:
@@ -109,16 +81,3 @@ def _extra_bytes(value: Column, data_type: DataType) -> Column:
     else:
         size = F.octet_length(value.cast("string"))
     return F.coalesce(size, F.lit(0))
-
-
-def _frequent_keys(keys: DataFrame) -> DataFrame:
-    """The keys that would fill over half a task, each with the salts that cut it down to that.
-
-    At most two keys per task can, so this table of two numbers per row is always small. It is
-    estimated from a sample, which affects how the work is spread and never the result.
-    """
-    sample = keys.sample(_KEY_SAMPLE_SHARE, seed=0)
-    counts = sample.groupBy(F.xxhash64(*keys.columns).alias(_KEY_HASH)).count()
-    half_a_task = counts.agg(F.sum("count")).scalar() / (2 * shuffle_width(keys.sparkSession))
-    salt_count = F.ceil(F.col("count") / half_a_task).cast("int")
-    return counts.select(_KEY_HASH, salt_count.alias(_SALT_COUNT)).where(F.col(_SALT_COUNT) > 1)

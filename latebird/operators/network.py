@@ -162,7 +162,7 @@ def reach(network: Network) -> DataFrame:
 
 
 def _sized(rows: DataFrame, links: int) -> DataFrame:
-    """Use no more tasks than the links to follow can keep busy. A small network needs no shuffle."""
+    """Use no more tasks than the links can keep busy. A small network then needs no shuffle."""
     return rows.coalesce(links // _LINKS_PER_TASK + 1)
 
 
@@ -211,6 +211,8 @@ def _own_bits(airports: DataFrame, airport_count: int) -> DataFrame:
         airports.withColumn("part", F.pmod(F.xxhash64("airport"), F.lit(groups)))
         .withColumn("number", number)
         .selectExpr(
-            "airport", f"number DIV 64 * {groups} + part AS block", "shiftleft(1L, number % 64) AS bits"
+            "airport",
+            f"number DIV 64 * {groups} + part AS block",
+            "shiftleft(1L, number % 64) AS bits",
         )
     )

@@ -88,7 +88,7 @@ class Sampler:
         return ClassCounts.of(labelled.where(~self.is_test()))
 
     def role(self, balance: ClassCounts | None = None) -> Column:
-        """``test`` or ``train``; given the training counts, surplus on-time rows are ``dropped``."""
+        """``test`` or ``train``; given training counts, surplus on-time rows are ``dropped``."""
         held_out = F.when(self.is_test(), TEST)
         if balance is None:
             return held_out.otherwise(TRAIN)

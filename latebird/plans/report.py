@@ -71,8 +71,8 @@ def write_report(run: Run) -> None:
 def _comparison(metrics: Sequence[Row]) -> str:
     by_model: dict[str, dict[str, str]] = {}
     for row in metrics:
-        text = _cell(row.metric_value)
-        by_model.setdefault(row.model_label, {})[row.metric] = f"**{text}**" if row.is_best else text
+        mark = "**" if row.is_best else ""
+        by_model.setdefault(row.model_label, {})[row.metric] = mark + _cell(row.metric_value) + mark
     rows = [[model, *map(values.get, METRICS)] for model, values in by_model.items()]
     return _table(["model", *METRICS], rows)
 

@@ -32,7 +32,8 @@ _COLUMN_PROFILE_SQL = " UNION ALL ".join(
     SELECT '{table}' AS table_name, cid::INT AS ordinal, name AS column_name,
         CASE type WHEN 'INTEGER' THEN 'int' WHEN 'VARCHAR' THEN 'string' ELSE lower(type) END
             AS data_type,
-        (SELECT count(*) FROM {table}) AS total_rows, (count(*) OVER ())::INT AS total_columns, filled
+        (SELECT count(*) FROM {table}) AS total_rows, (count(*) OVER ())::INT AS total_columns,
+        filled
     FROM pragma_table_info('{table}')
     JOIN (UNPIVOT (SELECT count(COLUMNS(*)) FROM {table}) ON COLUMNS(*) INTO NAME name VALUE filled)
         USING (name)

@@ -17,7 +17,7 @@ _CELL_FIELDS = ", ".join(f"{cell} bigint" for cell in CELLS)
 
 
 def train_delay_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean, build features and train the three models; tell what each was trained and tested on."""
+    """Clean, build features and train three models; tell what each was trained and tested on."""
     run = run_from_table(spark, data_dir)
     run_stages(run, ["clean", "features"])
     models = stages.train(run)

@@ -28,7 +28,8 @@ def _latest_report_sql(side: str) -> str:
         SELECT row_no, report_id AS {side}_report_id, {readings}
         FROM departures JOIN weather_reports
             ON airport = {side} AND observed_at BETWEEN departs_at - INTERVAL 3 HOUR AND departs_at
-        QUALIFY row_number() OVER (PARTITION BY row_no ORDER BY observed_at DESC, report_id DESC) = 1
+        QUALIFY row_number() OVER (
+            PARTITION BY row_no ORDER BY observed_at DESC, report_id DESC) = 1
     """
 
 
@@ -52,7 +53,8 @@ def weather_delay_model(spark: SparkSession, data_dir: str) -> DataFrame:
     comparison = compare_with_weather(flights, read_table(spark, data_dir, "weather_reports"))
     run = Run.in_workspace(spark)
     models = {"schedule_only": comparison.schedule_model, "with_weather": comparison.weather_model}
-    concurrently(spark, [partial(save_model, m, run.model_path(name)) for name, m in models.items()])
+    saves = [partial(save_model, models[name], run.model_path(name)) for name in models]
+    concurrently(spark, saves)
     return comparison.predictions().select(
         FLIGHT_ID, LABEL, ROLE, "schedule_probability", "weather_probability"
     )

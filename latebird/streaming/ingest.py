@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from latebird.operators import csv_lines
+from latebird.plans.history import MONTH
 from latebird.plans.loading import RAW_SCHEMA
 from latebird.schema import TARGET
 from latebird.session import concurrently
@@ -54,14 +55,14 @@ class FileIngest(StreamingJob):
     def _append(self, flights: DataFrame, batch: int) -> None:
         """Store the rows, then the previous batch's totals plus theirs; older rows are not read."""
         stored = batches.write_batch(flights, self._table("flights_raw"), batch)
-        counts = stored.groupBy("year", "month").agg(
+        counts = stored.groupBy(*MONTH).agg(
             F.count("*").alias("flights"),
             F.count_if(F.col(TARGET) == 1).alias("delayed"),
             F.count_if(F.isnull(TARGET)).alias("unlabelled"),
         )
         so_far = counts.unionByName(self._counts_after(batch - 1 if batch else None))
-        totals = so_far.groupBy("year", "month").agg(*[F.sum(n).alias(n) for n in counts.columns[2:]])
-        batches.write_batch(totals, self._table("monthly"), batch)
+        totals = [F.sum(name).alias(name) for name in counts.drop(*MONTH).columns]
+        batches.write_batch(so_far.groupBy(*MONTH).agg(*totals), self._table("monthly"), batch)
 
     def _counts_after(self, batch: int | None) -> DataFrame:
         if batch is None:

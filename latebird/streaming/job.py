@@ -30,10 +30,10 @@ class StreamingJob(ABC):
         """The job's transformation and sink."""
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Process the stream at an interval such as '1 minute'; without one, only what has arrived."""
+        """Process the stream at an interval such as '1 minute', or else only what has arrived."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        checkpoint = files.join(self.folder, "checkpoint")
-        return self._writer(stream).option("checkpointLocation", checkpoint).trigger(**trigger).start()
+        writer = self._writer(stream).trigger(**trigger)
+        return writer.option("checkpointLocation", files.join(self.folder, "checkpoint")).start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Process all that has arrived since the last time, stop, and return the result."""

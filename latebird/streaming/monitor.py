@@ -14,8 +14,9 @@ def weekly_metrics(scored: DataFrame) -> DataFrame:
     """Confusion counts, accuracy and recall of delays per model and week, of a table or stream."""
     dated = confusion.usable_predictions(scored).where(F.isnotnull("flightdate"))
     weekly = dated.withColumn("week_start", week_start(F.col("flightdate")))
+    recall = confusion.class_metrics(1)["class_recall"]
     return confusion.confusion_counts(weekly, ["model", "week_start"]).withColumns(
-        {"accuracy": confusion.accuracy(), "delayed_recall": confusion.class_metrics(1)["class_recall"]}
+        {"accuracy": confusion.accuracy(), "delayed_recall": recall}
     )
 
 

@@ -11,7 +11,9 @@ from latebird.sources.landing import text_blocks
 from latebird.sources.workspace import scratch_path
 
 
-def watch_landing(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
+def watch_landing(
+    spark: SparkSession, folder: str, files_per_batch: int | None = None
+) -> DataFrame:
     """The lines of the files that appear in a folder. A file must be whole when it appears."""
     return text_blocks(_reader(spark, files_per_batch).text(folder))
 

@@ -18,7 +18,7 @@ def sample_dir(name: str) -> str:
 
 
 def run_sql(sql: str, data_dir: str) -> tuple[list[tuple[str, str]], list[tuple]]:
-    """The columns, with Spark's type names, and the rows that DuckDB gives over a folder's tables."""
+    """The columns, with Spark's type names, and the rows that DuckDB gives over a folder."""
     with duckdb.connect() as connection:
         for path in Path(data_dir).glob("*.parquet"):
             connection.read_parquet(str(path)).create_view(path.stem)
