@@ -1,17 +1,72 @@
-"""Finding the sample tables, and comparing results."""
+"""Building small tables, finding the sample ones, and comparing results."""
 
 import math
 import os
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import numpy as np
-from pyspark.sql import DataFrame
+import pandas as pd
+import pyarrow as pa
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+NAN, INF = float("nan"), float("inf")
 
 _SPARK_TYPES = {"INTEGER": "int", "VARCHAR": "string", "TIMESTAMP": "timestamp_ntz"}
 
 
+def table(spark: SparkSession, schema: str, rows: Iterable[Sequence | Mapping]) -> DataFrame:
+    """A table of tuples, or of dictionaries in which an absent column is null."""
+    columns = StructType.fromDDL(schema)
+    records = [row if isinstance(row, Mapping) else dict(zip(columns.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(columns)), columns)
+
+
+def values(rows: DataFrame, column: object) -> list:
+    """One column or expression of all rows."""
+    return [row[0] for row in rows.select(column).collect()]
+
+
+def by_key(rows: DataFrame, *key: str) -> dict[object, Row]:
+    """The rows by their key, which must not repeat."""
+    collected = rows.collect()
+    keyed = {tuple(row[k] for k in key) if key[1:] else row[key[0]]: row for row in collected}
+    assert len(keyed) == len(collected)
+    return keyed
+
+
+@contextmanager
+def configured(spark: SparkSession, setting: str, value: object) -> Iterator[None]:
+    """Change a setting of the session for a while."""
+    before = spark.conf.get(setting, None)
+    spark.conf.set(setting, str(value))
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(setting)
+        else:
+            spark.conf.set(setting, before)
+
+
+@contextmanager
+def failing_after(owner: object, function: str) -> Iterator[None]:
+    """Let a function do its work and then fail, as if the process had died right after it."""
+    original = getattr(owner, function)
+
+    def work_then_fail(*arguments: object) -> None:
+        original(*arguments)
+        raise OSError("stopped for the test")
+
+    with patch.object(owner, function, work_then_fail):
+        yield
+
+
 def sample_dir(name: str) -> str:
     """One of the folders of sample tables."""
     return str(Path(os.environ["TEST_DATA_DIR"], name))
@@ -52,9 +107,15 @@ def pairwise_auc(labels: Iterable[float], scores: Iterable[float]) -> float | No
     return float(won / (len(delayed) * len(on_time)))
 
 
+def held_out_auc(scored: pd.DataFrame, score: str) -> float:
+    """The ROC area of a column over the flights whose ``role`` is ``test``."""
+    tested = scored[scored.role == "test"]
+    return pairwise_auc(tested.label, tested[score])
+
+
 def physical_plan(rows: DataFrame) -> str:
     """The plan that Spark has chosen so far."""
-    return rows._jdf.queryExecution().executedPlan().toString()
+    return rows._jdf.queryExecution().executedPlan().toString().split("\n+- == Initial Plan")[0]
 
 
 def _sort_key(row: tuple) -> tuple:
