@@ -45,7 +45,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("latebird").setLevel(logging.INFO)
-    options.command(get_session(), options)
+    options.command(options)
 
 
 def ready_made_jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
@@ -59,7 +59,7 @@ def ready_made_jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     }
 
 
-def _run(spark: SparkSession, options: Namespace) -> None:
+def _run(options: Namespace) -> None:
     """Go from landed CSV files to trained models and a report."""
     settings = Settings(
         any_layout=options.any_layout,
@@ -69,60 +69,64 @@ def _run(spark: SparkSession, options: Namespace) -> None:
     )
     inputs = {RAW_TABLE: options.raw_table} if options.raw_table else {}
     stages = options.stages or [stage for stage in STAGES if not (inputs and stage == "ingest")]
-    run_stages(Run(spark, options.base, options.landing, inputs, settings), stages, options.resume)
+    run = Run(get_session(), options.base, options.landing, inputs, settings)
+    run_stages(run, stages, options.resume)
 
 
-def _status(spark: SparkSession, options: Namespace) -> None:
+def _status(options: Namespace) -> None:
     """Tell how far a run has come."""
+    run = Run(get_session(), options.base)
     for stage in STAGES:
-        status = stage_status(Run(spark, options.base), stage)
+        status = stage_status(run, stage)
         outcome = "finished" if status.finished else "left unfinished"
         print(stage, f"{outcome} in attempt {status.attempt}" if status.attempt else "not begun")
 
 
-def _load(spark: SparkSession, options: Namespace) -> None:
+def _load(options: Namespace) -> None:
     """Add newly landed files to a growing raw table."""
-    load = RawStore(spark, options.store).load(options.landing)
+    load = RawStore(get_session(), options.store).load(options.landing)
     print("no new files" if load is None else f"stored load {load}")
 
 
-def _merge(spark: SparkSession, options: Namespace) -> None:
+def _merge(options: Namespace) -> None:
     """Merge revised filings into a stored clean table."""
+    spark = get_session()
     table = RevisedFlights(spark, options.store)
     if options.start_from:
         table.create(clean(spark.read.parquet(options.start_from)))
     table.merge(spark.read.parquet(options.revisions))
 
 
-def _score(spark: SparkSession, options: Namespace) -> None:
+def _score(options: Namespace) -> None:
     """Score a table of schedules with a saved model."""
-    feed = spark.read.parquet(options.schedules)
+    feed = get_session().read.parquet(options.schedules)
     _deliver(predict_upcoming(PipelineModel.load(options.model), feed), options.output)
 
 
-def _stream(spark: SparkSession, options: Namespace) -> None:
+def _stream(options: Namespace) -> None:
     """Process the files that appear in a folder, going on from where the last call stopped."""
     kind = STREAMS[options.kind]
     if (kind is DepartureScorer) != bool(options.model):
         raise SystemExit("--model is needed for the stream 'score', and for no other")
+    spark = get_session()
     job = kind(spark, options.store, options.model) if options.model else kind(spark, options.store)
     watch = watch_landing if kind is FileIngest else watch_table
     stream = watch(spark, options.source, files_per_batch=options.files_per_batch)
     job.start(stream, options.every).awaitTermination()
 
 
-def _job(spark: SparkSession, options: Namespace) -> None:
+def _job(options: Namespace) -> None:
     """Run a ready-made job over a folder of Parquet tables."""
     job = ready_made_jobs().get(options.name)
     if job is None:
         raise SystemExit(f"there is no job {options.name!r}; 'latebird jobs' lists them")
-    _deliver(job(spark, options.data_dir), options.output)
+    _deliver(job(get_session(), options.data_dir), options.output)
 
 
-def _jobs(_spark: SparkSession, _options: Namespace) -> None:
+def _jobs(_options: Namespace) -> None:
     """List the ready-made jobs."""
-    for name, job in ready_made_jobs().items():
-        print(f"{name:<28} {inspect.getdoc(job).splitlines()[0]}")
+    purposes = {name: job.__doc__.splitlines()[0] for name, job in ready_made_jobs().items()}
+    print("\n".join(f"{name:<28} {purpose}" for name, purpose in purposes.items()))
 
 
 def _deliver(result: DataFrame, output: str | None) -> None:

@@ -12,8 +12,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from latebird.functions.vectors import class_entry
+from latebird.ml.features import FEATURES
 from latebird.operators.sampling import LABEL
-from latebird.session import cluster_cores
+from latebird.session import CONCURRENT_JOBS, cluster_cores
 from latebird.sources.tables import from_records
 
 LOGISTIC_REGRESSION, RANDOM_FOREST, BOOSTED_TREES = "logistic_regression", "random_forest", "gbt"
@@ -32,6 +33,9 @@ STANDARD_MODELS = {
             "minInstancesPerNode": 5,
             "featureSubsetStrategy": "sqrt",
             "seed": 42,
+            # These two leave the model as it is: rows remember their nodes from level to level.
+            "cacheNodeIds": True,
+            "checkpointInterval": 20,
         },
     ),
     BOOSTED_TREES: (GBTClassifier, {"maxIter": 3, "maxDepth": 4, "stepSize": 0.1, "seed": 42}),
@@ -40,8 +44,10 @@ STANDARD_MODELS = {
 # A flight is predicted to be delayed if its probability of delay is above this.
 CUT_OFF = 0.5
 
-_MIN_ROWS_PER_TASK = 5_000
+_MIN_ROWS_PER_TREE_TASK = 5_000
+_MIN_ROWS_PER_LINEAR_TASK = 25_000
 _MAX_ROWS_PER_TASK = 500_000
+_HELD_ROWS_PER_CORE = 250_000
 
 
 @dataclass(frozen=True)
@@ -71,7 +77,12 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def sized_for_fitting(rows: DataFrame, row_count: int) -> DataFrame:
+def grows_trees(untrained: Estimator) -> bool:
+    """Whether a model is a tree or an ensemble of trees."""
+    return untrained.hasParam("maxDepth")
+
+
+def sized_for_fitting(rows: DataFrame, row_count: int, for_trees: bool = False) -> DataFrame:
     """Partition training rows for the dozens of short passes that a fit makes.
 
     A set that the cluster holds in one wave of tasks is dealt evenly to as many cores as it can
@@ -82,7 +93,27 @@ def sized_for_fitting(rows: DataFrame, row_count: int) -> DataFrame:
     cores = cluster_cores(rows.sparkSession)
     if row_count > cores * _MAX_ROWS_PER_TASK:
         return rows
-    return rows.repartition(min(cores, math.ceil(row_count / _MIN_ROWS_PER_TASK)))
+    rows_per_task = _MIN_ROWS_PER_TREE_TASK if for_trees else _MIN_ROWS_PER_LINEAR_TASK
+    return rows.repartition(min(cores, math.ceil(row_count / rows_per_task)))
+
+
+def fits_at_once(spark: SparkSession, rows_per_fit: int) -> int:
+    """How many fits to run side by side.
+
+    Small ones leave the cluster idle between their passes. But each holds its own copy of the
+    rows, about 1.5 KB apiece for trees, so large ones take turns.
+    """
+    room = cluster_cores(spark) * _HELD_ROWS_PER_CORE // max(1, rows_per_fit)
+    return max(1, min(CONCURRENT_JOBS, room))
+
+
+def alike_together(rows: DataFrame, vector: str = FEATURES) -> DataFrame:
+    """Order each task's rows for growing trees.
+
+    Neighbours then take the same branches, which is faster. And MLlib pairs rows with their nodes
+    and residuals by position, so a partition that is lost must come back in the same order.
+    """
+    return rows.sortWithinPartitions(vector, LABEL)
 
 
 def fit(untrained: Estimator, training: DataFrame, classes: int = 2) -> Fit:

@@ -4,7 +4,7 @@ One ordered set of rules yields the clean rows, the rejected rows and the counts
 the three always agree. All of it works on streams as well as on tables, except the counts.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
@@ -105,6 +105,12 @@ def standardise(flights: DataFrame, older_names: Mapping[str, str] = OLDER_NAMES
     return flights if names == flights.columns else flights.toDF(*names)
 
 
+def needed_columns(columns: Iterable[str], policy: CleaningPolicy = DEFAULT_POLICY) -> list[str]:
+    """Those of a table's columns that ``clean`` reads."""
+    needed = {FLIGHT_ID, *policy.flags, policy.target, *policy.columns, *OLDER_NAMES.values()}
+    return [name for name in columns if name.lower() in needed]
+
+
 def clean(
     flights: DataFrame, carry: Sequence[str] = (), policy: CleaningPolicy = DEFAULT_POLICY
 ) -> DataFrame:

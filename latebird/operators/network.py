@@ -93,14 +93,15 @@ def components(network: Network) -> DataFrame:
         if not (edge_count := edges.count()):
             break
         edges = _sized(edges, edge_count)
-        leaders = checkpoint(
+        leaders = Lookup.of(
             edges.selectExpr("node", "explode(array(node, other)) AS candidate")
             .groupBy("node")
             .agg(F.min_by("candidate", F.xxhash64(F.lit(str(seed)), "candidate")).alias("leader"))
         )
-        members = _follow(members, "node", leaders)
-        contracted = _follow(_follow(edges, "node", leaders), "other", leaders)
-        edges = checkpoint(contracted.where("node <> other").distinct())
+        members = _follow(members, leaders)
+        # Every edge is there in both directions, so turning them all around changes nothing.
+        turned = _follow(edges, leaders).selectExpr("other AS node", "node AS other")
+        edges = checkpoint(_follow(turned, leaders).where("node <> other").distinct())
 
     members = checkpoint(members)
     sizes = members.groupBy("node").agg(
@@ -197,10 +198,10 @@ def _extrapolated(names: list[str], products: np.ndarray) -> Column:
     return F.expr(" + ".join(f"{share!r}D * {name}" for share, name in zip(shares, names[1:])))
 
 
-def _follow(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
-    """Replace the nodes in a column by their leaders, where they have one."""
-    joined = rows.join(leaders.withColumnRenamed("node", column), column, "left")
-    return joined.withColumn(column, F.coalesce("leader", column)).drop("leader")
+def _follow(rows: DataFrame, leaders: Lookup) -> DataFrame:
+    """Replace each ``node`` by its leader, where it has one."""
+    joined = leaders.attach(rows, ["node"], "left")
+    return joined.withColumn("node", F.coalesce("leader", "node")).drop("leader")
 
 
 def _own_bits(airports: DataFrame, airport_count: int) -> DataFrame:

@@ -68,9 +68,12 @@ class RevisedFlights:
     folder: str
 
     def create(self, clean_flights: DataFrame) -> None:
-        """Store clean flights as the unrevised table."""
+        """Fill the table with clean flights. Filings that were merged earlier are applied again."""
         unrevised = clean_flights.withColumn("revision_id", F.lit(None).cast("bigint"))
         self._table.overwrite(gathered(unrevised.select(*REVISED_COLUMNS), MONTH))
+        earlier = RevisionLedger(self.spark, self.folder).read()
+        if not earlier.isEmpty():
+            self.merge(earlier)
 
     def read(self) -> DataFrame:
         """The table, with the ``revision_id`` that each revised row comes from."""

@@ -140,8 +140,10 @@ def train(run: Run) -> dict[str, Model]:
             lambda: ClassCounts.of(run.write(vectors.where(sampler.is_test()), TEST_TABLE)),
         ],
     )
-    balanced = vectors.where(~sampler.is_test() & sampler.survives_balancing(counts))
-    rows = classifiers.sized_for_fitting(balanced.select(FEATURES, LABEL), counts.expected_balanced)
+    is_chosen = ~sampler.is_test() & sampler.survives_balancing(counts)
+    balanced = vectors.where(is_chosen).select(FEATURES, LABEL)
+    sized = classifiers.sized_for_fitting(balanced, counts.expected_balanced, for_trees=True)
+    rows = classifiers.alike_together(sized)
 
     def fit_and_save(name: str) -> Fit:
         fit = classifiers.fit(run.settings.estimator(name), rows)
@@ -152,7 +154,8 @@ def train(run: Run) -> dict[str, Model]:
     with classifiers.cached(rows):
         train_count = rows.count()
         jobs = [partial(fit_and_save, name) for name in STANDARD_MODELS]
-        fits = dict(zip(STANDARD_MODELS, concurrently(run.spark, jobs), strict=True))
+        at_once = classifiers.fits_at_once(run.spark, train_count)
+        fits = dict(zip(STANDARD_MODELS, concurrently(run.spark, jobs, at_once), strict=True))
     run.write_summary(
         summaries.TRAIN_RESULTS,
         {
@@ -162,6 +165,7 @@ def train(run: Run) -> dict[str, Model]:
             "test_delayed": held_out.delayed,
             "clean_rows": counts.total + held_out.total,
             "clean_delayed": counts.delayed + held_out.delayed,
+            "fitted_side_by_side": at_once > 1,
             "models": {name: {"training_time_sec": fit.seconds} for name, fit in fits.items()},
         },
     )

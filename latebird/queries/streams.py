@@ -4,15 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from latebird.functions.schedule import DERIVED_FEATURES
 from latebird.ml.classifiers import LOGISTIC_REGRESSION
-from latebird.operators.cleaning import DEFAULT_POLICY
+from latebird.operators.cleaning import needed_columns
 from latebird.operators.sampling import LABEL, with_label
 from latebird.plans.run import Run
 from latebird.queries.cleaning import SCHEDULE_SQL, WITH_CLEAN_SQL
 from latebird.queries.evaluation import CELLS_SQL, WITH_PREDICTIONS_SQL
 from latebird.queries.features import DERIVED_FEATURES_SQL
 from latebird.queries.training import UPCOMING_COLUMNS, train_standard_model
-from latebird.schema import FLIGHT_ID, SCHEDULE_COLUMNS, TARGET
-from latebird.sources.tables import table_path
+from latebird.schema import FLIGHT_ID
+from latebird.sources.tables import read_table, table_path
 from latebird.sources.workspace import scratch_path
 from latebird.streaming.cleaning import FlightCleaner
 from latebird.streaming.feed_profile import FeedProfiler
@@ -24,7 +24,7 @@ from latebird.streaming.sources import replay_table
 
 def stream_clean_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the raw flights batch by batch, and store them with their derived features."""
-    needed = [FLIGHT_ID, *SCHEDULE_COLUMNS, *DEFAULT_POLICY.flags, TARGET]
+    needed = needed_columns(read_table(spark, data_dir, "flights_raw").columns)
     stream = replay_table(spark, table_path(data_dir, "flights_raw"), needed)
     stored = FlightCleaner(spark, scratch_path(spark, "cleaner")).catch_up(stream)
     return with_label(stored).select(FLIGHT_ID, LABEL, *DERIVED_FEATURES)
@@ -63,7 +63,8 @@ FROM departure_feed WHERE sent_at IS NOT NULL AND origin IS NOT NULL GROUP BY AL
 
 def stream_model_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each model's weekly confusion counts, accuracy and recall as outcomes arrive."""
-    stream = replay_table(spark, table_path(data_dir, "scored_flights"))
+    needed = ["model", "flightdate", LABEL, "prediction", "probability"]
+    stream = replay_table(spark, table_path(data_dir, "scored_flights"), needed)
     return ModelMonitor(spark, scratch_path(spark, "monitor")).catch_up(stream)
 
 

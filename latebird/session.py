@@ -1,7 +1,8 @@
 """Starting a session and keeping its cluster busy."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -10,6 +11,7 @@ from pyspark.sql import SparkSession
 T = TypeVar("T")
 
 CONCURRENT_JOBS = 8
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 def get_session(app_name: str = "latebird") -> SparkSession:
@@ -22,6 +24,20 @@ def get_session(app_name: str = "latebird") -> SparkSession:
     )
 
 
+@contextmanager
+def configured(spark: SparkSession, setting: str, value: object) -> Iterator[None]:
+    """Change a setting of the session for a while."""
+    before = spark.conf.get(setting, None)
+    spark.conf.set(setting, str(value))
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(setting)
+        else:
+            spark.conf.set(setting, before)
+
+
 def cluster_cores(spark: SparkSession) -> int:
     """How many tasks the cluster runs at once."""
     return spark.sparkContext.defaultParallelism
@@ -29,15 +45,17 @@ def cluster_cores(spark: SparkSession) -> int:
 
 def shuffle_width(spark: SparkSession) -> int:
     """Into how many parts work must be split to fill both the cluster and a shuffle."""
-    return max(cluster_cores(spark), int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return max(cluster_cores(spark), int(spark.conf.get(SHUFFLE_PARTITIONS)))
 
 
-def concurrently(spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list[T]:
+def concurrently(
+    spark: SparkSession, jobs: Iterable[Callable[[], T]], at_once: int = CONCURRENT_JOBS
+) -> list[T]:
     """Run independent Spark actions side by side and return their results in order.
 
     Model fits and small writes are chains of short jobs that leave executors idle in between.
     The threads inherit the caller's job group, so cancelling it cancels them too.
     """
-    with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
+    with ThreadPoolExecutor(at_once) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
         return [job.result() for job in running]

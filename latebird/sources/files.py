@@ -20,7 +20,7 @@ def escape_glob(location: str) -> str:
 
 def resolve(spark: SparkSession, location: str) -> tuple[Any, Any]:
     """The Hadoop file system that serves a location, and the location as a Hadoop path."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 

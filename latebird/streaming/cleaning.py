@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from latebird.functions.schedule import with_derived
-from latebird.operators.cleaning import clean
+from latebird.operators.cleaning import clean, needed_columns
 from latebird.session import concurrently
 from latebird.sources import batches, files
 from latebird.sources.batches import BATCH
@@ -24,7 +24,8 @@ class FlightCleaner(StreamingJob):
         return self.spark.read.json(files.join(self.folder, "batch_log"), schema, multiLine=True)
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        return stream.writeStream.foreachBatch(self._store)
+        # Spark no longer prunes the columns of a batch once it has handed it over.
+        return stream.select(needed_columns(stream.columns)).writeStream.foreachBatch(self._store)
 
     def _store(self, raw: DataFrame, batch: int) -> None:
         def store_clean() -> int:

@@ -2,13 +2,16 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from latebird.functions.clock import week_start
 from latebird.operators import confusion
+from latebird.session import SHUFFLE_PARTITIONS, configured
 from latebird.sources.tables import write_table
 from latebird.streaming.job import StreamingJob
 
+_STATE_PARTITIONS = 8
+
 
 def weekly_metrics(scored: DataFrame) -> DataFrame:
     """Confusion counts, accuracy and recall of delays per model and week, of a table or stream."""
@@ -31,6 +34,11 @@ class ModelMonitor(StreamingJob):
         """One row per model and week."""
         return self.spark.read.parquet(self._table("weekly_metrics"))
 
+    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
+        """Start with few state stores, each of which is saved after every batch, however empty."""
+        with configured(self.spark, SHUFFLE_PARTITIONS, _STATE_PARTITIONS):
+            return super().start(stream, every)
+
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         return weekly_metrics(stream).writeStream.outputMode("complete").foreachBatch(self._store)
 

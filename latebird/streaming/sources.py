@@ -3,7 +3,7 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
@@ -12,10 +12,17 @@ from latebird.sources.workspace import scratch_path
 
 
 def watch_landing(
-    spark: SparkSession, folder: str, files_per_batch: int | None = None
+    spark: SparkSession,
+    folder: str,
+    files_per_batch: int | None = None,
+    file_name: Column | None = None,
 ) -> DataFrame:
-    """The lines of the files that appear in a folder. A file must be whole when it appears."""
-    return text_blocks(_reader(spark, files_per_batch).text(folder))
+    """The lines of the files that appear in or below a folder. A file must appear whole.
+
+    Where their own names do not tell files apart, ``file_name`` derives others from ``_metadata``.
+    """
+    reader = _reader(spark, files_per_batch)
+    return text_blocks(reader.text(folder, recursiveFileLookup=True), file_name)
 
 
 def watch_table(

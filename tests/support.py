@@ -40,20 +40,6 @@ def by_key(rows: DataFrame, *key: str) -> dict[object, Row]:
     return keyed
 
 
-@contextmanager
-def configured(spark: SparkSession, setting: str, value: object) -> Iterator[None]:
-    """Change a setting of the session for a while."""
-    before = spark.conf.get(setting, None)
-    spark.conf.set(setting, str(value))
-    try:
-        yield
-    finally:
-        if before is None:
-            spark.conf.unset(setting)
-        else:
-            spark.conf.set(setting, before)
-
-
 @contextmanager
 def failing_after(owner: object, function: str) -> Iterator[None]:
     """Let a function do its work and then fail, as if the process had died right after it."""

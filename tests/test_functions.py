@@ -11,7 +11,8 @@ from latebird.functions import clock, csv_text, sql_text
 from latebird.functions.arithmetic import round_metric
 from latebird.functions.json_text import is_json_object
 from latebird.functions.schedule import with_derived
-from tests.support import NAN, configured, table, values
+from latebird.session import configured
+from tests.support import NAN, table, values
 
 VALUE = "value"
 

@@ -11,8 +11,9 @@ from latebird.operators.departures import PRECEDING, with_preceding_departures
 from latebird.operators.joins import BROADCAST_SETTING, Lookup
 from latebird.operators.salting import SALT, Salter
 from latebird.operators.weather import with_weather
+from latebird.session import configured
 from tests.made_up import flight, raw_table
-from tests.support import NAN, assert_same_rows, by_key, configured, physical_plan, table, values
+from tests.support import NAN, assert_same_rows, by_key, physical_plan, table, values
 
 REPORT_SCHEMA = """
     report_id bigint, airport string, observed_at timestamp_ntz,

@@ -72,6 +72,11 @@ def test_training_without_delayed_flights_says_so(learnable):
         Split.balanced(learnable.where("arrdel15 = 0")).train(classifiers.estimator(RANDOM_FOREST))
 
 
+def test_large_fits_take_turns_and_keep_their_partitions(spark, learnable):
+    assert classifiers.fits_at_once(spark, 10**4) > 1 == classifiers.fits_at_once(spark, 10**12)
+    assert classifiers.sized_for_fitting(learnable, 10**12) is learnable
+
+
 def test_weights_make_both_classes_count_the_same(learnable):
     weighted = training.train_weighted(learnable)
     scored = training.predict_delay(weighted.model, weighted.flights).toPandas()
