@@ -12,10 +12,9 @@ WITH documents AS (
         CASE WHEN json_valid(body) THEN IF(json_type(body) = 'OBJECT', body::JSON, NULL) END AS doc
     FROM run_artifacts),
 recorded AS (
-    SELECT run_id, model, listed, json_extract(doc, '$."' || model || '"') AS doc
-    FROM (
-        SELECT *, unnest(json_keys(doc)) AS model, generate_subscripts(json_keys(doc), 1) AS listed
-        FROM documents WHERE artifact = 'all_metrics'))
+    SELECT run_id, unnest(json_keys(doc)) AS model,
+        generate_subscripts(json_keys(doc), 1) AS listed, unnest(json_extract(doc, '$.*')) AS doc
+    FROM documents WHERE artifact = 'all_metrics')
 """
 
 
@@ -24,9 +23,9 @@ def _count_sql(path: str) -> str:
         TRY_CAST(json_extract_string(doc, {path}) AS BIGINT), NULL)"""
 
 
-def _number_sql(path: str) -> str:
-    return f"""IF(json_type(doc, {path}) IN ('BIGINT', 'UBIGINT', 'DOUBLE'),
-        TRY_CAST(json_extract_string(doc, {path}) AS DOUBLE), NULL)"""
+def _number_sql(path: str, document: str = "doc") -> str:
+    return f"""IF(json_type({document}, {path}) IN ('BIGINT', 'UBIGINT', 'DOUBLE'),
+        TRY_CAST(json_extract_string({document}, {path}) AS DOUBLE), NULL)"""
 
 
 def _best_model_sql(metric: str, name: str) -> str:
@@ -108,17 +107,17 @@ def report_training_times(spark: SparkSession, data_dir: str) -> DataFrame:
     return summaries.training_times(read_table(spark, data_dir, "run_artifacts"))
 
 
-_TRAINING_TIME_PATH = """'$.models."' || model || '".training_time_sec'"""
 TRAINING_TIMES_SQL = f"""
 {_WITH_DOCUMENTS_SQL}
 SELECT run_id, model,
     array_to_string(
         [upper(w[1]) || lower(w[2:]) FOR w IN regexp_split_to_array(model, '[_ ]')], ' '
     ) AS model_label,
-    {_number_sql(_TRAINING_TIME_PATH)} AS training_time_sec,
+    {_number_sql("'$.training_time_sec'", "record")} AS training_time_sec,
     {_count_sql("'$.train_count'")} AS train_count, {_count_sql("'$.test_count'")} AS test_count
 FROM (
-    SELECT *, unnest(json_keys(doc, '$.models')) AS model
+    SELECT *, unnest(json_keys(doc, '$.models')) AS model,
+        unnest(json_extract(doc, '$.models.*')) AS record
     FROM documents WHERE artifact = 'train_results')
 """
 
