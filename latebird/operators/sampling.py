@@ -73,7 +73,7 @@ class Sampler:
 
     def is_test(self) -> Column:
         """True for the held-out rows."""
-        return self.draw("test") < self.test_share
+        return self.draw(TEST) < self.test_share
 
     def fold(self, folds: int) -> Column:
         """The row's fold, from 1."""

@@ -14,6 +14,7 @@ from latebird.ml.sequence_model import train_sequence_model
 from latebird.ml.training import WEIGHT, Split, Trained
 from latebird.operators.profiling import stack
 from latebird.operators.sampling import DEFAULT_SAMPLER, LABEL, ROLE, TEST, TRAIN, with_label
+from latebird.operators.stratified import with_stratified_role
 from latebird.operators.summaries import TRAIN_RESULTS
 from latebird.plans import stages
 from latebird.plans.run import Run
@@ -34,6 +35,12 @@ def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack(stored, "split").select(FLIGHT_ID, LABEL, "split")
 
 
+def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hold out exactly a fifth of the on-time flights and a fifth of the delayed ones."""
+    flights = with_stratified_role(with_label(read_clean(spark, data_dir)))
+    return flights.select(FLIGHT_ID, LABEL, ROLE)
+
+
 def undersample_majority(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep all delayed flights and about as many randomly chosen on-time ones."""
     balanced = DEFAULT_SAMPLER.undersample(with_label(read_clean(spark, data_dir)))

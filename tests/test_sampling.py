@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from latebird.operators.sampling import DEFAULT_SAMPLER, ClassCounts, Sampler
+from latebird.operators.stratified import with_stratified_role
 from tests.support import table, values
 
 
@@ -51,3 +52,15 @@ def test_split_sizes_add_up(labelled):
     assert sizes.test_delayed + sizes.train_delayed == sizes.clean_delayed == 8000
     assert sizes.keep_ratio == sizes.train_delayed / sizes.train_on_time
     assert sizes.balanced_rows == pytest.approx(2 * sizes.train_delayed, rel=0.02)
+
+
+@pytest.mark.usefixtures("either_join")
+def test_stratified_split_holds_out_the_lowest_draws_of_each_class(spark, labelled):
+    disputed = table(spark, "flight_id bigint, label int", [(1, 1), *[(2, 0)] * 500])
+    rows = labelled.where("flight_id < 1003").union(disputed)
+    split = with_stratified_role(rows).withColumn("draw", DEFAULT_SAMPLER.draw("test")).toPandas()
+    assert len(split) == rows.count()
+    assert split.groupby("flight_id").role.nunique().max() == 1
+    for _, flights in split.groupby("flight_id").max().sort_values("draw").groupby("label"):
+        held_out = round(len(flights) / 5)
+        assert flights.role.tolist() == ["test"] * held_out + ["train"] * (len(flights) - held_out)
