@@ -7,7 +7,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 
 from latebird.functions.schedule import with_derived
-from latebird.ml import classifiers
+from latebird.ml import classifiers, placement
 from latebird.ml.features import FEATURES, NUMERIC_FEATURES, unit_variance
 from latebird.operators.sampling import LABEL, ClassCounts, with_label
 from latebird.session import concurrently
@@ -31,7 +31,7 @@ def odds_ratios(clean: DataFrame, features: Sequence[str] = tuple(NUMERIC_FEATUR
 
     assembler = VectorAssembler(inputCols=list(features), outputCol=FEATURES)
     converging = classifiers.estimator(classifiers.LOGISTIC_REGRESSION, maxIter=500, tol=1e-7)
-    with classifiers.cached(classifiers.sized_for_fitting(flights, counts.total)) as rows:
+    with placement.cached(placement.sized_for_fitting(flights, counts.total)) as rows:
         vectors = assembler.transform(rows.withColumns(scaled))
         model = classifiers.fit(converging, vectors).classifier
 

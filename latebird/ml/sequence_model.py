@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from latebird.functions.clock import planned_departure
 from latebird.functions.vectors import class_entry
-from latebird.ml import classifiers
+from latebird.ml import classifiers, placement
 from latebird.ml.features import apply_model
 from latebird.ml.recurrent import RecurrentNetwork
 from latebird.ml.training import Split
@@ -110,7 +110,7 @@ def train_sequence_model(
             .select(sampler.key, STEPS, _log_odds(), LABEL)
             .sortWithinPartitions(sampler.draw("order"))
         )
-        with classifiers.cached(examples):
+        with placement.cached(examples):
             untrained = RecurrentNetwork.untrained(_INPUTS_PER_STEP, hidden, sampler.seed)
             network = untrained.fit(examples, epochs)
     return SequenceModel(linear.after(features), network), split.flights

@@ -12,7 +12,7 @@ from latebird.operators.salting import SALT, Salter
 from latebird.sources.workspace import checkpoint
 
 BROADCAST_SETTING = "spark.latebird.broadcastBytes"
-DEFAULT_BROADCAST_BYTES = 64 * 2**20
+DEFAULT_BROADCAST_BYTES = 32 * 2**20
 
 _HASH_ENTRY_BYTES = 24
 

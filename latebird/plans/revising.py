@@ -38,16 +38,20 @@ class RevisionLedger:
         return self._table.read().select(*REVISION_COLUMNS)
 
     def upsert(self, revisions: DataFrame) -> DataFrame:
-        """Take in filings, rewrite the buckets they fall into, and return those buckets' rows."""
-        table = self._table
+        """Take in filings, and return the latest filing of each flight that they concern.
+
+        Only their buckets are rewritten, and the other flights in those are merely copied.
+        """
+        table, keys = self._table, [FLIGHT_ID, _BUCKET]
         delivered = revisions.select(*REVISION_COLUMNS, _bucket().alias(_BUCKET))
-        buckets = table.partitions_of(delivered)
-        if not table.exists():
-            table.overwrite(gathered(latest_revisions(delivered), [_BUCKET]))
-        elif buckets:
-            old_and_new = table.read(buckets).unionByName(delivered)
-            table.replace(gathered(latest_revisions(old_and_new), [_BUCKET]))
-        return table.read(buckets).select(*REVISION_COLUMNS)
+        concerned = Lookup.of(delivered.select(keys).distinct())
+        stored = table.read(table.partitions_of(concerned.rows))
+        rivals = concerned.attach(stored, keys, "left_semi")
+        latest = checkpoint(latest_revisions(rivals.unionByName(delivered)))
+        if concerned.row_count:
+            others = concerned.attach(stored, keys, "left_anti")
+            table.replace(others.unionByName(gathered(latest, [_BUCKET])))
+        return latest.drop(_BUCKET)
 
     @property
     def _table(self) -> PartitionedTable:
@@ -85,10 +89,9 @@ class RevisedFlights:
         Only the months that lose or gain a row are rewritten. Finding them reads nothing but ids.
         """
         table = self._table
-        revised = Lookup.of(revisions.select(FLIGHT_ID).distinct())
-        ledger = RevisionLedger(self.spark, self.folder).upsert(revisions)
-        latest = revised.attach(ledger, [FLIGHT_ID], "left_semi")
-        new_rows = checkpoint(clean(latest, carry=["revision_id"]))
+        latest = RevisionLedger(self.spark, self.folder).upsert(revisions)
+        revised = Lookup.of(latest.select(FLIGHT_ID))
+        new_rows = clean(latest, carry=["revision_id"])
 
         old_rows = revised.attach(table.read(), [FLIGHT_ID], "left_semi")
         months = table.partitions_of(old_rows.unionByName(new_rows))

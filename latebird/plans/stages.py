@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from latebird.functions.arithmetic import round_metric
-from latebird.ml import classifiers
+from latebird.ml import classifiers, placement
 from latebird.ml.classifiers import BOOSTED_TREES, RANDOM_FOREST, STANDARD_MODELS, Fit
 from latebird.ml.features import FEATURES, FeatureSpec, apply_model, fit_features
 from latebird.operators import cleaning, confusion, csv_lines, profiling, roc, summaries
@@ -50,23 +50,7 @@ def ingest(run: Run) -> DataFrame:
         raise FileNotFoundError(f"no CSV file with a usable header in {run.landing_location}")
 
     raw = run.write(flights, RAW_TABLE)
-    loaded = raw.drop(FLIGHT_ID, "file_name")
-    distributions = {
-        "target_distribution": profiling.value_shares(loaded, TARGET),
-        "monthly_distribution": profiling.value_counts(loaded, "month"),
-        "top_carriers": profiling.top_values(loaded, CARRIER),
-    }
-    writes = [partial(run.write_output, rows, name) for name, rows in distributions.items()]
-    key_columns, *_ = concurrently(
-        run.spark, [profiling.null_counts(loaded, KEY_COLUMNS).collect, *writes]
-    )
-    summary = {
-        "total_rows": key_columns[0].total_rows,
-        "total_cols": len(loaded.columns),
-        "files_by_status": file_counts,
-        "null_counts": {column.column_name: column.null_rows for column in key_columns},
-        "schema": dict(loaded.dtypes),
-    }
+    summary = _profile(run, raw.drop(FLIGHT_ID, "file_name")) | {"files_by_status": file_counts}
     run.log.info("loaded %(total_rows)d rows of %(total_cols)d columns", summary)
     run.write_summary(summaries.DATASET_SUMMARY, summary)
     return raw
@@ -142,8 +126,8 @@ def train(run: Run) -> dict[str, Model]:
     )
     is_chosen = ~sampler.is_test() & sampler.survives_balancing(counts)
     balanced = vectors.where(is_chosen).select(FEATURES, LABEL)
-    sized = classifiers.sized_for_fitting(balanced, counts.expected_balanced, for_trees=True)
-    rows = classifiers.alike_together(sized)
+    sized = placement.sized_for_fitting(balanced, counts.expected_balanced, for_trees=True)
+    rows = placement.alike_together(sized)
 
     def fit_and_save(name: str) -> Fit:
         fit = classifiers.fit(run.settings.estimator(name), rows)
@@ -151,10 +135,10 @@ def train(run: Run) -> dict[str, Model]:
         classifiers.save_model(fit.after(transformation.copy()), run.model_path(name))
         return fit
 
-    with classifiers.cached(rows):
+    with placement.cached(rows):
         train_count = rows.count()
         jobs = [partial(fit_and_save, name) for name in STANDARD_MODELS]
-        at_once = classifiers.fits_at_once(run.spark, train_count)
+        at_once = placement.fits_at_once(run.spark, train_count)
         fits = dict(zip(STANDARD_MODELS, concurrently(run.spark, jobs, at_once), strict=True))
     run.write_summary(
         summaries.TRAIN_RESULTS,
@@ -174,30 +158,15 @@ def train(run: Run) -> dict[str, Model]:
 
 def evaluate(run: Run) -> None:
     """Score the test set with the saved models; store metrics, curves, importances and a sample."""
-    loads = [partial(PipelineModel.load, run.model_path(name)) for name in STANDARD_MODELS]
-    saved = zip(STANDARD_MODELS, concurrently(run.spark, loads), strict=True)
-    models = {name: model.stages[-1] for name, model in saved}
+    models = _saved_classifiers(run)
     scored = classifiers.predict_with_all(models, run.read(TEST_TABLE), [FLIGHT_ID, LABEL])
     predictions = run.write(scored.withColumn(LABEL, F.col(LABEL).cast("int")), PREDICTION_TABLE)
     ranges = roc.score_ranges(predictions)
-
-    def store_curves() -> dict[str, float | None]:
-        curve = checkpoint(roc.full_curve(predictions, ranges))
-        cut_offs, *_ = concurrently(
-            run.spark,
-            [
-                roc.youden_points(curve).select("model", round_metric("threshold")).collect,
-                partial(run.write_output, roc.corner_points(curve), "roc_points"),
-                partial(run.write_output, roc.chart_series(curve), "roc_chart_series"),
-            ],
-        )
-        return dict(cut_offs)
-
     sample = confusion.sample_predictions(predictions, BOOSTED_TREES)
     cut_offs, records, *_ = concurrently(
         run.spark,
         [
-            store_curves,
+            partial(_store_curves, run, roc.full_curve(predictions, ranges)),
             lambda: metric_records(roc.counts_and_auc(predictions, ranges=ranges)).collect(),
             partial(store_importances, run, models[RANDOM_FOREST]),
             partial(tables.export_csv, sample, run.output_path("sample_predictions.csv")),
@@ -221,3 +190,40 @@ def store_importances(run: Run, forest: Model) -> DataFrame:
     slot_names = run.summary(FEATURE_NAMES).get("all_features", [])
     importances = classifiers.top_importances(run.spark, forest, slot_names)
     return run.write_output(importances, IMPORTANCE_TABLE)
+
+
+def _profile(run: Run, loaded: DataFrame) -> dict[str, object]:
+    """Store how labels, months and carriers are distributed; return shape, nulls and schema."""
+    distributions = {
+        "target_distribution": profiling.value_shares(loaded, TARGET),
+        "monthly_distribution": profiling.value_counts(loaded, "month"),
+        "top_carriers": profiling.top_values(loaded, CARRIER),
+    }
+    writes = [partial(run.write_output, rows, name) for name, rows in distributions.items()]
+    count_nulls = profiling.null_counts(loaded, KEY_COLUMNS).collect
+    key_columns, *_ = concurrently(run.spark, [count_nulls, *writes])
+    return {
+        "total_rows": key_columns[0].total_rows,
+        "total_cols": len(loaded.columns),
+        "null_counts": {column.column_name: column.null_rows for column in key_columns},
+        "schema": dict(loaded.dtypes),
+    }
+
+
+def _saved_classifiers(run: Run) -> dict[str, Model]:
+    """The saved models without their feature stages, which the test set has been through."""
+    loads = [partial(PipelineModel.load, run.model_path(name)) for name in STANDARD_MODELS]
+    saved = zip(STANDARD_MODELS, concurrently(run.spark, loads), strict=True)
+    return {name: model.stages[-1] for name, model in saved}
+
+
+def _store_curves(run: Run, full_curve: DataFrame) -> dict[str, float | None]:
+    """Store the ROC curves, whole and reduced for a chart; return each model's best cut-off."""
+    curve = checkpoint(full_curve)
+    jobs = [
+        roc.youden_points(curve).select("model", round_metric("threshold")).collect,
+        partial(run.write_output, roc.corner_points(curve), "roc_points"),
+        partial(run.write_output, roc.chart_series(curve), "roc_chart_series"),
+    ]
+    cut_offs, *_ = concurrently(run.spark, jobs)
+    return dict(cut_offs)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from latebird.ml import classifiers
+from latebird.ml import classifiers, placement
 from latebird.operators.confusion import CELLS
 from latebird.operators.roc import counts_and_auc
 from latebird.operators.summaries import ALL_METRICS, TRAIN_RESULTS
@@ -21,7 +21,7 @@ def train_delay_models(spark: SparkSession, data_dir: str) -> DataFrame:
     run = run_from_table(spark, data_dir)
     run_stages(run, ["clean", "features"])
     models = stages.train(run)
-    with classifiers.cached(classifiers.predict_with_all(models, run.read(TEST_TABLE))) as scored:
+    with placement.cached(classifiers.predict_with_all(models, run.read(TEST_TABLE))) as scored:
         areas = dict(counts_and_auc(scored).select("model", "auc_roc").collect())
 
     sizes = run.summary(TRAIN_RESULTS)

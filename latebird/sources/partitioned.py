@@ -29,10 +29,6 @@ class PartitionedTable:
     schema: StructType | str
     partition_by: Sequence[str]
 
-    def exists(self) -> bool:
-        """Whether anything was ever written to the table."""
-        return files.exists(self.spark, self.path)
-
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table with rows that do not come from it."""
         files.write_json(self.spark, self._journal, {})

@@ -4,6 +4,7 @@ import math
 import os
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from itertools import count
 from pathlib import Path
 from unittest.mock import patch
 
@@ -41,13 +42,15 @@ def by_key(rows: DataFrame, *key: str) -> dict[object, Row]:
 
 
 @contextmanager
-def failing_after(owner: object, function: str) -> Iterator[None]:
-    """Let a function do its work and then fail, as if the process had died right after it."""
-    original = getattr(owner, function)
-
-    def work_then_fail(*arguments: object) -> None:
-        original(*arguments)
-        raise OSError("stopped for the test")
+def failing_after(owner: object, function: str, call: int = 1) -> Iterator[None]:
+    """Let the n-th call of a function do its work and then fail, as if the process had died."""
+    original, calls = getattr(owner, function), count(1)
+
+    def work_then_fail(*arguments: object) -> object:
+        result = original(*arguments)
+        if next(calls) >= call:
+            raise OSError("stopped for the test")
+        return result
 
     with patch.object(owner, function, work_then_fail):
         yield

@@ -162,4 +162,9 @@ def test_ready_made_jobs_run_from_the_command_line(spark, tmp_path):
     raw_table(spark, [flight(), flight()]).write.parquet(str(tmp_path / "flights_raw.parquet"))
     main(["job", "monthly_distribution", str(tmp_path), "--output", str(tmp_path / "months")])
     assert_same_rows(spark.read.parquet(str(tmp_path / "months")).collect(), [(3, 2)])
-    assert all(job.__doc__ for job in ready_made_jobs().values())
+
+
+def test_every_ready_made_job_is_documented():
+    catalogue = (Path(__file__).parent.parent / "JOBS.md").read_text()
+    for name, job in ready_made_jobs().items():
+        assert f"| `{name}` | {job.__doc__.splitlines()[0]} |" in catalogue

@@ -6,7 +6,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from latebird.functions.schedule import with_derived
-from latebird.ml import classifiers, permutation, training
+from latebird.ml import classifiers, permutation, placement, training
 from latebird.ml.classifiers import LOGISTIC_REGRESSION, RANDOM_FOREST, STANDARD_MODELS
 from latebird.ml.features import DEFAULT_SPEC, NUMERIC_FEATURES
 from latebird.ml.odds import odds_ratios
@@ -73,8 +73,8 @@ def test_training_without_delayed_flights_says_so(learnable):
 
 
 def test_large_fits_take_turns_and_keep_their_partitions(spark, learnable):
-    assert classifiers.fits_at_once(spark, 10**4) > 1 == classifiers.fits_at_once(spark, 10**12)
-    assert classifiers.sized_for_fitting(learnable, 10**12) is learnable
+    assert placement.fits_at_once(spark, 10**4) > 1 == placement.fits_at_once(spark, 10**12)
+    assert placement.sized_for_fitting(learnable, 10**12) is learnable
 
 
 def test_weights_make_both_classes_count_the_same(learnable):
