@@ -43,14 +43,15 @@ class RevisionLedger:
         Only their buckets are rewritten, and the other flights in those are merely copied.
         """
         table, keys = self._table, [FLIGHT_ID, _BUCKET]
+        table.complete_replacement()
         delivered = revisions.select(*REVISION_COLUMNS, _bucket().alias(_BUCKET))
         concerned = Lookup.of(delivered.select(keys).distinct())
-        stored = table.read(table.partitions_of(concerned.rows))
+        buckets = table.partitions_of(concerned.rows)
+        stored = table.read(buckets)
         rivals = concerned.attach(stored, keys, "left_semi")
         latest = checkpoint(latest_revisions(rivals.unionByName(delivered)))
-        if concerned.row_count:
-            others = concerned.attach(stored, keys, "left_anti")
-            table.replace(others.unionByName(gathered(latest, [_BUCKET])))
+        others = concerned.attach(stored, keys, "left_anti")
+        table.replace(buckets, others.unionByName(gathered(latest, [_BUCKET])))
         return latest.drop(_BUCKET)
 
     @property
@@ -89,15 +90,15 @@ class RevisedFlights:
         Only the months that lose or gain a row are rewritten. Finding them reads nothing but ids.
         """
         table = self._table
+        table.complete_replacement()
         latest = RevisionLedger(self.spark, self.folder).upsert(revisions)
         revised = Lookup.of(latest.select(FLIGHT_ID))
         new_rows = clean(latest, carry=["revision_id"])
 
         old_rows = revised.attach(table.read(), [FLIGHT_ID], "left_semi")
         months = table.partitions_of(old_rows.unionByName(new_rows))
-        if months:
-            untouched = revised.attach(table.read(months), [FLIGHT_ID], "left_anti")
-            table.replace(untouched.unionByName(gathered(new_rows, MONTH)), may_empty=months)
+        untouched = revised.attach(table.read(months), [FLIGHT_ID], "left_anti")
+        table.replace(months, untouched.unionByName(gathered(new_rows, MONTH)))
 
     @property
     def _table(self) -> PartitionedTable:

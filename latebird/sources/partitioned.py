@@ -3,7 +3,7 @@
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -17,8 +17,8 @@ class PartitionedTable:
     """A table with integer partition columns and one writer at a time.
 
     Spark replaces partitions one after another, so a failure can leave one half gone. New
-    content is therefore staged beside the table and noted in a journal first. A replacement
-    that was cut short is completed from there before the table is used again.
+    content is therefore staged beside the table and noted in a journal first. Until it is all in
+    place, readers take it from there.
 
     Writing shuffles nothing. Rows read from the table are already grouped by partition; others
     should pass through ``tables.gathered``.
@@ -29,51 +29,56 @@ class PartitionedTable:
     schema: StructType | str
     partition_by: Sequence[str]
 
-    def overwrite(self, rows: DataFrame) -> None:
-        """Replace the whole table with rows that do not come from it."""
-        files.write_json(self.spark, self._journal, {})
-        tables.write_table(rows, self.path, self.partition_by)
-
     def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
         """The table, or the given partitions without opening the others."""
-        self._complete_replacement()
         rows = tables.read_or_empty(self.spark, self.path, self.schema)
-        if partitions is None:
-            return rows
-        wanted = ["/".join(map(str, partition)) for partition in partitions]
-        return rows.where(F.concat_ws("/", *self.partition_by).isin(wanted))
+        if pending := self._pending():
+            rows = rows.where(~self._is_in(pending)).unionByName(self._staged())
+        return rows if partitions is None else rows.where(self._is_in(partitions))
 
     def partitions_of(self, rows: DataFrame) -> set[Partition]:
         """The partitions that rows belong to: at most as many as the table has folders."""
         return set(map(tuple, rows.select(*self.partition_by).distinct().collect()))
 
-    def replace(self, rows: DataFrame, may_empty: Collection[Partition] = ()) -> None:
-        """Make the rows the whole content of their partitions.
-
-        Partitions in ``may_empty`` are cleared if no row belongs to them.
-        """
-        self._complete_replacement()
-        staged = tables.write_table(rows, self._staging)
-        emptied = set(may_empty) - self.partitions_of(staged) if may_empty else ()
-        files.write_json(self.spark, self._journal, {"pending": True, "emptied": sorted(emptied)})
-        self._complete_replacement()
-
-    @property
-    def _staging(self) -> str:
-        return f"{self.path.rstrip('/')}.staged"
-
-    @property
-    def _journal(self) -> str:
-        return f"{self.path.rstrip('/')}.journal.json"
+    def overwrite(self, rows: DataFrame) -> None:
+        """Replace the whole table with rows that do not come from it."""
+        self._note_pending(())
+        tables.write_table(rows, self.path, self.partition_by)
 
-    def _complete_replacement(self) -> None:
-        journal = files.read_json(self.spark, self._journal)
-        if not journal.get("pending"):
+    def replace(self, partitions: Collection[Partition], rows: DataFrame) -> None:
+        """Make the rows, which must all belong to the partitions, their whole content."""
+        if self._pending():
+            raise RuntimeError(f"an earlier replacement in {self.path} must be completed first")
+        if partitions:
+            tables.write_table(rows, self._beside("staged"))
+            self._note_pending(partitions)
+            self.complete_replacement()
+
+    def complete_replacement(self) -> None:
+        """Move staged content into place. A writer does this before it reads anything."""
+        if not (pending := self._pending()):
             return
-        staged = self.spark.read.schema(self.schema).parquet(self._staging)
+        staged = self._staged()
         tables.overwrite_partitions(staged, self.path, self.partition_by)
-        for partition in journal["emptied"]:
-            folders = map("{}={}".format, self.partition_by, partition)
-            no_rows = staged.drop(*self.partition_by).where(F.lit(False))
+        no_rows = staged.drop(*self.partition_by).where(F.lit(False))
+        for emptied in pending - self.partitions_of(staged):
+            folders = map("{}={}".format, self.partition_by, emptied)
             tables.write_table(no_rows, files.join(self.path, *folders))
-        files.write_json(self.spark, self._journal, {})
+        self._note_pending(())
+
+    def _is_in(self, partitions: Collection[Partition]) -> Column:
+        names = ["/".join(map(str, partition)) for partition in partitions]
+        return F.concat_ws("/", *self.partition_by).isin(names)
+
+    def _staged(self) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(self._beside("staged"))
+
+    def _pending(self) -> set[Partition]:
+        journal = files.read_json(self.spark, self._beside("journal.json"))
+        return set(map(tuple, journal.get("pending", ())))
+
+    def _note_pending(self, partitions: Collection[Partition]) -> None:
+        files.write_json(self.spark, self._beside("journal.json"), {"pending": sorted(partitions)})
+
+    def _beside(self, ending: str) -> str:
+        return f"{self.path.rstrip('/')}.{ending}"

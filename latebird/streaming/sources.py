@@ -48,7 +48,8 @@ def replay_table(
         path = scratch_path(spark, "replay")
         table.write.option("maxRecordsPerFile", math.ceil(table.count() / batches)).parquet(path)
         table = spark.read.schema(table.schema).parquet(path)
-    return watch_table(spark, path, table.schema, math.ceil(len(table.inputFiles()) / batches))
+    files_per_batch = max(1, round(len(table.inputFiles()) / batches))
+    return watch_table(spark, path, table.schema, files_per_batch)
 
 
 def _reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:

@@ -114,10 +114,10 @@ def test_scoring_goes_on_where_it_stopped(spark, learnable, tmp_path):
     assert_same_rows(stored.collect(), 2 * predict_upcoming(model, feed).collect())
 
 
-@pytest.mark.parametrize("files", [1, 6])
-def test_a_stored_table_is_replayed_whole_in_several_batches(spark, tmp_path, files):
+@pytest.mark.parametrize(("files", "expected"), [(1, 3), (4, 4), (6, 3)])
+def test_a_stored_table_is_replayed_whole_in_several_batches(spark, tmp_path, files, expected):
     path = str(tmp_path / "table")
     raw_table(spark, map(flight, range(30))).repartition(files).write.parquet(path)
     job = FlightCleaner(spark, str(tmp_path / "job"))
     assert job.catch_up(replay_table(spark, path)).count() == 30
-    assert job.batch_log().count() == 3
+    assert job.batch_log().count() == expected
