@@ -71,6 +71,10 @@ class Sampler:
     seed: int = 42
     key: str = FLIGHT_ID
 
+    def __post_init__(self) -> None:
+        if not 0 < self.test_share < 1:
+            raise ValueError(f"the test share must lie between 0 and 1, not at {self.test_share}")
+
     def is_test(self) -> Column:
         """True for the held-out rows."""
         return self.draw(TEST) < self.test_share

@@ -9,6 +9,7 @@ from latebird.ml.catalogue import describe_features
 from latebird.operators import summaries
 from latebird.operators.comparison import METRICS
 from latebird.plans.run import IMPORTANCE_TABLE, Run, read_summaries
+from latebird.plans.stages import FEATURE_NAMES
 from latebird.session import concurrently
 from latebird.sources import files, tables
 
@@ -51,13 +52,12 @@ def write_report(run: Run) -> None:
 
     jobs = [read_importances, *[partial(store_table, name) for name in REPORT_TABLES]]
     importances, facts, times, metrics, cells = concurrently(run.spark, jobs)
-    features = describe_features(run.settings.features)
     sections = {
         "Summary": _table(
             ["fact", "value"],
             [(name, row[fact]) for row in facts for fact, name in _FACT_NAMES.items()],
         ),
-        "Features": _columns(features, "feature", "kind", "meaning"),
+        "Features": _columns(_features_used(run), "feature", "kind", "meaning"),
         "Training": _columns(times, "model", "training_time_sec"),
         "Models on the test set, best in bold": _comparison(metrics),
         "Confusion matrices": _columns(cells, "model", "actual", "predicted", "flights"),
@@ -68,6 +68,12 @@ def write_report(run: Run) -> None:
     run.log.info("stored the report as %s", run.report_path(PAGE))
 
 
+def _features_used(run: Run) -> list[dict[str, object]]:
+    stored = run.summary(FEATURE_NAMES)
+    used = {*stored.get("numerical", ()), *stored.get("categorical_hashed", ())}
+    return [each for each in describe_features(run.settings.features) if each["feature"] in used]
+
+
 def _comparison(metrics: Sequence[Row]) -> str:
     by_model: dict[str, dict[str, str]] = {}
     for row in metrics:

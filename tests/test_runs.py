@@ -1,7 +1,6 @@
 """Whole runs from CSV files to the report, and picking up stopped ones."""
 
 import csv
-import json
 from dataclasses import replace
 from pathlib import Path
 
@@ -17,7 +16,6 @@ from latebird.plans.run import (
     CLEAN_TABLE,
     FEATURE_TABLE,
     PREDICTION_TABLE,
-    RAW_TABLE,
     TEST_TABLE,
     Run,
     read_summaries,
@@ -142,13 +140,19 @@ def test_other_layouts_load_only_on_request(spark, tmp_path):
 
 def test_a_run_can_start_from_a_table_without_ids_and_report_what_it_has(spark, tmp_path):
     raw = str(tmp_path / "given")
-    raw_table(spark, learnable_flights(30)).drop("flight_id").write.parquet(raw)
-    run = Run(spark, str(tmp_path / "run"), inputs={RAW_TABLE: raw})
-    run_stages(run, ["clean", "features", "report"])
+    raw_table(spark, learnable_flights(30)).drop("flight_id", "distancegroup").write.parquet(raw)
+    run = Run(spark, str(tmp_path / "run"))
+    main(["run", run.base, "--raw-table", raw, "--stages", "clean", "features", "report"])
     assert run.read(FEATURE_TABLE).count() == 30
     page = Path(run.report_path("report.md")).read_text()
     assert "| Flights loaded | n/a |" in page and "| Clean flights | 30 |" in page
-    assert json.loads(Path(run.output_path("preprocessing_stats.json")).read_text())["target"]
+    assert "| Distance |" in page and "| DistanceGroup |" not in page
+
+
+def test_the_report_of_a_run_without_results_says_so(spark, tmp_path):
+    run = Run(spark, str(tmp_path))
+    run_stages(run, ["report"])
+    assert Path(run.report_path("report.md")).read_text().count("Not available.") == 6
 
 
 def test_unknown_stages_and_models_are_refused(small):

@@ -28,6 +28,11 @@ def test_roles_follow_from_the_key_and_the_seed_alone(labelled):
     assert roles(some, Sampler(seed=1)) != roles(some)
 
 
+def test_a_share_given_in_percent_is_refused():
+    with pytest.raises(ValueError, match="between 0 and 1"):
+        Sampler(test_share=20)
+
+
 def test_folds_are_even_and_independent_of_the_test_set(labelled):
     folds = labelled.where(DEFAULT_SAMPLER.is_test()).groupBy(DEFAULT_SAMPLER.fold(3)).count()
     assert dict(folds.collect()) == pytest.approx(dict.fromkeys([1, 2, 3], 8000 / 3), rel=0.07)
