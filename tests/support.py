@@ -28,6 +28,13 @@ def table(spark: SparkSession, schema: str, rows: Iterable[Sequence | Mapping])
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(columns)), columns)
 
 
+def folder_of(folder: Path, **tables: DataFrame) -> str:
+    """Store tables under their names, as the input of ready-made jobs."""
+    for name, rows in tables.items():
+        rows.write.parquet(str(folder / f"{name}.parquet"))
+    return str(folder)
+
+
 def values(rows: DataFrame, column: object) -> list:
     """One column or expression of all rows."""
     return [row[0] for row in rows.select(column).collect()]

@@ -4,15 +4,16 @@ from collections import Counter
 
 import numpy as np
 import pytest
-from pyspark.ml import PipelineModel
 
 from latebird.functions.schedule import with_derived
 from latebird.ml import catalogue, features, hashing
-from latebird.ml.classifiers import save_model
 from latebird.ml.features import CATEGORICAL_FEATURES, FEATURES, NUMERIC_FEATURES
 from latebird.operators.cleaning import clean
+from latebird.queries import features as jobs
+from latebird.queries.cleaning import read_clean
+from latebird.sources.tables import read_table
 from tests.made_up import flight, learnable_flights, raw_table
-from tests.support import NAN, assert_same_rows, by_key, table
+from tests.support import NAN, assert_same_rows, by_key, folder_of, table
 
 
 def murmur3(text: str, seed: int = 42) -> int:
@@ -46,32 +47,53 @@ def plain_vectors(flights) -> np.ndarray:
     return np.hstack([numbers, [np.bincount(each, minlength=300) for each in buckets]])
 
 
+def plain_scaled(flights, fitted_to) -> np.ndarray:
+    deviations = plain_vectors(fitted_to).std(axis=0, ddof=1)
+    factors = np.divide(1, deviations, out=np.zeros(310), where=deviations > 0)
+    return plain_vectors(flights) * factors
+
+
+def assert_lists_vector(row, vector) -> None:
+    assert row.slots == np.flatnonzero(np.nan_to_num(vector)).tolist()
+    np.testing.assert_allclose(row.slot_values, vector[row.slots])
+
+
 @pytest.fixture(scope="module")
-def flights(spark):
-    odd = [flight(-1, origin="qaa ", dest="", month=13), flight(-2, origin="Q" * 300)]
-    on_one_day = [each | {"dayofmonth": 9} for each in [*learnable_flights(150), *odd, *odd]]
-    return clean(raw_table(spark, on_one_day)).repartition(3)
+def data_dir(spark, tmp_path_factory):
+    odd = [flight(-1, origin="qéa ", dest="", month=13), flight(-2, origin="Q" * 300)]
+    past = [each | {"dayofmonth": 9} for each in [*learnable_flights(150), *odd, *odd]]
+    gaps = flight(901, origin=None, reporting_airline=None, dayofmonth=None, distance=NAN)
+    upcoming = raw_table(spark, [gaps, gaps, flight(902, origin="NEW"), {"flight_id": 903}])
+    return folder_of(
+        tmp_path_factory.mktemp("tables"),
+        flights_raw=raw_table(spark, [*past, flight(900, cancelled=1.0, distance=4000.0)]),
+        departure_feed=upcoming.selectExpr("*", "timestamp_ntz'2025-06-01' AS received_at"),
+    )
+
+
+@pytest.fixture(scope="module")
+def flights(spark, data_dir):
+    return read_clean(spark, data_dir)
 
 
 def test_the_plain_hash_gives_the_published_values():
     assert [murmur3(text, seed=0) % 2**32 for text in ("", "hello")] == [0, 0x248BFA47]
 
 
-def test_a_loaded_transformation_scales_any_rows_by_the_fitted_ones(spark, flights, tmp_path):
-    gaps = flight(901, origin=None, reporting_airline=None, dayofmonth=None, distance=NAN)
-    new = raw_table(spark, [gaps, flight(902, origin="NEW"), {"flight_id": 903}])
-    rows = flights.unionByName(new.select(flights.columns))
-    save_model(features.fit_features(flights), str(tmp_path))
-    vectors = features.apply_model(PipelineModel.load(str(tmp_path)), rows, FEATURES)
+def test_feature_table(spark, data_dir, flights):
+    stored = jobs.build_feature_table(spark, data_dir).orderBy("flight_id").collect()
+    labels = flights.selectExpr("flight_id", "double(arrdel15)", "310").collect()
+    assert_same_rows([row[:3] for row in stored], labels)
+    for row, expected in zip(stored, plain_scaled(flights, flights), strict=True):
+        assert_lists_vector(row, expected)
 
-    deviations = plain_vectors(flights).std(axis=0, ddof=1)
-    factors = np.divide(1, deviations, out=np.zeros(310), where=deviations > 0)
-    listed = features.with_listed_slots(vectors).orderBy("flight_id").collect()
-    for row, expected in zip(listed, plain_vectors(rows) * factors, strict=True):
-        np.testing.assert_allclose(row.features.toArray(), expected)
+
+def test_a_loaded_transformation_scales_any_rows_by_the_fitted_ones(spark, data_dir, flights):
+    feed = read_table(spark, data_dir, "departure_feed")
+    listed = jobs.apply_fitted_features(spark, data_dir).orderBy("flight_id").collect()
+    for row, expected in zip(listed, plain_scaled(feed, flights), strict=True):
         assert row.nan_slots == np.flatnonzero(np.isnan(expected)).tolist()
-        assert row.slots == np.flatnonzero(np.nan_to_num(expected)).tolist()
-        np.testing.assert_allclose(row.slot_values, expected[row.slots])
+        assert_lists_vector(row, expected)
 
 
 def test_features_that_a_table_cannot_supply_are_left_out(flights):
@@ -82,7 +104,7 @@ def test_features_that_a_table_cannot_supply_are_left_out(flights):
     assert kept == ["Reporting_Airline", "Origin", "DayPeriod", "Season"]
 
 
-def test_slot_statistics(flights):
+def test_slot_statistics(spark, data_dir, flights):
     plain = plain_vectors(flights)
     expected = zip(
         range(310),
@@ -92,7 +114,7 @@ def test_slot_statistics(flights):
         plain.mean(axis=0).tolist(),
         plain.std(axis=0, ddof=1).tolist(),
     )
-    assert_same_rows(features.slot_statistics(flights).collect(), expected)
+    assert_same_rows(jobs.feature_slot_stats(spark, data_dir).collect(), expected)
 
 
 def test_no_flights_leave_every_slot_and_bucket_unused(spark):
@@ -107,15 +129,15 @@ def test_unit_variance_keeps_zeros_and_blanks_a_constant(spark):
     assert scaled.collect() == [(0.0, 0.0), (1.0, 0.0), (2.0, 0.0)]
 
 
-def test_slot_dictionary(flights):
+def test_slot_dictionary(spark, data_dir, flights):
     counts = Counter(text for row in with_derived(flights).collect() for text in texts(row))
     slots = {text: 10 + murmur3(text) % 300 for text in counts}
     sharing = Counter(slots.values())
     expected = [(*text.split("="), at, counts[text], sharing[at]) for text, at in slots.items()]
-    assert_same_rows(hashing.slot_dictionary(flights).collect(), expected)
+    assert_same_rows(jobs.hash_slot_dictionary(spark, data_dir).collect(), expected)
 
 
-def test_collisions_by_width(flights):
+def test_collisions_by_width(spark, data_dir, flights):
     per_flight = [texts(row) for row in with_derived(flights).collect()]
 
     def expected(width):
@@ -124,13 +146,15 @@ def test_collisions_by_width(flights):
         blurred = sum(len({murmur3(text) % width for text in own}) < 6 for own in per_flight)
         return width, sum(sizes), len(sizes), shared, max(sizes), blurred
 
-    widths = [16, 300, 2**20]
+    found = jobs.hash_width_collisions(spark, data_dir).collect()
+    assert_same_rows(found, map(expected, [300, 1024, 4096, 16384]))
+    widths = [16, 2**20]
     assert_same_rows(hashing.width_collisions(flights, widths).collect(), map(expected, widths))
 
 
-def test_catalogue_describes_and_measures_every_feature(flights):
+def test_catalogue_describes_and_measures_every_feature(spark, data_dir, flights):
     rows = with_derived(flights).collect()
-    entries = by_key(catalogue.feature_catalogue(flights), "feature")
+    entries = by_key(jobs.feature_catalogue(spark, data_dir), "feature")
     assert len(entries) == 16
     assert entries["Route"][1:3] == ("categorical", True)
     for column, name in (NUMERIC_FEATURES | CATEGORICAL_FEATURES).items():

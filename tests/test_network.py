@@ -8,7 +8,9 @@ import pytest
 
 from latebird.operators import network
 from latebird.operators.network import Network
-from tests.support import assert_same_rows, by_key, table
+from latebird.queries import network as jobs
+from tests.made_up import flight, raw_table
+from tests.support import assert_same_rows, by_key, folder_of, table
 
 SCHEMA = "origin string, dest string"
 
@@ -38,8 +40,11 @@ def legs_from(start: str, links: set[tuple[str, str]]) -> dict[str, int]:
 
 
 @pytest.fixture(scope="module")
-def routes(spark):
-    return Network.of(table(spark, SCHEMA, [*FLIGHTS, (None, "HUB")]))
+def data_dir(spark, tmp_path_factory):
+    flights = [flight(origin=origin, dest=dest) for origin, dest in [*FLIGHTS, (None, "HUB")]]
+    never_flown = flight(origin="HUB", dest="self", cancelled=1.0)
+    raw = raw_table(spark, [*flights, never_flown])
+    return folder_of(tmp_path_factory.mktemp("tables"), flights_raw=raw)
 
 
 @pytest.fixture(params=["in one task", "in many"])
@@ -50,7 +55,7 @@ def any_size(request, monkeypatch):
 
 
 @pytest.mark.usefixtures("any_size")
-def test_pagerank_is_within_its_error_of_the_exact_shares(routes):
+def test_pagerank_is_within_its_error_of_the_exact_shares(spark, data_dir):
     size = len(AIRPORTS)
     flown = np.zeros((size, size))
     for origin, dest in FLIGHTS:
@@ -59,7 +64,7 @@ def test_pagerank_is_within_its_error_of_the_exact_shares(routes):
     moves = np.divide(flown, departures, out=np.full_like(flown, 1 / size), where=departures > 0)
     exact = np.linalg.solve(np.eye(size) - 0.85 * moves.T, np.full(size, 0.15 / size))
 
-    ranks = by_key(network.pagerank(routes), "airport")
+    ranks = by_key(jobs.airport_pagerank(spark, data_dir), "airport")
     found = np.array([ranks[airport][1:] for airport in AIRPORTS])
     np.testing.assert_array_equal(found[:, :2].T, [flown.sum(axis=1), flown.sum(axis=0)])
     np.testing.assert_allclose(found[:, 2], exact, rtol=0.001)
@@ -67,23 +72,23 @@ def test_pagerank_is_within_its_error_of_the_exact_shares(routes):
 
 
 @pytest.mark.usefixtures("either_join")
-def test_components_join_airports_over_chains_of_any_length(routes):
+def test_components_join_airports_over_chains_of_any_length(spark, data_dir):
     links = {*FLIGHTS, *[ends[::-1] for ends in FLIGHTS]}
     reached = {airport: legs_from(airport, links) for airport in AIRPORTS}
     expected = [(a, min(legs), len(legs), [*legs.values()].count(1)) for a, legs in reached.items()]
-    assert_same_rows(network.components(routes).collect(), expected)
+    assert_same_rows(jobs.airport_components(spark, data_dir).collect(), expected)
 
 
 @pytest.mark.usefixtures("any_size")
-def test_reach_matches_a_search_from_every_airport(routes):
+def test_reach_matches_a_search_from_every_airport(spark, data_dir):
     def expected(airport):
         legs = [count for count in legs_from(airport, set(FLIGHTS)).values() if count]
         extent = (max(legs), fmean(legs)) if legs else (None, None)
         return airport, len(legs), legs.count(1), *extent
 
-    assert_same_rows(network.reach(routes).collect(), map(expected, AIRPORTS))
+    assert_same_rows(jobs.airport_reach(spark, data_dir).collect(), map(expected, AIRPORTS))
 
 
 @pytest.mark.parametrize("measure", [network.pagerank, network.components, network.reach])
-def test_no_flights_make_no_airports(spark, measure):
-    assert measure(Network.of(table(spark, SCHEMA, []))).collect() == []
+def test_flights_without_both_ends_make_no_airports(spark, measure):
+    assert measure(Network.of(table(spark, SCHEMA, [(None, "HUB")]))).collect() == []

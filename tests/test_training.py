@@ -13,6 +13,7 @@ from latebird.ml.odds import odds_ratios
 from latebird.ml.training import Split
 from latebird.ml.weather_model import compare_with_weather
 from latebird.operators.sampling import with_label
+from latebird.sources.workspace import checkpoint
 from tests.made_up import flight, raw_table
 from tests.support import NAN, assert_same_rows, by_key, held_out_auc, values
 
@@ -77,6 +78,14 @@ def test_large_fits_take_turns_and_keep_their_partitions(spark, learnable):
     assert placement.sized_for_fitting(learnable, 10**12) is learnable
 
 
+def test_a_forest_is_the_same_if_its_rows_come_back_in_another_order(split):
+    untrained = classifiers.estimator(RANDOM_FOREST, numTrees=2, maxDepth=2)
+    with split.vectors(keep=["flight_id"]) as (_, vectors):
+        orders = [vectors.sortWithinPartitions("flight_id", ascending=up) for up in (True, False)]
+        forests = [untrained.fit(placement.alike_together(checkpoint(rows))) for rows in orders]
+    assert forests[0].featureImportances == forests[1].featureImportances
+
+
 def test_weights_make_both_classes_count_the_same(learnable):
     weighted = training.train_weighted(learnable)
     scored = training.predict_delay(weighted.model, weighted.flights).toPandas()
