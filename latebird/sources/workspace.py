@@ -3,6 +3,9 @@
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,6 +14,8 @@ from latebird.sources.tables import write_table
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_temporary_folder: ContextVar[str | None] = ContextVar("temporary_folder", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the session names for checkpoints.
@@ -31,11 +36,30 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A location in the shared folder that nothing else uses."""
-    return files.join(shared_folder(spark), "latebird", f"{purpose}-{uuid.uuid4().hex}")
+    folder = _temporary_folder.get() or files.join(shared_folder(spark), "latebird")
+    return files.join(folder, f"{purpose}-{uuid.uuid4().hex}")
+
+
+@contextmanager
+def temporary(spark: SparkSession) -> Iterator[None]:
+    """Put what this thread stores or checkpoints into a new folder, and remove that afterwards.
+
+    A result that is needed for longer goes to a location chosen before the block begins.
+    """
+    folder = scratch_path(spark, "temporary")
+    outer = _temporary_folder.set(folder)
+    try:
+        yield
+    finally:
+        _temporary_folder.reset(outer)
+        file_system, path = files.resolve(spark, folder)
+        file_system.delete(path, True)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute rows once and cut their lineage. Suits narrow results that are read whole."""
+    if _temporary_folder.get():
+        return store(rows, "checkpoint")
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
 
