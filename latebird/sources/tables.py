@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from latebird.functions.sql_text import identifier
 from latebird.sources import files
 
 
@@ -50,7 +51,7 @@ def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     """Overwrite a table, and return it as read back from storage."""
     _overwrite(rows, path, partition_by, "static")
     stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
-    return stored.select(*rows.columns) if partition_by else stored
+    return stored.select(*map(identifier, rows.columns)) if partition_by else stored
 
 
 def overwrite_partitions(rows: DataFrame, path: str, partition_by: Sequence[str]) -> None:
