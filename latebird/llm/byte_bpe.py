@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from latebird.llm import batches
+from latebird.llm.rows import ROW, packed, unpacked
 
 # The pattern that cuts a text into pre-tokens for the 50k byte-level vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -89,6 +90,18 @@ def decoded(token_ids: str, vocabulary: Vocabulary) -> Column:
     return batches.computed(codec.decode, F.col(token_ids), "binary")
 
 
+def round_trip(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Encode and decode in one pass, with the rules of ``encode``.
+
+    Adds ``token_ids``, the same as ``packed_ids`` of four little-endian bytes each, and the
+    ``decoded`` bytes.
+    """
+    codec = _Codec(vocabulary.model_proto(), vocabulary.pattern)
+    schema = "token_ids array<int>, packed_ids binary, decoded binary"
+    coded = packed(docs, coded=batches.computed(codec.round_trip, batches.utf8("text"), schema))
+    return unpacked(coded.select(ROW, "coded.*"), "token_ids", "packed_ids", "decoded")
+
+
 class _Codec:
     """A task's SentencePiece model, and the ids of the pre-tokens that it has met lately."""
 
@@ -113,6 +126,14 @@ class _Codec:
             pa.ListArray.from_arrays(offsets, tokens, mask=id_lists.is_null()), b""
         )
 
+    def round_trip(self, texts: pa.Array) -> pa.Array:
+        id_lists = self.encode(texts)
+        return batches.struct_of(
+            token_ids=id_lists,
+            packed_ids=pa.array(ids.values.to_numpy().astype("<u4").tobytes() for ids in id_lists),
+            decoded=self.decode(id_lists),
+        )
+
     def _learn(self, pre_tokens: set[str]) -> None:
         if self._known_bytes > _REMEMBERED_BYTES:
             self._known, self._known_bytes = {}, 0

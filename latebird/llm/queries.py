@@ -4,9 +4,6 @@
 of them; ``embeddings`` has vec_id, embedding and label.
 """
 
-import hashlib
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -97,11 +94,11 @@ def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
 def token_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's number of tokens, and digests of their ids and of what those decode to."""
     vocabulary = byte_bpe.Vocabulary.load()
-    return byte_bpe.encode(read_table(spark, sf_dir, "documents"), vocabulary).select(
+    return byte_bpe.round_trip(read_table(spark, sf_dir, "documents"), vocabulary).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
-        batches.computed(_id_digests, F.col("token_ids"), "string").alias("ids_sha256"),
-        F.sha2(byte_bpe.decoded("token_ids", vocabulary), 256).alias("decoded_sha256"),
+        F.sha2("packed_ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 
@@ -139,13 +136,6 @@ def _documents(spark: SparkSession, folder: str, folds: int, held_out: int) -> D
     return read_table(spark, folder, "documents").withColumn("held_out", _fold(folds) == held_out)
 
 
-def _id_digests(id_lists: pa.Array) -> pa.Array:
-    """The SHA-256 of each list of ids, written as little-endian unsigned 32-bit integers."""
-    return pa.array(
-        [hashlib.sha256(ids.values.to_numpy().astype("<u4")).hexdigest() for ids in id_lists]
-    )
-
-
 _COMPONENTS_SQL = """
 reached(id, other) AS (
     SELECT id, id FROM items
