@@ -51,13 +51,12 @@ def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     A null text counts as empty, and columns named like the added ones are replaced.
     """
-    vocabulary = byte_bpe.Vocabulary.load()
-    restored = byte_bpe.decoded("token_ids", vocabulary).cast("string")
+    coded = byte_bpe.round_trip(packed(docs, text=F.col("text")), byte_bpe.Vocabulary.load())
     checks = {
         "n_tokens": F.size("token_ids").cast("long"),
-        "round_trip": restored == F.coalesce("text", F.lit("")),
+        "round_trip": F.col("decoded").cast("string") == F.coalesce("text", F.lit("")),
     }
-    return byte_bpe.encode(docs, vocabulary).withColumns(checks).drop("text")
+    return unpacked(coded.withColumns(checks), "token_ids", *checks).drop("text")
 
 
 STAGES = [
