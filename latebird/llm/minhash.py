@@ -10,7 +10,7 @@ without losing a pair that the estimate would pass:
 - Such a pair shares so many values that its rarest one is among the rarest of both sketches.
   Only those are listed, which leaves out common phrases and boilerplate.
 - Members of a crowded list are first checked against its first member. Those that turn out to be
-  connected with it need not meet each other any more.
+  connected need not meet each other any more, nor do those that have met on a rarer list.
 """
 
 from dataclasses import dataclass
@@ -190,10 +190,10 @@ class _LinkSearch:
     def links(self) -> DataFrame:
         """Enough rows of ``node`` and ``root`` to connect all near duplicates."""
         members = self._list_members(self._postings())
-        settled = self._settle_crowds(members)
-        guests = settled.select("node", F.col("root").alias("first"), F.lit(True).alias("is_guest"))
-        members = members.join(guests, ["node", "first"], "left").fillna(False, "is_guest")
-        tiled = self._tiled(store(members, "hosts-and-guests"))
+        crowded = members.where("is_crowded")
+        settled, ties = self._settle_crowds(crowded)
+        sparse = members.where("NOT is_crowded").withColumn("is_guest", F.lit(False))
+        tiled = self._tiled(sparse.unionByName(self._with_guests(crowded, ties)))
         likely = tiles.apply(
             tiled.join(self.nodes.select("node", "sketch"), "node"),
             self.similarity.likely_groups,
@@ -247,14 +247,31 @@ class _LinkSearch:
         members = postings.select("group", "node", "n_shingles", "rarer")
         return store(members.join(store(useful, "lists"), "group"), "list-members")
 
-    def _settle_crowds(self, members: DataFrame) -> DataFrame:
-        """Compare each member of crowded lists once, in a slice with the first node of them all."""
-        crowds = members.where("is_crowded").groupBy("node", "n_shingles")
-        joining = crowds.agg(F.min("first").alias("group"))
-        tiled = self._tiled(
-            store(joining.withColumn("is_guest", F.expr("node != group")), "crowds")
+    def _settle_crowds(self, crowded: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Compare each member of crowded lists once, in a slice with the first node of them all.
+
+        Returns the links, and each member's ``ties``: the nodes it proved to be connected with, and
+        its rarest crowded list.
+        """
+        joining = crowded.groupBy("node", "n_shingles").agg(
+            F.min("first").alias("group"), F.min_by("group", F.size("rarer")).alias("rarest")
         )
-        return store(self._confirm(tiled).distinct(), "settled")
+        crowds = store(joining.withColumn("is_guest", F.expr("node != group")), "crowds")
+        settled = store(self._confirm(self._tiled(crowds)), "settled")
+        either = settled.union(crowds.select("node", "rarest"))
+        return settled, either.groupBy("node").agg(F.collect_set("root").alias("ties"))
+
+    def _with_guests(self, crowded: DataFrame, ties: DataFrame) -> DataFrame:
+        """Make guests of the members that have their list's commonest tie."""
+        elsewhere = F.array_except("ties", F.array("group"))
+        tied = store(crowded.join(ties, "node").withColumn("ties", elsewhere), "ties")
+        counts = tied.select("group", F.explode("ties").alias("tie")).groupBy(
+            "group", "tie"
+        ).count()
+        commonest = counts.groupBy("group").agg(F.max_by("tie", "count").alias("tie"))
+        is_guest = F.coalesce(F.array_contains("ties", F.col("tie")), F.lit(False))
+        marked = Lookup.of(commonest).attach(tied, ["group"], "left")
+        return marked.withColumn("is_guest", is_guest).drop("ties", "tie")
 
     def _tiled(self, members: DataFrame) -> DataFrame:
         weight = F.greatest(F.col("n_shingles") / _SHINGLES_PER_TEXT, F.lit(1))
