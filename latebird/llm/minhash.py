@@ -108,7 +108,7 @@ class Similarity:
     def _pass_estimate(self, values: np.ndarray, kept: np.ndarray, sizes: np.ndarray) -> np.ndarray:
         """Up to the lower of two sketches' limits, they hold every value of the union."""
         ends, is_whole = np.cumsum(kept), kept == sizes
-        limits = np.where(is_whole, np.iinfo(np.int64).max, values[ends - 1])
+        limits = np.where(is_whole, np.inf, values[ends - 1])
         below = np.stack(
             [each.searchsorted(limits, "right") for each in np.split(values, ends[:-1])]
         )
@@ -189,13 +189,16 @@ class _LinkSearch:
 
     def links(self) -> DataFrame:
         """Enough rows of ``node`` and ``root`` to connect all near duplicates."""
-        members = self._list_members(self._postings())
+        listed = self._listed_values()
+        members = self._list_members(listed)
         crowded = members.where("is_crowded")
         settled, ties = self._settle_crowds(crowded)
         sparse = members.where("NOT is_crowded").withColumn("is_guest", F.lit(False))
         tiled = self._tiled(sparse.unionByName(self._with_guests(crowded, ties)))
+        rarer = F.slice("values.value", 1, F.col("position")).alias("rarer")
+        needed = ["group", "tile", "side", "node", "n_shingles", "sketch", rarer]
         likely = tiles.apply(
-            tiled.join(self.nodes.select("node", "sketch"), "node"),
+            tiled.drop("n_shingles").join(listed, "node").select(needed),
             self.similarity.likely_groups,
             "group long, tile long, node long, root long",
         )
@@ -204,14 +207,18 @@ class _LinkSearch:
         )
         return settled.unionByName(self._confirm(regrouped))
 
-    def _postings(self) -> DataFrame:
-        """The rarest shared values of each sketch, each with those that are ``rarer`` still."""
-        retained = self.nodes.select("node", "n_shingles", F.explode("sketch").alias("value"))
+    def _listed_values(self) -> DataFrame:
+        """The sketches that share enough to have a partner, each with its rarest ``values``."""
+        retained = self.nodes.select("node", F.explode("sketch").alias("value"))
         shared = store(retained.groupBy("value").count().where("count > 1"), "shared-values")
+        # Counted from the least possible hash, single precision tells two sketches' values apart.
+        sketch = F.transform("sketch", lambda value: (value + 2.0**63).cast("float"))
         by_rarity = (
             retained.join(shared, "value")
-            .groupBy("node", "n_shingles")
+            .repartition("node")
+            .groupBy("node")
             .agg(F.sort_array(F.collect_list(F.struct("count", "value"))).alias("values"))
+            .join(self.nodes.select("node", "n_shingles", sketch.alias("sketch")), "node")
         )
         least_overlap = F.least(
             F.ceil(F.col("n_shingles") * self.similarity.percent / 100),
@@ -219,18 +226,14 @@ class _LinkSearch:
         )
         listed = F.size("values") - least_overlap + 1
         rarest = by_rarity.where(listed > 0).withColumn("values", F.slice("values", 1, listed))
-        return (
-            store(rarest, "rarest-values")
-            .select("*", F.posexplode("values").alias("position", "rarity"))
-            .withColumn("group", F.col("rarity.value"))
-            .withColumn("rarer", F.slice("values.value", 1, F.col("position")))
-        )
+        return store(rarest, "rarest-values")
 
-    def _list_members(self, postings: DataFrame) -> DataFrame:
+    def _list_members(self, listed: DataFrame) -> DataFrame:
         """The postings of the lists that can yield a link, each with the list's ``first`` node.
 
         A list cannot if no two members are of like size, or a rarer list has the same members.
         """
+        postings = listed.select("*", F.posexplode("values").alias("position", "rarity"))
         band = f"int(log({101 / self.similarity.percent}, n_shingles))"
         lists = postings.groupBy("rarity").agg(
             F.count("*").alias("length"),
@@ -244,7 +247,7 @@ class _LinkSearch:
             .agg(F.min("rarity")["value"].alias("group"))
             .select("group", "first", (F.col("length") > self.slice_texts).alias("is_crowded"))
         )
-        members = postings.select("group", "node", "n_shingles", "rarer")
+        members = postings.selectExpr("rarity.value AS group", "node", "n_shingles", "position")
         return store(members.join(store(useful, "lists"), "group"), "list-members")
 
     def _settle_crowds(self, crowded: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -254,7 +257,7 @@ class _LinkSearch:
         its rarest crowded list.
         """
         joining = crowded.groupBy("node", "n_shingles").agg(
-            F.min("first").alias("group"), F.min_by("group", F.size("rarer")).alias("rarest")
+            F.min("first").alias("group"), F.min_by("group", "position").alias("rarest")
         )
         crowds = store(joining.withColumn("is_guest", F.expr("node != group")), "crowds")
         settled = store(self._confirm(self._tiled(crowds)), "settled")
@@ -291,7 +294,8 @@ class _LinkSearch:
 def _intersection_sizes(values: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """How many values each two different sets share, given the sets one after another."""
     order = np.argsort(values)
-    repeats = np.diff(values[order], prepend=values[order[:1]] - 1) == 0
+    repeats = np.zeros(len(values), bool)
+    repeats[1:] = np.diff(values[order]) == 0
     is_shared = repeats | np.roll(repeats, -1)
     owners = np.repeat(np.arange(len(sizes)), sizes)[order[is_shared]]
     columns = np.cumsum(~repeats[is_shared]) - 1
