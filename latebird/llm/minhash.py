@@ -9,8 +9,8 @@ without losing a pair that the estimate would pass:
 - Texts with equal sets are one node.
 - Such a pair shares so many values that its rarest one is among the rarest of both sketches.
   Only those are listed, which leaves out common phrases and boilerplate.
-- Members of a crowded list are first checked against its first member. Those that turn out to be
-  connected need not meet each other any more, nor do those that have met on a rarer list.
+- Crowded lists with the same first member are merged, and checked against that member. Those that
+  turn out to be connected need not meet any more, nor do those that have met on a rarer list.
 """
 
 from dataclasses import dataclass
@@ -191,7 +191,12 @@ class _LinkSearch:
         """Enough rows of ``node`` and ``root`` to connect all near duplicates."""
         listed = self._listed_values()
         members = self._list_members(listed)
-        crowded = members.where("is_crowded")
+        crowded = (
+            members.where("is_crowded")
+            .groupBy("first", "node", "n_shingles", "is_crowded")
+            .agg(F.min("position").alias("position"))
+            .withColumn("group", F.xxhash64("first"))
+        )
         settled, ties = self._settle_crowds(crowded)
         sparse = members.where("NOT is_crowded").withColumn("is_guest", F.lit(False))
         tiled = self._tiled(sparse.unionByName(self._with_guests(crowded, ties)))
