@@ -13,6 +13,8 @@ from latebird.llm.rows import packed, unpacked
 from latebird.sources.tables import read_table, table_path, write_table
 from latebird.sources.workspace import scratch_path, temporary
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def keep_clear_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the texts that are null, have no letter, or fit no language clearly better than another.
@@ -20,6 +22,7 @@ def keep_clear_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     The languages are learned from the documents' own ``lang``. If fewer than two are named, every
     text with a letter stays. Repeated rows share their fate.
     """
+    _send_small_batches(spark)
     identified = language_id.identify(packed(docs, text=F.col("text")), language_id.fit(docs))
     return unpacked(identified.where(~F.col("ambiguous")))
 
@@ -29,6 +32,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     Texts that are null or have no word belong to no group and stay.
     """
+    _send_small_batches(spark)
     return minhash.deduplicate(docs, minhash.Similarity(shingle_words=5, percent=80))
 
 
@@ -51,6 +55,7 @@ def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     A null text counts as empty, and columns named like the added ones are replaced.
     """
+    _send_small_batches(spark)
     coded = byte_bpe.round_trip(packed(docs, text=F.col("text")), byte_bpe.Vocabulary.load())
     checks = {
         "n_tokens": F.size("token_ids").cast("long"),
@@ -59,6 +64,11 @@ def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return unpacked(coded.withColumns(checks), "token_ids", *checks).drop("text")
 
 
+def _send_small_batches(spark: SparkSession) -> None:
+    """Unless the session says otherwise, hand Python little text at a time, to save memory."""
+    spark.conf.set(_BATCH_BYTES_SETTING, spark.conf.get(_BATCH_BYTES_SETTING, "4m"))
+
+
 STAGES = [
     ("language_id", keep_clear_languages),
     ("near_dedup", drop_near_duplicates),
