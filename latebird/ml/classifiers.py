@@ -2,8 +2,10 @@
 
 import time
 from collections.abc import Mapping, Sequence
+from contextlib import suppress
 from dataclasses import dataclass
 
+from py4j.protocol import Py4JError
 from pyspark.ml import Estimator, Model, PipelineModel
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -135,7 +137,8 @@ def _drop_training_summary(classifier: Model, spark: SparkSession) -> None:
     """Detach the summary, which would travel with the model to every scoring task.
 
     It refers to the session, which Spark 4.1 cannot serialise once anything in it has used an
-    ``Observation``.
+    ``Observation``. MLlib has no public way to do this, so it is skipped where that call is gone.
     """
-    if getattr(classifier, "hasSummary", False):
-        classifier._java_obj.setSummary(spark._jvm.scala.Option.empty())
+    with suppress(AttributeError, Py4JError):
+        if classifier.hasSummary:
+            classifier._java_obj.setSummary(spark._jvm.scala.Option.empty())

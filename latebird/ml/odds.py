@@ -31,7 +31,7 @@ def odds_ratios(clean: DataFrame, features: Sequence[str] = tuple(NUMERIC_FEATUR
 
     assembler = VectorAssembler(inputCols=list(features), outputCol=FEATURES)
     converging = classifiers.estimator(classifiers.LOGISTIC_REGRESSION, maxIter=500, tol=1e-7)
-    with placement.cached(placement.sized_for_fitting(flights, counts.total)) as rows:
+    with placement.cached(placement.spread(flights)) as rows:
         vectors = assembler.transform(rows.withColumns(scaled))
         model = classifiers.fit(converging, vectors).classifier
 

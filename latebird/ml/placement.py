@@ -1,19 +1,16 @@
 """Placing training rows on the cluster for the many passes that a fit makes over them."""
 
-import math
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from latebird.ml.features import FEATURES
 from latebird.operators.sampling import LABEL
-from latebird.session import CONCURRENT_JOBS, cluster_cores
+from latebird.session import SHUFFLE_PARTITIONS
 
-_MIN_ROWS_PER_TREE_TASK = 5_000
-_MIN_ROWS_PER_LINEAR_TASK = 25_000
-_MAX_ROWS_PER_TASK = 500_000
-_HELD_ROWS_PER_CORE = 250_000
+# Fits that nobody times fill each other's pauses, but each holds its own copy of the rows.
+UNTIMED_FITS_AT_ONCE = 3
 
 
 @contextmanager
@@ -25,29 +22,21 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def sized_for_fitting(rows: DataFrame, row_count: int, for_trees: bool = False) -> DataFrame:
-    """Partition training rows for the dozens of short passes that a fit makes.
+def spread(rows: DataFrame, fit_partitions: int | None = None) -> DataFrame:
+    """Deal training rows to partitions, by default as many as the session's shuffles have.
 
-    A set that the cluster holds in one wave of tasks is dealt evenly to as many cores as it can
-    keep busy. A larger one keeps the partitions it was read in and is not shuffled.
+    A forest draws its samples, and a network takes its steps, partition by partition. Rows are
+    dealt by a hash of all their columns, so the same rows and number of partitions give the same
+    model, whatever the files or the cluster, and a frequent ``flight_id`` is spread too.
     """
-    if row_count == 0:
-        raise ValueError("no rows to train on: the flights are too few or none of them is delayed")
-    cores = cluster_cores(rows.sparkSession)
-    if row_count > cores * _MAX_ROWS_PER_TASK:
-        return rows
-    rows_per_task = _MIN_ROWS_PER_TREE_TASK if for_trees else _MIN_ROWS_PER_LINEAR_TASK
-    return rows.repartition(min(cores, math.ceil(row_count / rows_per_task)))
-
+    partitions = fit_partitions or int(rows.sparkSession.conf.get(SHUFFLE_PARTITIONS))
+    return rows.repartition(partitions, *rows.columns)
 
-def fits_at_once(spark: SparkSession, rows_per_fit: int) -> int:
-    """How many fits to run side by side.
 
-    Small ones leave the cluster idle between their passes. But each holds its own copy of the
-    rows, about 1.5 KB apiece for trees, so large ones take turns.
-    """
-    room = cluster_cores(spark) * _HELD_ROWS_PER_CORE // max(1, rows_per_fit)
-    return max(1, min(CONCURRENT_JOBS, room))
+def require_rows(row_count: int) -> None:
+    """Refuse to train on nothing."""
+    if row_count == 0:
+        raise ValueError("no rows to train on: the flights are too few or none of them is delayed")
 
 
 def alike_together(rows: DataFrame, vector: str = FEATURES) -> DataFrame:

@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 # Tasks receive this module with their work, so the package need not be installed on executors.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_ROWS_PER_UPDATE = 256
+# Updates begin small, so that a task with few rows still makes many of them.
+_FIRST_UPDATE_ROWS, _MOST_UPDATE_ROWS = 16, 256
 # The step size of the first epoch, and the usual decay rates of Adam (Kingma and Ba, 2015).
 _STEP_SIZE, _MOMENTUM_DECAY, _SCALE_DECAY = 0.02, 0.9, 0.999
 
@@ -103,12 +104,7 @@ class RecurrentNetwork:
     ) -> Iterator[pa.RecordBatch]:
         """One pass of Adam over a task's rows, of which it holds one batch at a time."""
         network, momentum, scale, rows = self, 0.0, 0.0, 0
-        pieces = (
-            batch.slice(start, _ROWS_PER_UPDATE)
-            for batch in batches
-            for start in range(0, len(batch), _ROWS_PER_UPDATE)
-        )
-        for update, piece in enumerate(pieces, start=1):
+        for update, piece in enumerate(_growing_pieces(batches), start=1):
             log_odds, labels = np.asarray(piece["log_odds"]), np.asarray(piece["label"])
             slope = network.gradient(self._unpack(piece["steps"]), log_odds, labels)
             momentum = _MOMENTUM_DECAY * momentum + (1 - _MOMENTUM_DECAY) * slope
@@ -131,5 +127,13 @@ class RecurrentNetwork:
         return np.asarray(sequences.flatten()).reshape(len(sequences), -1, self.inputs)
 
 
+def _growing_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    size = _FIRST_UPDATE_ROWS
+    for rest in batches:
+        while len(rest):
+            yield rest.slice(0, size)
+            rest, size = rest[size:], min(size + 2, _MOST_UPDATE_ROWS)
+
+
 def _sigmoid(log_odds: np.ndarray) -> np.ndarray:
     return (1 + np.tanh(log_odds / 2)) / 2

@@ -5,7 +5,7 @@ model knows only the schedule; a recurrent network reads the airport's last depa
 its odds. Both learn from the same balanced flights.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 from pyspark.ml import PipelineModel
@@ -24,18 +24,25 @@ from latebird.sources import files
 from latebird.sources.workspace import store
 
 STEPS = "steps"
-DEPTH = 8
-MAX_AGE_MINUTES = 12 * 60
 
 _INPUTS_PER_STEP = 4
 
 
+@dataclass(frozen=True)
+class Lookback:
+    """What the network reads: the last ``depth`` minutes with departures, up to an age."""
+
+    depth: int = 8
+    max_age_minutes: int = 12 * 60
+
+
 @dataclass(frozen=True)
 class SequenceModel:
-    """The linear model of the schedule, and the network that corrects it."""
+    """The linear model of the schedule, the network that corrects it, and how far that looks."""
 
     schedule_model: PipelineModel
     network: RecurrentNetwork
+    lookback: Lookback
 
     def predict(self, sequences: DataFrame) -> DataFrame:
         """Add ``schedule_probability``, the corrected ``probability`` and its ``prediction``."""
@@ -52,21 +59,23 @@ class SequenceModel:
         )
 
     def save(self, spark: SparkSession, folder: str) -> None:
-        """Save both parts, replacing earlier ones."""
+        """Save all parts, replacing earlier ones."""
         classifiers.save_model(self.schedule_model, files.join(folder, "schedule"))
         stored = vars(self.network) | {"weights": self.network.weights.tolist()}
         files.write_json(spark, files.join(folder, "network.json"), stored)
+        files.write_json(spark, files.join(folder, "lookback.json"), vars(self.lookback))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "SequenceModel":
         """A saved model."""
         schedule_model = PipelineModel.load(files.join(folder, "schedule"))
         stored = files.read_json(spark, files.join(folder, "network.json"))
-        weights = np.array(stored["weights"])
-        return cls(schedule_model, RecurrentNetwork(stored["inputs"], stored["hidden"], weights))
+        network = RecurrentNetwork(stored["inputs"], stored["hidden"], np.array(stored["weights"]))
+        lookback = Lookback(**files.read_json(spark, files.join(folder, "lookback.json")))
+        return cls(schedule_model, network, lookback)
 
 
-def with_sequences(flights: DataFrame, departed: DataFrame) -> DataFrame:
+def with_sequences(flights: DataFrame, departed: DataFrame, lookback: Lookback) -> DataFrame:
     """Add the network's input, ``steps``, and the number of ``preceding_flights`` that it covers.
 
     The flights must carry their ``flightdate``, and the departed ones also their ``depdelay``. A
@@ -76,18 +85,18 @@ def with_sequences(flights: DataFrame, departed: DataFrame) -> DataFrame:
     def step(departure: Column) -> list[Column]:
         age = F.col("due") - departure["minute"]
         inputs = [
-            1 - F.log1p(age) / F.log1p(F.lit(MAX_AGE_MINUTES)),
+            1 - F.log1p(age) / F.log1p(F.lit(lookback.max_age_minutes)),
             F.tanh(departure["flights"] / 2),
             departure["late_share"],
             F.tanh(departure["mean_delay"] / 60),
         ]
         return [F.coalesce(value, F.lit(0.0)).cast("float") for value in inputs]
 
-    departures = [F.col(PRECEDING)[place] for place in range(DEPTH)]
+    departures = [F.col(PRECEDING)[place] for place in range(lookback.depth)]
     steps = F.array(*[value for departure in departures for value in step(departure)])
     covered = sum(F.coalesce(departure["flights"], F.lit(0)) for departure in departures)
     return (
-        with_preceding_departures(flights, departed, DEPTH, MAX_AGE_MINUTES)
+        with_preceding_departures(flights, departed, lookback.depth, lookback.max_age_minutes)
         .withColumn("due", planned_departure())
         .withColumns({STEPS: steps, "preceding_flights": covered})
         .drop(PRECEDING, "due")
@@ -100,9 +109,12 @@ def train_sequence_model(
     sampler: Sampler = DEFAULT_SAMPLER,
     hidden: int = 8,
     epochs: int = 4,
+    lookback: Lookback = Lookback(),
+    fit_partitions: int | None = None,
 ) -> tuple[SequenceModel, DataFrame]:
     """The trained model, and all flights with their ``label``, ``role`` and sequences."""
-    split = Split.balanced(store(with_sequences(clean, departed), "sequences"), sampler)
+    sequences = store(with_sequences(clean, departed, lookback), "sequences")
+    split = replace(Split.balanced(sequences, sampler), fit_partitions=fit_partitions)
     with split.vectors(keep=[sampler.key, STEPS]) as (features, vectors):
         linear = classifiers.fit(classifiers.estimator(classifiers.LOGISTIC_REGRESSION), vectors)
         examples = (
@@ -113,7 +125,7 @@ def train_sequence_model(
         with placement.cached(examples):
             untrained = RecurrentNetwork.untrained(_INPUTS_PER_STEP, hidden, sampler.seed)
             network = untrained.fit(examples, epochs)
-    return SequenceModel(linear.after(features), network), split.flights
+    return SequenceModel(linear.after(features), network, lookback), split.flights
 
 
 def _log_odds() -> Column:

@@ -3,13 +3,14 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from latebird.functions.clock import MINUTES_PER_DAY, planned_departure
+from latebird.functions.clock import planned_departure
 from latebird.operators.as_of import with_recent_events
 from latebird.operators.consistency import DELAYED_FROM_MINUTES
 
 PRECEDING = "preceding_departures"
 
-_MAX_PLAUSIBLE_DELAY_MINUTES = 7 * MINUTES_PER_DAY
+# No date is this far from another, so a longer delay is known too late for any flight all the same.
+_BEYOND_THE_CALENDAR_MINUTES = 1e13
 
 
 def with_preceding_departures(
@@ -46,5 +47,5 @@ def _departure_events(departed: DataFrame, max_age_minutes: int) -> DataFrame:
 
 def _known_from(delay: Column) -> Column:
     """The minute after both the planned and the actual departure have passed."""
-    minute = planned_departure() + F.ceil(F.greatest(delay, F.lit(0.0))) + 1
-    return F.when(F.abs(delay) <= _MAX_PLAUSIBLE_DELAY_MINUTES, minute)
+    waited = F.least(F.greatest(delay, F.lit(0.0)), F.lit(_BEYOND_THE_CALENDAR_MINUTES))
+    return F.when(F.abs(delay) < float("inf"), planned_departure() + F.ceil(waited) + 1)

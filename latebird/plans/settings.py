@@ -17,6 +17,7 @@ class Settings:
 
     With ``any_layout``, files are loaded by the names in their headers instead of being refused
     for an unusual one. ``models`` holds, by name of a standard model, MLlib parameters to change.
+    ``fit_partitions`` is the number of partitions to train on, by default that of a shuffle.
     """
 
     any_layout: bool = False
@@ -24,6 +25,7 @@ class Settings:
     features: FeatureSpec = DEFAULT_SPEC
     sampler: Sampler = DEFAULT_SAMPLER
     models: Mapping[str, Mapping[str, object]] = field(default_factory=dict)
+    fit_partitions: int | None = None
 
     def __post_init__(self) -> None:
         if unknown := set(self.models) - set(classifiers.STANDARD_MODELS):

@@ -26,7 +26,7 @@ from latebird.plans.run import (
     TEST_TABLE,
     Run,
 )
-from latebird.schema import CARRIER, ESSENTIAL_COLUMNS, FLIGHT_ID, KEY_COLUMNS, TARGET
+from latebird.schema import CARRIER, FLIGHT_ID, KEY_COLUMNS, SOURCE_COLUMNS, TARGET
 from latebird.session import concurrently
 from latebird.sources import tables
 from latebird.sources.landing import read_landing
@@ -43,7 +43,7 @@ def ingest(run: Run) -> DataFrame:
     file_counts = dict(audit.groupBy("status").count().collect())
     run.log.info("landed files by status: %s", file_counts)
     if run.settings.any_layout and file_counts.keys() - {"not_csv", "empty"}:
-        flights = csv_lines.parse_by_header(lines, ESSENTIAL_COLUMNS)
+        flights = csv_lines.parse_by_header(lines, SOURCE_COLUMNS)
     elif "ok" in file_counts:
         flights = csv_lines.parse_flights(csv_lines.accepted_lines(lines, audit))
     else:
@@ -125,21 +125,21 @@ def train(run: Run) -> dict[str, Model]:
         ],
     )
     is_chosen = ~sampler.is_test() & sampler.survives_balancing(counts)
-    balanced = vectors.where(is_chosen).select(FEATURES, LABEL)
-    sized = placement.sized_for_fitting(balanced, counts.expected_balanced, for_trees=True)
-    rows = placement.alike_together(sized)
+    placement.require_rows(counts.expected_balanced)
+    balanced = placement.spread(vectors.where(is_chosen), run.settings.fit_partitions)
 
-    def fit_and_save(name: str) -> Fit:
-        fit = classifiers.fit(run.settings.estimator(name), rows)
-        run.log.info("fitted %s in %.2f s", name, fit.seconds)
-        classifiers.save_model(fit.after(transformation.copy()), run.model_path(name))
-        return fit
-
-    with placement.cached(rows):
+    # The fits take turns, so that each one's seconds are its own.
+    fits: dict[str, Fit] = {}
+    with placement.cached(placement.alike_together(balanced.select(FEATURES, LABEL))) as rows:
         train_count = rows.count()
-        jobs = [partial(fit_and_save, name) for name in STANDARD_MODELS]
-        at_once = placement.fits_at_once(run.spark, train_count)
-        fits = dict(zip(STANDARD_MODELS, concurrently(run.spark, jobs, at_once), strict=True))
+        for name in STANDARD_MODELS:
+            fits[name] = classifiers.fit(run.settings.estimator(name), rows)
+            run.log.info("fitted %s in %.2f s", name, fits[name].seconds)
+    saves = [
+        partial(classifiers.save_model, fit.after(transformation.copy()), run.model_path(name))
+        for name, fit in fits.items()
+    ]
+    concurrently(run.spark, saves)
     run.write_summary(
         summaries.TRAIN_RESULTS,
         {
@@ -149,7 +149,6 @@ def train(run: Run) -> dict[str, Model]:
             "test_delayed": held_out.delayed,
             "clean_rows": counts.total + held_out.total,
             "clean_delayed": counts.delayed + held_out.delayed,
-            "fitted_side_by_side": at_once > 1,
             "models": {name: {"training_time_sec": fit.seconds} for name, fit in fits.items()},
         },
     )

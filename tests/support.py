@@ -65,6 +65,8 @@ def failing_after(owner: object, function: str, call: int = 1) -> Iterator[None]
 
 def sample_dir(name: str) -> str:
     """One of the folders of sample tables."""
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return str(Path(os.environ["TEST_DATA_DIR"], name))
 
 

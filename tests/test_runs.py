@@ -136,6 +136,9 @@ def test_other_layouts_load_only_on_request(spark, tmp_path):
         main(["run", str(tmp_path)])
     main(["run", str(tmp_path), "--any-layout", "--stages", "ingest", "clean"])
     assert values(Run(spark, str(tmp_path)).read(CLEAN_TABLE), "reporting_airline") == ["Z7"]
+    assert {"tail_number", "carrierdelay"} < {
+        *Run(spark, str(tmp_path)).read("flights_raw").columns
+    }
 
 
 def test_a_run_can_start_from_a_table_without_ids_and_report_what_it_has(spark, tmp_path):

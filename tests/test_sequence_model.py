@@ -65,6 +65,7 @@ def test_spells_of_delay_are_picked_up_and_survive_saving(spark, tmp_path):
 
     model.save(spark, str(tmp_path))
     loaded = SequenceModel.load(spark, str(tmp_path))
+    assert loaded.lookback == model.lookback
     assert_same_rows(loaded.predict(flights).collect(), model.predict(flights).collect())
 
 

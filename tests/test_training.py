@@ -73,9 +73,18 @@ def test_training_without_delayed_flights_says_so(learnable):
         Split.balanced(learnable.where("arrdel15 = 0")).train(classifiers.estimator(RANDOM_FOREST))
 
 
-def test_large_fits_take_turns_and_keep_their_partitions(spark, learnable):
-    assert placement.fits_at_once(spark, 10**4) > 1 == placement.fits_at_once(spark, 10**12)
-    assert placement.sized_for_fitting(learnable, 10**12) is learnable
+@pytest.mark.parametrize("rows", [3, 600_000])
+def test_training_rows_follow_the_given_layout_at_any_size(spark, rows):
+    numbers = spark.range(rows)
+    assert placement.spread(numbers, 5).rdd.getNumPartitions() == 5
+    assert placement.spread(numbers).rdd.getNumPartitions() == 8
+
+
+def test_a_forest_does_not_depend_on_how_its_input_is_partitioned(split):
+    untrained = classifiers.estimator(RANDOM_FOREST, numTrees=2, maxDepth=3)
+    splits = [Split(split.flights.repartition(parts), split.training_rows, 3) for parts in (1, 7)]
+    first, second = (each.train(untrained).model.stages[-1].featureImportances for each in splits)
+    assert first.toArray() == pytest.approx(second.toArray())
 
 
 def test_a_forest_is_the_same_if_its_rows_come_back_in_another_order(split):
