@@ -4,6 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_IN_QUOTES = r'(?:[^"\\]++|\\.)*+'
 
 
 def is_json_object(text: Column) -> Column:
@@ -20,8 +21,13 @@ def is_json_object(text: Column) -> Column:
 
 
 def parse_object(text: Column, schema: str) -> Column:
-    """The object read with a schema; null if it is broken. A field of another type is null."""
-    return F.when(is_json_object(text), F.from_json(text, schema, _STRICT))
+    """The numbers of an object, read with a schema; null if it is broken.
+
+    A field of another type is null. Strings other than keys are emptied first, since Spark could
+    not tell an object from a string that spells one.
+    """
+    without_strings = F.regexp_replace(text, rf'("{_IN_QUOTES}"\s*+:)|("){_IN_QUOTES}(")', "$1$2$3")
+    return F.when(is_json_object(text), F.from_json(without_strings, schema, _STRICT))
 
 
 def parse_members(members: Column, schema: str) -> Column:

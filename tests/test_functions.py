@@ -116,6 +116,12 @@ def test_a_line_with_more_fields_than_the_parser_takes_is_still_read(spark):
     check(spark, "string", parsed, {'7,"x,y"' + ",1" * 30_000: (7, "x,y")})
 
 
+def test_stray_quotes_are_read_alike_at_any_length(spark):
+    parsed = csv_text.parse_line(F.col(VALUE), {"a": "int", "b": "string"})
+    cases = {'20"25' + ",x" * count: (None, None) for count in (3, 30_000)}
+    check(spark, "string", parsed, cases | {'1,"a ""b"" c",x': (1, 'a "b" c'), "?": (None, None)})
+
+
 def test_only_one_whole_object_counts_as_json(spark):
     # The broken documents are made up for the test.
     whole = ["{}", ' {"a": [1, {"b": "}"}]}\n']

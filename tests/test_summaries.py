@@ -77,3 +77,12 @@ def test_audit_restarts_a_run_from_its_first_fault(spark):
     first, second = ([audit[run, name][2:] for name in summaries.SUMMARY_SCHEMAS] for run in (1, 2))
     assert first == [("ok", False), ("stale", True), ("ok", True), ("missing", True)]
     assert [status for status, _ in second] == ["missing", "unreadable", "stale", "unreadable"]
+
+
+def test_a_string_that_spells_an_object_is_no_record(spark):
+    document = {
+        "gbt": '{"auc_roc": 0.9}', "rf": [{"auc_roc": 0.8}], "lr": {"a": ":", "auc_roc": 0.6}
+    }
+    artifacts = one_summary(spark, ALL_METRICS, document)
+    assert [row.model for row in summaries.metric_table(artifacts).collect()] == ["lr"]
+    assert summaries.run_facts(artifacts).first().best_auc_model == "lr"
