@@ -9,7 +9,7 @@ from latebird.functions.clock import hour_start
 from latebird.operators.cleaning import Rules
 from latebird.schema import FLIGHT_ID
 
-_MESSAGE_COUNTS = ("messages", "late_messages", "incomplete_messages")
+_PROFILE_COUNTS = ("messages", "flights", "late_messages", "incomplete_messages")
 
 
 def unseen_categories(
@@ -49,9 +49,7 @@ def flight_sightings(feed: DataFrame) -> DataFrame:
     )
 
 
-def hourly_profile(sightings: DataFrame) -> DataFrame:
-    """Sum sightings from any number of batches per origin and hour, counting each flight once."""
-    messages, *faulty = [F.sum(name).alias(name) for name in _MESSAGE_COUNTS]
-    return sightings.groupBy("origin", "hour_start").agg(
-        messages, F.count_distinct(FLIGHT_ID).alias("flights"), *faulty
-    )
+def hourly_profile(counts: DataFrame) -> DataFrame:
+    """Sum counts of messages, and of the ``flights`` first seen in them, per origin and hour."""
+    totals = [F.sum(name).alias(name) for name in _PROFILE_COUNTS]
+    return counts.groupBy("origin", "hour_start").agg(*totals)

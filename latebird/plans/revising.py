@@ -1,8 +1,14 @@
-"""Keeping stored flights up to date as revised filings arrive, in any order and repeatedly."""
+"""Keeping stored flights up to date as revised filings arrive, in any order and repeatedly.
+
+A delivery is appended as a numbered batch, so it costs what its own rows cost. Readers resolve the
+filings, and compacting does that once for all later readers. No finished batch is ever changed, and
+an unfinished one is invisible, so a failure at any point leaves a whole table. Batches that a
+compaction has superseded are no longer read and may be removed.
+"""
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from latebird.operators.cleaning import clean
@@ -10,55 +16,64 @@ from latebird.operators.joins import Lookup
 from latebird.operators.revisions import latest_revisions
 from latebird.plans.history import MONTH
 from latebird.schema import FLIGHT_ID, SCHEDULE_COLUMNS, TARGET, ddl, source_columns
-from latebird.sources.partitioned import PartitionedTable
-from latebird.sources.tables import gathered, table_path
-from latebird.sources.workspace import checkpoint
+from latebird.sources import batches, files
+from latebird.sources.batches import BATCH
+from latebird.sources.tables import gathered, read_or_empty, table_path
+from latebird.sources.workspace import temporary
 
 _IDS = {FLIGHT_ID: "bigint", "revision_id": "bigint"}
 _OUTCOME = source_columns("cancelled", "diverted", "arrdelay", TARGET)
 REVISION_COLUMNS = {**_IDS, "filed_at": "timestamp_ntz", **SCHEDULE_COLUMNS, **_OUTCOME}
 REVISED_COLUMNS = {**_IDS, **SCHEDULE_COLUMNS, TARGET: "int"}
 
-# Flights are numbered as they are loaded and filings mostly concern recent ones. Runs of
-# consecutive ids therefore share a bucket, so that a delivery touches few buckets.
-_IDS_PER_RUN_BITS = 20
-_BUCKETS = 4096
-_BUCKET = "bucket"
-
 
 @dataclass(frozen=True)
 class RevisionLedger:
-    """A stored table with exactly one row per revised flight: its latest filing."""
+    """A stored table that gives exactly one row per revised flight: its latest filing."""
 
     spark: SparkSession
     folder: str
 
     def read(self) -> DataFrame:
-        """The latest filing of every revised flight."""
-        return self._table.read().select(*REVISION_COLUMNS)
-
-    def upsert(self, revisions: DataFrame) -> DataFrame:
-        """Take in filings, and return the latest filing of each flight that they concern.
-
-        Only their buckets are rewritten, and the other flights in those are merely copied.
-        """
-        table, keys = self._table, [FLIGHT_ID, _BUCKET]
-        table.complete_replacement()
-        delivered = revisions.select(*REVISION_COLUMNS, _bucket().alias(_BUCKET))
-        concerned = Lookup.of(delivered.select(keys).distinct())
-        buckets = table.partitions_of(concerned.rows)
-        stored = table.read(buckets)
-        rivals = concerned.attach(stored, keys, "left_semi")
-        latest = checkpoint(latest_revisions(rivals.unionByName(delivered)))
-        others = concerned.attach(stored, keys, "left_anti")
-        table.replace(buckets, others.unionByName(gathered(latest, [_BUCKET])))
-        return latest.drop(_BUCKET)
+        """The latest filing of every revised flight. Only those filed since compacting move."""
+        compacted = batches.last_finished_batch(self.spark, self._compacted)
+        recent = self.delivered_after(compacted or 0)
+        if compacted is None:
+            return latest_revisions(recent)
+        settled = batches.read_batch(self.spark, self._compacted, compacted, ddl(REVISION_COLUMNS))
+        refiled = Lookup.of(recent.select(FLIGHT_ID).distinct())
+        rivals = refiled.attach(settled, [FLIGHT_ID], "left_semi")
+        others = refiled.attach(settled, [FLIGHT_ID], "left_anti")
+        return others.unionByName(latest_revisions(recent.unionByName(rivals)))
+
+    def upsert(self, revisions: DataFrame, delivery: int | None = None) -> None:
+        """Take in filings as the next delivery, or under the caller's number, from 1."""
+        latest = latest_revisions(revisions.select(*REVISION_COLUMNS))
+        batches.write_batch(latest, self._deliveries, delivery or self.last_delivery() + 1)
+
+    def compact(self) -> None:
+        """Store the outcome of all deliveries so far."""
+        last = self.last_delivery()
+        if last > (batches.last_finished_batch(self.spark, self._compacted) or 0):
+            batches.write_batch(self.read(), self._compacted, last)
+
+    def last_delivery(self) -> int:
+        """The number of the last finished delivery; 0 before the first."""
+        tables = (self._deliveries, self._compacted)
+        return max(batches.last_finished_batch(self.spark, table) or 0 for table in tables)
+
+    def delivered_after(self, delivery: int) -> DataFrame:
+        """The filings of all finished deliveries after the given one."""
+        rows = read_or_empty(self.spark, self._deliveries, ddl(REVISION_COLUMNS | {BATCH: "int"}))
+        return rows.where(F.col(BATCH).between(delivery + 1, self.last_delivery())).drop(BATCH)
+
+    @property
+    def _deliveries(self) -> str:
+        return table_path(self.folder, "filings")
 
     @property
-    def _table(self) -> PartitionedTable:
-        path = table_path(self.folder, "latest_revisions")
-        schema = ddl(REVISION_COLUMNS | {_BUCKET: "int"})
-        return PartitionedTable(self.spark, path, schema, [_BUCKET])
+    def _compacted(self) -> str:
+        return table_path(self.folder, "latest_revisions")
 
 
 @dataclass(frozen=True)
@@ -73,38 +88,42 @@ class RevisedFlights:
     folder: str
 
     def create(self, clean_flights: DataFrame) -> None:
-        """Fill the table with clean flights. Filings that were merged earlier are applied again."""
-        unrevised = clean_flights.withColumn("revision_id", F.lit(None).cast("bigint"))
-        self._table.overwrite(gathered(unrevised.select(*REVISED_COLUMNS), MONTH))
-        earlier = RevisionLedger(self.spark, self.folder).read()
-        if not earlier.isEmpty():
-            self.merge(earlier)
-
-    def read(self) -> DataFrame:
-        """The table, with the ``revision_id`` that each revised row comes from."""
-        return self._table.read().select(*REVISED_COLUMNS)
+        """Fill the table with clean flights. Filings that were merged earlier still apply."""
+        self._store_version(clean_flights.withColumn("revision_id", F.lit(None).cast("bigint")), 0)
 
     def merge(self, revisions: DataFrame) -> None:
-        """Replace all rows of each revised flight by its latest filing, if that is clean.
-
-        Only the months that lose or gain a row are rewritten. Finding them reads nothing but ids.
-        """
-        table = self._table
-        table.complete_replacement()
-        latest = RevisionLedger(self.spark, self.folder).upsert(revisions)
-        revised = Lookup.of(latest.select(FLIGHT_ID))
-        new_rows = clean(latest, carry=["revision_id"])
+        """Replace all rows of each revised flight by its latest filing, if that is clean."""
+        self._ledger.upsert(revisions)
 
-        old_rows = revised.attach(table.read(), [FLIGHT_ID], "left_semi")
-        months = table.partitions_of(old_rows.unionByName(new_rows))
-        untouched = revised.attach(table.read(months), [FLIGHT_ID], "left_anti")
-        table.replace(months, untouched.unionByName(gathered(new_rows, MONTH)))
+    def read(self) -> DataFrame:
+        """The table, with the ``revision_id`` that each revised row comes from."""
+        version = batches.last_finished_batch(self.spark, self._versions)
+        stored = batches.read_batch(self.spark, self._versions, version, ddl(REVISED_COLUMNS))
+        applied = files.read_json(self.spark, self._note(version)).get("last_delivery", 0)
+        revised = Lookup.of(self._ledger.delivered_after(applied).select(FLIGHT_ID).distinct())
+        latest = revised.attach(self._ledger.read(), [FLIGHT_ID], "left_semi")
+        untouched = revised.attach(stored, [FLIGHT_ID], "left_anti")
+        return untouched.unionByName(clean(latest, carry=["revision_id"])).select(*REVISED_COLUMNS)
+
+    def compact(self) -> None:
+        """Store a new version of the table that has all filings so far worked in."""
+        with temporary(self.spark):
+            self._ledger.compact()
+            self._store_version(self.read(), self._ledger.last_delivery())
+
+    def _store_version(self, rows: DataFrame, last_delivery: int) -> None:
+        version = (batches.last_finished_batch(self.spark, self._versions) or 0) + 1
+        files.write_json(self.spark, self._note(version), {"last_delivery": last_delivery})
+        by_month = gathered(rows.select(*REVISED_COLUMNS), MONTH)
+        batches.write_batch(by_month, self._versions, version, MONTH)
+
+    def _note(self, version: int | None) -> str:
+        return files.join(self.folder, "versions", f"{version}.json")
 
     @property
-    def _table(self) -> PartitionedTable:
-        path = table_path(self.folder, "flights_clean")
-        return PartitionedTable(self.spark, path, ddl(REVISED_COLUMNS), MONTH)
-
+    def _versions(self) -> str:
+        return table_path(self.folder, "flights_clean")
 
-def _bucket() -> Column:
-    return F.pmod(F.shiftright(FLIGHT_ID, _IDS_PER_RUN_BITS), F.lit(_BUCKETS)).cast("int")
+    @property
+    def _ledger(self) -> RevisionLedger:
+        return RevisionLedger(self.spark, self.folder)

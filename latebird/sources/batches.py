@@ -31,3 +31,8 @@ def last_finished_batch(spark: SparkSession, table: str) -> int | None:
     """The highest number among the batches whose write was committed."""
     markers = files.matching(spark, files.join(files.escape_glob(table), f"{BATCH}=*", "_SUCCESS"))
     return max((int(re.search(r"(\d+)/_SUCCESS$", marker)[1]) for marker in markers), default=None)
+
+
+def read_batch(spark: SparkSession, table: str, batch: int | None, schema: str) -> DataFrame:
+    """One batch, or no rows for None."""
+    return spark.read.schema(schema).parquet(*([] if batch is None else [batch_path(table, batch)]))

@@ -5,12 +5,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from latebird.operators.feed import flight_sightings, hourly_profile
-from latebird.sources import files, tables
+from latebird.schema import FLIGHT_ID
+from latebird.sources import batches, files, tables
 from latebird.sources.batches import BATCH
 from latebird.sources.workspace import checkpoint
 from latebird.streaming.job import StreamingJob
 
-_DAY = "day"
+_HOUR = "hour"
+_SEEN_SCHEMA = f"origin string, {FLIGHT_ID} bigint, {_HOUR} bigint, {BATCH} int"
 _PROFILE_SCHEMA = """
     origin string, hour_start timestamp_ntz, messages bigint, flights bigint,
     late_messages bigint, incomplete_messages bigint
@@ -21,28 +23,39 @@ class FeedProfiler(StreamingJob):
     """Keeps volume, distinct flights, and late and incomplete messages per airport and hour.
 
     No message is too late to count, so a watermark could never release the ids that an exact
-    distinct count needs. They are kept in a table by day instead of in the executors' state,
-    and a batch recomputes only the days that it has messages for.
+    distinct count needs. They are kept in a table by hour instead of in the executors' state. A
+    batch reads the ids of its own hours only, and stores what it adds to their counts.
     """
 
     def result(self) -> DataFrame:
         """One row per origin and hour."""
-        return tables.read_or_empty(self.spark, self._table("hourly"), _PROFILE_SCHEMA).drop(_DAY)
+        added = tables.read_or_empty(self.spark, self._table("hourly"), _PROFILE_SCHEMA)
+        return hourly_profile(added)
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        return stream.writeStream.foreachBatch(self._store)
+        return self._for_each_batch(stream, self._store)
 
     def _store(self, feed: DataFrame, batch: int) -> None:
-        day = F.unix_date(F.col("hour_start").cast("date"))
-        sightings = checkpoint(flight_sightings(feed))
-        days = [row[0] for row in sightings.select(day).distinct().collect()]
-        if not days:
-            return
-
-        table = self._table("sightings")
-        by_day = sightings.withColumns({_DAY: day, BATCH: F.lit(batch)})
-        tables.overwrite_partitions(tables.gathered(by_day, [_DAY]), table, [_DAY, BATCH])
-        folders = [files.join(table, f"{_DAY}={each}") for each in days]
-        reader = self.spark.read.schema(sightings.schema).option("recursiveFileLookup", True)
-        profile = hourly_profile(reader.parquet(*folders)).withColumn(_DAY, day)
-        tables.overwrite_partitions(tables.gathered(profile, [_DAY]), self._table("hourly"), [_DAY])
+        hour = F.expr("timestampdiff(HOUR, TIMESTAMP_NTZ '1970-01-01', hour_start)")
+        sightings = checkpoint(flight_sightings(feed).withColumn(_HOUR, hour))
+        keys = ["origin", FLIGHT_ID, _HOUR]
+        earlier = self._seen_in_hours_of(sightings).where(F.col(BATCH) < batch)
+        is_new = F.isnull(BATCH).cast("bigint")
+        counted = checkpoint(sightings.join(earlier, keys, "left").withColumn("flights", is_new))
+
+        new = counted.where("flights = 1").select(*keys, F.lit(batch).alias(BATCH))
+        tables.overwrite_partitions(tables.gathered(new, [_HOUR]), self._seen, [_HOUR, BATCH])
+        batches.write_batch(hourly_profile(counted), self._table("hourly"), batch)
+
+    def _seen_in_hours_of(self, sightings: DataFrame) -> DataFrame:
+        """Name the hours' folders, so that the rest of the table is not even listed."""
+        hours = sightings.select(_HOUR).distinct().toLocalIterator()
+        folders = (files.join(self._seen, f"{_HOUR}={hour}") for (hour,) in hours)
+        stored = [folder for folder in folders if files.exists(self.spark, folder)]
+        if not stored:
+            return tables.empty_table(self.spark, _SEEN_SCHEMA)
+        return self.spark.read.schema(_SEEN_SCHEMA).option("basePath", self._seen).parquet(*stored)
+
+    @property
+    def _seen(self) -> str:
+        return self._table("seen_flights")

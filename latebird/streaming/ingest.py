@@ -21,7 +21,10 @@ _REFUSED_SCHEMA = "file_name string, status string, header_columns int, missing_
 
 
 class FileIngest(StreamingJob):
-    """Appends the files of ``watch_landing`` to the raw table and keeps monthly counts current."""
+    """Appends arriving files to the raw table and keeps monthly counts current.
+
+    The stream comes from ``watch_landing``, or holds numbered lines, all of a file in one batch.
+    """
 
     def result(self) -> DataFrame:
         """Flights, delayed flights and flights without a label, per month of flight."""
@@ -36,11 +39,12 @@ class FileIngest(StreamingJob):
         return tables.read_or_empty(self.spark, self._table("refused_files"), _REFUSED_SCHEMA)
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        return stream.writeStream.foreachBatch(self._store)
+        return self._for_each_batch(stream, self._store)
 
-    def _store(self, blocks: DataFrame, batch: int) -> None:
-        # A batch keeps its file splits, so every pass over it finds the same positions.
-        lines = number_lines(with_positions(blocks))
+    def _store(self, lines: DataFrame, batch: int) -> None:
+        if "line_no" not in lines.columns:
+            # A batch keeps its file splits, so every pass over it finds the same positions.
+            lines = number_lines(with_positions(lines))
         audit = checkpoint(csv_lines.audit_files(lines))
         flights = csv_lines.parse_flights(csv_lines.accepted_lines(lines, audit))
         refused = audit.where(~csv_lines.is_accepted())
@@ -65,7 +69,4 @@ class FileIngest(StreamingJob):
         batches.write_batch(so_far.groupBy(*MONTH).agg(*totals), self._table("monthly"), batch)
 
     def _counts_after(self, batch: int | None) -> DataFrame:
-        if batch is None:
-            return tables.empty_table(self.spark, _COUNTS_SCHEMA)
-        path = batches.batch_path(self._table("monthly"), batch)
-        return self.spark.read.schema(_COUNTS_SCHEMA).parquet(path)
+        return batches.read_batch(self.spark, self._table("monthly"), batch, _COUNTS_SCHEMA)

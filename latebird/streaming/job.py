@@ -1,6 +1,7 @@
 """What all streaming jobs have in common."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,6 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from latebird.sources import files
 from latebird.sources.tables import table_path
+from latebird.sources.workspace import temporary
 
 
 @dataclass(frozen=True)
@@ -44,5 +46,16 @@ class StreamingJob(ABC):
             query.stop()
         return self.result()
 
+    def _for_each_batch(
+        self, stream: DataFrame, store: Callable[[DataFrame, int], None]
+    ) -> DataStreamWriter:
+        """A sink whose intermediate tables last no longer than their batch."""
+
+        def store_and_tidy(rows: DataFrame, batch: int) -> None:
+            with temporary(self.spark):
+                store(rows, batch)
+
+        return stream.writeStream.foreachBatch(store_and_tidy)
+
     def _table(self, name: str) -> str:
         return table_path(self.folder, name)

@@ -7,10 +7,14 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from latebird.functions.clock import week_start
 from latebird.operators import confusion
 from latebird.session import SHUFFLE_PARTITIONS, configured
-from latebird.sources.tables import write_table
+from latebird.sources import batches
 from latebird.streaming.job import StreamingJob
 
 _STATE_PARTITIONS = 8
+_SCHEMA = """
+    model string, week_start date, tn bigint, fp bigint, fn bigint, tp bigint,
+    accuracy double, delayed_recall double
+"""
 
 
 def weekly_metrics(scored: DataFrame) -> DataFrame:
@@ -27,12 +31,15 @@ class ModelMonitor(StreamingJob):
     """Keeps each model's weekly metrics current.
 
     The state is four counters per model and week, whatever the number of flights. It needs no
-    watermark, so a late outcome still counts in its own week, and is stored whole after a batch.
+    watermark, so a late outcome still counts in its own week. Each batch stores it whole under its
+    own number, so readers always find the last finished table.
     """
 
     def result(self) -> DataFrame:
         """One row per model and week."""
-        return self.spark.read.parquet(self._table("weekly_metrics"))
+        table = self._table("weekly_metrics")
+        last = batches.last_finished_batch(self.spark, table)
+        return batches.read_batch(self.spark, table, last, _SCHEMA)
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start with few state stores, each of which is saved after every batch, however empty."""
@@ -42,5 +49,5 @@ class ModelMonitor(StreamingJob):
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         return weekly_metrics(stream).writeStream.outputMode("complete").foreachBatch(self._store)
 
-    def _store(self, metrics: DataFrame, _batch: int) -> None:
-        write_table(metrics, self._table("weekly_metrics"))
+    def _store(self, metrics: DataFrame, batch: int) -> None:
+        batches.write_batch(metrics, self._table("weekly_metrics"), batch)

@@ -21,5 +21,5 @@ class RevisionTracker(StreamingJob):
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         return stream.writeStream.foreachBatch(self._store)
 
-    def _store(self, revisions: DataFrame, _batch: int) -> None:
-        RevisionLedger(revisions.sparkSession, self.folder).upsert(revisions)
+    def _store(self, revisions: DataFrame, batch: int) -> None:
+        RevisionLedger(revisions.sparkSession, self.folder).upsert(revisions, delivery=batch + 1)

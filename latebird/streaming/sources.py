@@ -3,26 +3,27 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
+from latebird.sources import files
 from latebird.sources.landing import text_blocks
 from latebird.sources.workspace import scratch_path
 
 
 def watch_landing(
-    spark: SparkSession,
-    folder: str,
-    files_per_batch: int | None = None,
-    file_name: Column | None = None,
+    spark: SparkSession, folder: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """The lines of the files that appear in or below a folder. A file must appear whole.
+    """The lines of the files that appear in or below a folder, named by their path below it.
 
-    Where their own names do not tell files apart, ``file_name`` derives others from ``_metadata``.
+    A file must appear whole.
     """
-    reader = _reader(spark, files_per_batch)
-    return text_blocks(reader.text(folder, recursiveFileLookup=True), file_name)
+    file_system, path = files.resolve(spark, folder)
+    above = f"^[^/]*+(?://[^/]*+)?+(?:/[^/]++){{{file_system.makeQualified(path).depth()}}}/"
+    text = _reader(spark, files_per_batch).text(folder, recursiveFileLookup=True)
+    return text_blocks(text, F.regexp_replace("_metadata.file_path", above, ""))
 
 
 def watch_table(

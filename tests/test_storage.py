@@ -47,3 +47,12 @@ def test_a_cluster_must_name_a_shared_folder(master):
 def test_a_local_session_may_do_without(monkeypatch, tmp_path):
     monkeypatch.setattr("tempfile.tempdir", str(tmp_path))
     assert Path(workspace.shared_folder(session("local[*]", {}))).parent == tmp_path
+
+
+def test_temporary_tables_go_when_their_block_ends_but_its_result_stays(spark):
+    result = workspace.scratch_path(spark, "result")
+    with workspace.temporary(spark):
+        step = workspace.checkpoint(spark.range(3))
+        parts, kept = step.inputFiles(), tables.write_table(step, result)
+    assert parts and not any(files.exists(spark, part) for part in parts)
+    assert kept.count() == 3

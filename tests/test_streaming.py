@@ -1,6 +1,7 @@
 """Each streaming job is stopped in the middle of a batch, and must end up as if it had not been."""
 
 from datetime import date, datetime, timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -11,6 +12,7 @@ from latebird.ml import classifiers
 from latebird.ml.training import Split, predict_upcoming
 from latebird.operators.cleaning import clean
 from latebird.sources import batches, tables
+from latebird.sources.workspace import shared_folder
 from latebird.streaming import monitor
 from latebird.streaming.cleaning import FlightCleaner
 from latebird.streaming.feed_profile import FeedProfiler
@@ -70,7 +72,7 @@ def test_monitor_adds_late_outcomes_to_their_own_week(spark, tmp_path):
     first = scored((monday, 1, 1), (next_monday, 0, 0), (None, 1, 1))
     second = scored((date(2020, 1, 12), 1, 0), (monday, None, 1))
     job = monitor.ModelMonitor(spark, str(tmp_path / "job"))
-    assert sorted(run_with_a_failure(job, first, second, monitor, "write_table").collect()) == [
+    assert sorted(run_with_a_failure(job, first, second, batches, "write_batch").collect()) == [
         ("gbt", monday, 0, 0, 1, 1, 0.5, 0.5),
         ("gbt", next_monday, 1, 0, 0, 0, 1.0, 0.0),
     ]
@@ -81,7 +83,7 @@ def test_an_older_filing_never_replaces_a_newer_one(spark, tmp_path):
     first = filings_table(spark, [newest[0], filing(2, 2, day=1)])
     second = filings_table(spark, [filing(3, 1, day=8), *newest])
     job = RevisionTracker(spark, str(tmp_path / "job"))
-    latest = run_with_a_failure(job, first, second, tables, "overwrite_partitions")
+    latest = run_with_a_failure(job, first, second, batches, "write_batch")
     assert_same_rows(latest.collect(), filings_table(spark, newest).collect())
 
 
@@ -102,6 +104,18 @@ def test_ingest_counts_rows_under_their_own_month_and_reports_refusals(spark, tm
     assert sorted(refused.collect()) == [("c.csv", "other_columns"), ("notes.txt", "not_csv")]
 
 
+def test_ingest_tells_files_in_subfolders_apart_and_leaves_no_scratch_behind(spark, tmp_path):
+    for year in ("2023", "2024"):
+        land(tmp_path / "a b" / year, {"01.csv": csv_file([flight(), flight()])})
+    scratch = Path(shared_folder(spark).removeprefix("file:"))
+    before = set(scratch.rglob("part-*"))
+    job = FileIngest(spark, str(tmp_path / "job"))
+    job.catch_up(watch_landing(spark, str(tmp_path / "a b")))
+    names = sorted(row.file_name for row in job.flights().collect())
+    assert names == ["2023/01.csv"] * 2 + ["2024/01.csv"] * 2
+    assert set(scratch.rglob("part-*")) == before
+
+
 def test_scoring_goes_on_where_it_stopped(spark, learnable, tmp_path):
     untrained = classifiers.estimator(classifiers.LOGISTIC_REGRESSION, maxIter=2)
     model = Split.balanced(learnable).train(untrained).model
