@@ -9,8 +9,6 @@ from pyspark.sql import functions as F
 from latebird.functions.arithmetic import all_of
 from latebird.functions.sql_text import identifier, literal
 
-_GLANCE_ROWS = 1000
-
 # 2**14 registers give a standard error of 0.8%.
 _SKETCH_REGISTER_BITS = 14
 _SKETCH_MERGERS = 64
@@ -29,18 +27,8 @@ def first_places(rows: DataFrame, order: Sequence[Column | str], places: int) ->
 
 
 def schema_summary(table: DataFrame) -> DataFrame:
-    """Each column's position and type, the table's shape, and whether the column is all null.
-
-    One value settles that a column is not empty. Only the columns that show none at a first
-    glance are therefore read in full, and being mostly null they cost little.
-    """
-    names = [identifier(name) for name in table.columns]
-    flags = ", ".join(f"{name} IS NOT NULL" for name in names)
-    glance = [row[0] for row in table.selectExpr(f"array({flags})").take(_GLANCE_ROWS)]
-    verdicts = [
-        "false" if any(filled[ordinal] for filled in glance) else f"count({name}) = 0"
-        for ordinal, name in enumerate(names)
-    ]
+    """Each column's position and type, the table's shape, and whether the column is all null."""
+    verdicts = [f"count({identifier(name)}) = 0" for name in table.columns]
     declared = [f"({literal(name)}, {literal(data_type)})" for name, data_type in table.dtypes]
     return (
         table.selectExpr("count(*) AS total_rows", f"array({', '.join(verdicts)}) AS verdicts")
@@ -134,9 +122,27 @@ def distinct_estimates(table: DataFrame, keys: Mapping[str, Sequence[str]]) -> D
 def quantile_estimates(
     table: DataFrame, by: str, value: str, quantiles: Mapping[str, float], rank_error: float = 0.001
 ) -> DataFrame:
-    """Each group's size and named quantiles, from sketches that tasks build before the shuffle."""
-    estimates = F.percentile_approx(value, list(quantiles.values()), round(1 / rank_error))
-    return table.groupBy(by).agg(
-        F.count("*").alias("flights"),
-        *[estimates[index].alias(name) for index, name in enumerate(quantiles)],
+    """Each group's size and named quantiles, from sketches that tasks build before the shuffle.
+
+    A group is sketched in several parts, so that no task merges all sketches of a large one. Each
+    part is replaced by evenly spaced values of its own, and those are ranked by weight.
+    """
+    steps = round(1 / rank_error)
+    midpoints = F.expr(f"array({', '.join(f'{(step + 0.5) / steps}D' for step in range(steps))})")
+    sketched = F.percentile_approx(value, midpoints, 4 * steps)
+    stand_ins = (
+        table.withColumn("merger", F.spark_partition_id() % _SKETCH_MERGERS)
+        .groupBy(by, "merger")
+        .agg(F.count("*").alias("rows"), sketched.alias("all"))
+        .select(by, "rows", F.explode("all").alias("stand_in"))
+        .groupBy(by, "stand_in")
+        .agg(F.sum("rows").alias("weight"))
     )
+    group, weight = Window.partitionBy(by), F.sum("weight")
+    reached = weight.over(group.orderBy("stand_in")) / weight.over(group)
+    estimates = [
+        F.min(F.when(F.col("reached") >= share, F.col("stand_in"))).alias(name)
+        for name, share in quantiles.items()
+    ]
+    flights = F.expr(f"sum(weight) DIV {steps}").alias("flights")
+    return stand_ins.withColumn("reached", reached).groupBy(by).agg(flights, *estimates)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from latebird.operators.confusion import BY_MODEL, CELLS, class_metrics, confusion_counts
 from latebird.session import shuffle_width
+from latebird.sources.workspace import checkpoint
 
 _RANGE = "score_range"
 _SCORES_TO_PLACE_A_CUT = 64
@@ -45,7 +46,6 @@ def counts_and_auc(
     The area is the share of (delayed, on-time) pairs in which the delayed row scores higher,
     ties counting half. It is null if a class is absent.
     """
-    ranges = ranges or score_ranges(predictions)
     positives, negatives = F.col("tp") + F.col("fn"), F.col("tn") + F.col("fp")
     totals = [F.sum(name).alias(name) for name in (*CELLS, "distinct_scores", "pairs_won")]
 
@@ -55,7 +55,7 @@ def counts_and_auc(
         pairs_won = F.col("pairs_won") + negatives.cast("double") * higher
         return parts.withColumn("pairs_won", pairs_won).groupBy(*keys).agg(*totals)
 
-    scores = ranges.transform(confusion_counts(predictions, [*by, "score"], weight)).withColumns(
+    scores = _in_ranges(confusion_counts(predictions, [*by, "score"], weight), ranges).withColumns(
         {"distinct_scores": F.lit(1), "pairs_won": negatives / 2 * positives}
     )
     groups = merge(merge(scores, [*by, _RANGE], "score"), by, _RANGE)
@@ -100,13 +100,13 @@ def full_curve(predictions: DataFrame, ranges: Bucketizer | None = None) -> Data
     """One point per model and distinct score.
 
     ``tp`` and ``fp`` count the rows that score at least ``threshold``, out of ``all_positives``
-    and ``all_negatives``. ``is_corner`` is false if the next step just repeats this one.
+    and ``all_negatives``; ``tied`` counts those right at it. ``is_corner`` is false if the next
+    step just repeats this one.
     """
-    ranges = ranges or score_ranges(predictions)
     keys = ["model", _RANGE]
     # Left to the join below, this test would reach one side only, and each would scan by itself.
     known = predictions.where("model IS NOT NULL AND score IS NOT NULL")
-    points = ranges.transform(_class_sizes(known, ["model", "score"]))
+    points = _in_ranges(_class_sizes(known, ["model", "score"]), ranges)
     positives, negatives = F.col("positives"), F.col("negatives")
     step = F.struct(positives, negatives)
 
@@ -150,6 +150,7 @@ def full_curve(predictions: DataFrame, ranges: Bucketizer | None = None) -> Data
             F.col("score").alias("threshold"),
             "all_positives",
             "all_negatives",
+            step.alias("tied"),
             is_first.alias("is_first"),
             (is_first | ~repeats).alias("is_corner"),
         )
@@ -233,6 +234,14 @@ def _running(keys: Sequence[str], order: str) -> WindowSpec:
     return _descending(keys, order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
+def _in_ranges(counts: DataFrame, ranges: Bucketizer | None) -> DataFrame:
+    """Number the ranges of counted scores. Cuts come from the counts, so rows are scanned once."""
+    if ranges is None:
+        counts = checkpoint(counts)
+        ranges = score_ranges(counts)
+    return ranges.transform(counts)
+
+
 def _class_sizes(rows: DataFrame, keys: Sequence[str], weight: Column | int = 1) -> DataFrame:
     label = F.col("label")
     return rows.groupBy(*keys).agg(

@@ -1,17 +1,23 @@
 """Properties of query plans on which speed at scale depends."""
 
 import re
+from unittest.mock import patch
 
 import pytest
 
+from latebird.operators import roc
 from latebird.queries import cleaning, evaluation, features, landing, profiling, reports, weather
 from tests.support import physical_plan, sample_dir
 
 
 def final_plan(spark, job):
-    result = job(spark, sample_dir("sf0.001"))
+    """The plans of the result and of the counts from which a ROC job places its cuts."""
+    with patch.object(roc, "checkpoint", wraps=roc.checkpoint) as checkpoint:
+        result = job(spark, sample_dir("sf0.001"))
     result.collect()
-    return physical_plan(result)
+    return "\n".join(
+        map(physical_plan, [result, *(call.args[0] for call in checkpoint.mock_calls)])
+    )
 
 
 def test_cleaning_rules_reach_the_scan_which_reads_only_their_columns(spark):
