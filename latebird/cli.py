@@ -6,6 +6,7 @@ import logging
 import pkgutil
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from contextlib import nullcontext
 from importlib import import_module
 
 from pyspark.ml import PipelineModel
@@ -17,11 +18,13 @@ from latebird.ml.training import predict_upcoming
 from latebird.operators.cleaning import clean
 from latebird.operators.sampling import DEFAULT_SAMPLER, Sampler
 from latebird.plans.loading import RawStore
+from latebird.plans.publishing import Outputs
 from latebird.plans.revising import RevisedFlights
-from latebird.plans.run import RAW_TABLE, Run
+from latebird.plans.run import OUTPUT_SETTING, RAW_TABLE, Run
 from latebird.plans.runner import STAGES, run_stages, stage_status
 from latebird.plans.settings import Settings
-from latebird.session import get_session
+from latebird.queries.publishing import PUBLISHABLE, publish
+from latebird.session import configured, get_session
 from latebird.streaming.cleaning import FlightCleaner
 from latebird.streaming.feed_profile import FeedProfiler
 from latebird.streaming.ingest import FileIngest
@@ -66,6 +69,7 @@ def _run(options: Namespace) -> None:
         features=FeatureSpec(hash_slots=options.hash_slots),
         sampler=Sampler(options.test_share, options.seed),
         models=options.models,
+        fit_partitions=options.fit_partitions,
     )
     inputs = {RAW_TABLE: options.raw_table} if options.raw_table else {}
     stages = options.stages or [stage for stage in STAGES if not (inputs and stage == "ingest")]
@@ -97,6 +101,11 @@ def _merge(options: Namespace) -> None:
     table.merge(spark.read.parquet(options.revisions))
 
 
+def _compact(options: Namespace) -> None:
+    """Work the merged filings into a stored clean table, which makes reading it faster."""
+    RevisedFlights(get_session(), options.store).compact()
+
+
 def _score(options: Namespace) -> None:
     """Score a table of schedules with a saved model."""
     feed = get_session().read.parquet(options.schedules)
@@ -120,7 +129,15 @@ def _job(options: Namespace) -> None:
     job = ready_made_jobs().get(options.name)
     if job is None:
         raise SystemExit(f"there is no job {options.name!r}; 'latebird jobs' lists them")
-    _deliver(job(get_session(), options.data_dir), options.output)
+    spark = get_session()
+    with configured(spark, OUTPUT_SETTING, options.base) if options.base else nullcontext():
+        _deliver(job(spark, options.data_dir), options.output)
+
+
+def _publish(options: Namespace) -> None:
+    """Save the quarantine tables or final models of jobs where later jobs find them by name."""
+    for output in publish(Outputs(get_session(), options.base), options.data_dir, options.jobs):
+        print(f"{output.job}: {output.kind} {output.location}")
 
 
 def _jobs(_options: Namespace) -> None:
@@ -157,12 +174,14 @@ def _parser() -> ArgumentParser:
     run.add_argument("--hash-slots", type=int, default=HASH_SLOTS, help="slots for the categories")
     run.add_argument("--test-share", type=float, default=DEFAULT_SAMPLER.test_share)
     run.add_argument("--seed", type=int, default=DEFAULT_SAMPLER.seed, help="seed of the split")
+    run.add_argument("--fit-partitions", type=int, help="partitions of the training rows")
     run.add_argument("--models", type=json.loads, default={}, help='like {"gbt": {"maxIter": 50}}')
 
     command(_status, base="the location of the run")
     command(_load, landing="the folder of CSV files", store="the folder of the raw table")
     merge = command(_merge, revisions="a table of filings", store="the folder of the clean table")
     merge.add_argument("--start-from", help="first fill the clean table from this raw table")
+    command(_compact, store="the folder of the clean table")
 
     stream = command(_stream)
     stream.add_argument("kind", choices=STREAMS)
@@ -176,5 +195,8 @@ def _parser() -> ArgumentParser:
     job = command(_job, name="the job", data_dir="the folder of tables")
     for with_result in (score, job):
         with_result.add_argument("--output", help="write a new table here instead of showing rows")
+    job.add_argument("--base", help="keep the tables and models that the job saves below here")
+    publishing = command(_publish, data_dir="the folder of tables", base="where to save")
+    publishing.add_argument("jobs", nargs="+", choices=PUBLISHABLE)
     command(_jobs)
     return parser

@@ -14,6 +14,8 @@ from latebird.plans.settings import Settings
 from latebird.sources import files, tables
 from latebird.sources.workspace import scratch_path
 
+OUTPUT_SETTING = "spark.latebird.outputDir"
+
 RAW_TABLE = "flights_raw"
 CLEAN_TABLE = "flights_clean"
 FEATURE_TABLE = "flights_features"
@@ -47,9 +49,13 @@ class Run:
     log: logging.Logger = field(default_factory=_new_log, repr=False, compare=False)
 
     @classmethod
-    def in_workspace(cls, spark: SparkSession, **sources: Any) -> "Run":
-        """A run in a new folder of the shared workspace."""
-        return cls(spark, scratch_path(spark, "run"), **sources)
+    def of_session(cls, spark: SparkSession, **sources: Any) -> "Run":
+        """A run at the base location that the session names, or else in a new scratch folder."""
+        run = cls(
+            spark, spark.conf.get(OUTPUT_SETTING, None) or scratch_path(spark, "run"), **sources
+        )
+        run.log.info("saving below %s", run.base)
+        return run
 
     @property
     def landing_location(self) -> str:

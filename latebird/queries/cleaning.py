@@ -9,7 +9,6 @@ from latebird.plans.revising import RevisedFlights
 from latebird.plans.run import RAW_TABLE, Run
 from latebird.schema import FLIGHT_ID, TARGET
 from latebird.sources.tables import read_table, table_path
-from latebird.sources.workspace import scratch_path
 
 SCHEDULE_SQL = """year, quarter, month, dayofmonth, dayofweek, reporting_airline, origin, dest,
     crsdeptime, crsarrtime, crselapsedtime, distance, distancegroup"""
@@ -33,7 +32,7 @@ def read_clean(spark: SparkSession, data_dir: str, *carry: str) -> DataFrame:
 
 def run_from_table(spark: SparkSession, data_dir: str, raw_table: str = "flights_raw") -> Run:
     """A new run that takes one of the folder's tables as its raw table."""
-    return Run.in_workspace(spark, inputs={RAW_TABLE: table_path(data_dir, raw_table)})
+    return Run.of_session(spark, inputs={RAW_TABLE: table_path(data_dir, raw_table)})
 
 
 def _clean_and_log(run: Run) -> DataFrame:
@@ -181,7 +180,8 @@ def combine_flight_history(spark: SparkSession, data_dir: str) -> DataFrame:
         "current": read_table(spark, data_dir, "flights_raw"),
         "legacy": read_table(spark, data_dir, "flights_legacy"),
     }
-    return history.monthly_totals(history.write_history(layouts, scratch_path(spark, "history")))
+    path = Run.of_session(spark).table_path("flight_history")
+    return history.monthly_totals(history.write_history(layouts, path))
 
 
 COMBINE_FLIGHT_HISTORY_SQL = f"""
@@ -198,7 +198,7 @@ GROUP BY ALL
 
 def merge_flight_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the clean flights, then let each flight's latest filing replace, add or remove it."""
-    table = RevisedFlights(spark, scratch_path(spark, "revised"))
+    table = RevisedFlights(spark, Run.of_session(spark).output_path("revised"))
     table.create(read_clean(spark, data_dir))
     table.merge(read_table(spark, data_dir, "flight_revisions"))
     return table.read()

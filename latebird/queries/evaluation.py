@@ -6,11 +6,12 @@ from pyspark.sql import functions as F
 from latebird.functions.arithmetic import round_metric
 from latebird.ml import recalibration
 from latebird.ml.classifiers import BOOSTED_TREES
-from latebird.operators import comparison, confusion, roc
+from latebird.operators import comparison, confusion, roc, significance
 from latebird.operators.sampling import DEFAULT_SAMPLER
+from latebird.plans.run import Run
 from latebird.schema import CARRIER
 from latebird.sources.tables import export_csv, export_json, read_table
-from latebird.sources.workspace import scratch_path, store
+from latebird.sources.workspace import store
 
 WITH_PREDICTIONS_SQL = """
 WITH used AS (
@@ -97,7 +98,7 @@ def weighted_model_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
         round_metric(confusion.accuracy()).alias("accuracy"),
         *[round_metric(value).alias(f"weighted_{name}") for name, value in weighted.items()],
     )
-    return export_json(records, scratch_path(spark, "model-metrics"))
+    return export_json(records, Run.of_session(spark).output_path("model_metrics"))
 
 
 WEIGHTED_MODEL_METRICS_SQL = f"""
@@ -252,7 +253,7 @@ def recalibrate_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def prediction_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the boosted trees' first 20 predictions by flight id as CSV, for a look by eye."""
     sample = confusion.sample_predictions(_predictions(spark, data_dir), BOOSTED_TREES)
-    return export_csv(sample, scratch_path(spark, "prediction-sample"))
+    return export_csv(sample, Run.of_session(spark).output_path("prediction_sample"))
 
 
 PREDICTION_SAMPLE_SQL = f"""
@@ -261,3 +262,38 @@ SELECT row_number() OVER (ORDER BY flight_id, score, label, prediction)::INT AS
     label::INT AS label, prediction::INT AS prediction, round_even(score, 4) AS probability_delayed
 FROM used WHERE model = 'gbt' QUALIFY place <= 20
 """
+
+
+def model_auc_significance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test whether each two models' ROC areas differ by more than chance on shared flights."""
+    return significance.compare_areas(_predictions(spark, data_dir))
+
+
+def _outranked_sql(score: str) -> str:
+    """The share of the other class with a lower score, ties counting half."""
+    below = f"(PARTITION BY model_a, model_b ORDER BY {score})"
+    tied = f"(PARTITION BY model_a, model_b, {score})"
+    on_time, delayed = (
+        f"(sum({n}) OVER {below} - sum({n}) OVER {tied} / 2) / nullif(sum({n}) OVER pair, 0)"
+        for n in ("1 - label", "label")
+    )
+    return f"IF(label = 1, {on_time}, {delayed})"
+
+
+MODEL_AUC_SIGNIFICANCE_SQL = f"""
+{WITH_PREDICTIONS_SQL},
+cases AS (SELECT flight_id, label, model, max(score) AS score FROM used GROUP BY ALL),
+shared AS (
+    SELECT a.model AS model_a, b.model AS model_b, label, a.score AS score_a, b.score AS score_b
+    FROM cases a JOIN cases b USING (flight_id, label) WHERE a.model < b.model),
+placed AS (
+    SELECT *, {_outranked_sql("score_a")} AS a, {_outranked_sql("score_b")} AS b
+    FROM shared WINDOW pair AS (PARTITION BY model_a, model_b))
+SELECT model_a, model_b, count(*) FILTER (label = 1) AS positives,
+    count(*) FILTER (label = 0) AS negatives,
+    avg(a) FILTER (label = 1) AS auc_a, avg(b) FILTER (label = 1) AS auc_b,
+    sqrt(var_samp(a - b) FILTER (label = 1) / positives
+        + var_samp(a - b) FILTER (label = 0) / negatives) AS std_error,
+    abs(auc_a - auc_b) > 1.96 * std_error AS is_significant
+FROM placed GROUP BY model_a, model_b
+"""

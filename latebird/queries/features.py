@@ -12,11 +12,12 @@ from latebird.ml.classifiers import save_model
 from latebird.operators.cleaning import Rules
 from latebird.operators.feed import unseen_categories
 from latebird.operators.sampling import LABEL
+from latebird.operators.trailing import HISTORIES, TRAILING_COLUMNS, with_trailing_rates
 from latebird.plans import stages
+from latebird.plans.run import Run
 from latebird.queries.cleaning import IS_CLEAN_SQL, WITH_CLEAN_SQL, read_clean, run_from_table
 from latebird.schema import CARRIER, FLIGHT_ID
 from latebird.sources.tables import read_table
-from latebird.sources.workspace import scratch_path
 
 COMPARED_HASH_WIDTHS = (features.HASH_SLOTS, 1024, 4096, 16384)
 
@@ -69,7 +70,7 @@ def build_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def apply_fitted_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the transformation fitted to past flights, and encode the whole feed with its copy."""
-    path = scratch_path(spark, "transformation")
+    path = Run.of_session(spark).model_path(stages.FEATURE_MODEL)
     save_model(features.fit_features(read_clean(spark, data_dir)), path)
     feed = read_table(spark, data_dir, "departure_feed")
     vectors = features.apply_model(PipelineModel.load(path), feed, features.FEATURES)
@@ -155,3 +156,24 @@ SELECT feature, sum(known)::BIGINT AS known_flights, sum(fresh)::BIGINT AS new_f
     sum(IF(known = 0, q, 0)) AS unseen_share
 FROM counts GROUP BY feature HAVING known_flights > 0 AND new_flights > 0
 """
+
+
+def trailing_delay_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the last four weeks' delay rates of each clean flight's carrier, airports and route."""
+    flights = with_trailing_rates(read_clean(spark, data_dir, "flightdate"))
+    rates = flights.select(FLIGHT_ID, "flightdate", *TRAILING_COLUMNS)
+    return Run.of_session(spark).write(rates, "trailing_features")
+
+
+def _trailing_sql(name: str, keys: list[str]) -> str:
+    past = f"""FROM clean p WHERE {" AND ".join(f"p.{key} = f.{key}" for key in keys)}
+        AND f.flightdate - p.flightdate BETWEEN 1 AND 28"""
+    return f"""(SELECT count(*) {past}) AS {name}_flights,
+        (SELECT avg(arrdel15) {past}) AS {name}_delay_rate"""
+
+
+TRAILING_DELAY_FEATURES_SQL = f"""
+{WITH_CLEAN_SQL}
+SELECT flight_id, flightdate, {", ".join(map(_trailing_sql, HISTORIES, HISTORIES.values()))}
+FROM clean f
+"""

@@ -39,7 +39,7 @@ def _best_model_sql(metric: str, name: str) -> str:
 def build_run_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store one row of key facts per run, from whichever of its summaries can be read."""
     facts = summaries.run_facts(read_table(spark, data_dir, "run_artifacts"))
-    return write_table(facts, Run.in_workspace(spark).report_path("run_facts.parquet"))
+    return write_table(facts, Run.of_session(spark).report_path("run_facts.parquet"))
 
 
 RUN_REPORT_SQL = f"""

@@ -57,7 +57,7 @@ def evaluate_delay_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_all_stages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Go all the way from the landed files to the report, and sum the run up per model."""
-    run = Run.in_workspace(spark, landing=landing_table(data_dir))
+    run = Run.of_session(spark, landing=landing_table(data_dir))
     run_stages(run)
     facts = spark.read.parquet(run.report_path("run_facts.parquet")).first()
     records = [

@@ -38,7 +38,7 @@ SELECT flight_id, arrdel15::INT AS label, {DERIVED_FEATURES_SQL} FROM clean
 
 def stream_score_departures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save the linear model, then score the feed with it as announcements arrive."""
-    run = Run.in_workspace(spark)
+    run = Run.of_session(spark)
     train_standard_model(run, data_dir, LOGISTIC_REGRESSION)
     scorer = DepartureScorer(spark, run.output_path("scorer"), run.model_path(LOGISTIC_REGRESSION))
     stored = scorer.catch_up(replay_table(spark, table_path(data_dir, "departure_feed")))

@@ -29,7 +29,7 @@ UPCOMING_COLUMNS = (FLIGHT_ID, "received_at", "crsdeptime", "status", "probabili
 def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a random fifth of the clean flights as the test set, the rest as the training set."""
     flights, is_test = with_label(read_clean(spark, data_dir)), DEFAULT_SAMPLER.is_test()
-    run, parts = Run.in_workspace(spark), {TRAIN: ~is_test, TEST: is_test}
+    run, parts = Run.of_session(spark), {TRAIN: ~is_test, TEST: is_test}
     writes = [partial(run.write, flights.where(chosen), f"{n}_set") for n, chosen in parts.items()]
     stored = dict(zip(parts, concurrently(spark, writes), strict=True))
     return stack(stored, "split").select(FLIGHT_ID, LABEL, "split")
@@ -54,30 +54,30 @@ def split_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_logistic_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save the linear baseline on balanced flights, and score all clean flights."""
-    return _scored(train_standard_model(Run.in_workspace(spark), data_dir, LOGISTIC_REGRESSION))
+    return _scored(train_standard_model(Run.of_session(spark), data_dir, LOGISTIC_REGRESSION))
 
 
 def train_random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save the random forest on balanced flights, and score all clean flights."""
-    return _scored(train_standard_model(Run.in_workspace(spark), data_dir, RANDOM_FOREST))
+    return _scored(train_standard_model(Run.of_session(spark), data_dir, RANDOM_FOREST))
 
 
 def train_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save the boosted trees on balanced flights, and score all clean flights."""
-    return _scored(train_standard_model(Run.in_workspace(spark), data_dir, BOOSTED_TREES))
+    return _scored(train_standard_model(Run.of_session(spark), data_dir, BOOSTED_TREES))
 
 
 def cost_weighted_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save a linear model that weighs delays more instead of dropping on-time flights."""
     trained = training.train_weighted(read_clean(spark, data_dir))
-    _save(Run.in_workspace(spark), "cost_weighted", trained)
+    _save(Run.of_session(spark), "cost_weighted", trained)
     return _scored(trained, WEIGHT)
 
 
 def delay_severity_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save a model of how late a flight will be, and give its four probabilities."""
     trained = training.train_severity(read_clean(spark, data_dir, "arrdelay"))
-    _save(Run.in_workspace(spark), "severity", trained)
+    _save(Run.of_session(spark), "severity", trained)
     return training.predict_severity(trained.model, trained.flights).selectExpr(
         FLIGHT_ID, f"{LABEL} AS severity", ROLE, "p0", "p1", "p2", "p3", "prediction"
     )
@@ -90,7 +90,7 @@ def sequence_delay_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     departed = read_table(spark, data_dir, "flights_raw")
     model, flights = train_sequence_model(read_clean(spark, data_dir, "flightdate"), departed)
-    model.save(spark, Run.in_workspace(spark).model_path("sequence"))
+    model.save(spark, Run.of_session(spark).model_path("sequence"))
     answers = ["schedule_probability", "probability", "prediction"]
     return model.predict(flights).select(FLIGHT_ID, LABEL, ROLE, "preceding_flights", *answers)
 
@@ -104,7 +104,7 @@ def schedule_part_importances(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forest_feature_importances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the random forest and name the 15 slots that its splits gain most from."""
-    run = Run.in_workspace(spark)
+    run = Run.of_session(spark)
     forest = Split.balanced(read_clean(spark, data_dir)).train(classifiers.estimator(RANDOM_FOREST))
     stages.store_feature_names(run, DEFAULT_SPEC.limited_to(forest.flights.columns))
     return stages.store_importances(run, forest.model.stages[-1])
@@ -112,7 +112,7 @@ def forest_feature_importances(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_upcoming_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the boosted trees with their features; store the loaded copy's verdict on the feed."""
-    run = Run.in_workspace(spark)
+    run = Run.of_session(spark)
     train_standard_model(run, data_dir, BOOSTED_TREES)
     model = PipelineModel.load(run.model_path(BOOSTED_TREES))
     scored = training.predict_upcoming(model, read_table(spark, data_dir, "departure_feed"))
@@ -132,8 +132,8 @@ def forward_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 def cross_validated_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
     """Try five model settings on three folds, and save the best after refitting it on all."""
     tuning = validation.cross_validate(read_clean(spark, data_dir))
-    path = Run.in_workspace(spark).model_path(tuning.best_candidate)
-    classifiers.save_model(tuning.best_model, path)
+    if tuning.best_model:
+        classifiers.save_model(tuning.best_model, Run.of_session(spark).model_path("tuned"))
     return tuning.results
 
 

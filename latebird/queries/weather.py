@@ -51,7 +51,7 @@ def weather_delay_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save the linear model with and without weather, and score every flight by both."""
     flights = read_clean(spark, data_dir, "flightdate")
     comparison = compare_with_weather(flights, read_table(spark, data_dir, "weather_reports"))
-    run = Run.in_workspace(spark)
+    run = Run.of_session(spark)
     models = {"schedule_only": comparison.schedule_model, "with_weather": comparison.weather_model}
     saves = [partial(save_model, models[name], run.model_path(name)) for name in models]
     concurrently(spark, saves)
