@@ -37,9 +37,9 @@ _SLICES_COUNTED_AT_ONCE = 32
 class Training:
     """The size of a model and the layout of its training, which is the same on any cluster.
 
-    There are ``width`` squared symbols, 255 squared at most, and two to the ``row_bits`` rows of
-    weights for each feature. Every text is learned from once, in one of ``rounds`` rounds, each of
-    which has at least ``min_shards`` shards of up to about ``shard_tokens`` tokens.
+    There are ``width`` squared symbols, for an even width below 256, and two to the ``row_bits``
+    rows of weights for each feature. Every text is learned from once, in one of ``rounds`` rounds,
+    each of which has at least ``min_shards`` shards of up to about ``shard_tokens`` tokens.
     """
 
     width: int = 32

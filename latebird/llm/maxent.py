@@ -113,10 +113,13 @@ class MaxEnt:
         np.add.at(uses, rows.ravel(), 1.0)
         after = uses[rows]
         rates = (-1 / (np.sqrt(after + 16) / _STEP_SIZE + after - before)).astype(np.float32)
-        width = weights.shape[1]
+        # Two floats are added at once as a complex number. The view also matters because numpy
+        # takes a path ten times slower for an array whose type object came out of a pickle.
+        pairs = weights.view(np.complex64)
         for own_rows, own_rates in zip(rows, rates, strict=True):
-            cells = own_rows[:, None] * width + np.arange(width)
-            np.add.at(weights.ravel(), cells.ravel(), (own_rates[:, None] * gradient).ravel())
+            cells = own_rows[:, None] * pairs.shape[1] + np.arange(pairs.shape[1])
+            moves = (own_rates[:, None] * gradient).view(np.complex64)
+            np.add.at(pairs.ravel(), cells.ravel(), moves.ravel())
 
     def _examples(self, stream: np.ndarray, positions: np.ndarray) -> tuple[np.ndarray, ...]:
         """Two softmax steps per position: their rows by feature, row of bias, and true outcome."""
