@@ -59,22 +59,37 @@ def null_counts(table: DataFrame, columns: Iterable[str]) -> DataFrame:
     )
 
 
-def value_counts(table: DataFrame, column: str) -> DataFrame:
-    """The ``flights`` per value of a column. Null and NaN are values like any other."""
-    return table.groupBy(column).agg(F.count("*").alias("flights"))
+def tally(table: DataFrame, by: Sequence[str], nullable: Iterable[str]) -> DataFrame:
+    """The ``flights`` per combination of values, and their ``nulls`` in each nullable column.
+
+    With ``flights`` as the weight, it stands in for the table in several profiles of one scan.
+    """
+    nulls = F.struct(*[F.count_if(F.isnull(name)).alias(name) for name in nullable])
+    return table.groupBy(*by).agg(F.count("*").alias("flights"), nulls.alias("nulls"))
 
 
-def value_shares(table: DataFrame, column: str) -> DataFrame:
+def value_counts(table: DataFrame, column: str, weight: str | None = None) -> DataFrame:
+    """The ``flights`` per value of a column. Null and NaN are values like any other.
+
+    A row is one flight, or as many as its ``weight`` column says.
+    """
+    flights = F.sum(weight) if weight else F.count("*")
+    return table.groupBy(column).agg(flights.alias("flights"))
+
+
+def value_shares(table: DataFrame, column: str, weight: str | None = None) -> DataFrame:
     """Value counts with their ``pct`` of all rows. The total comes from the same shuffle."""
-    counts = value_counts(table, column)
+    counts = value_counts(table, column, weight)
     total = counts.agg(F.sum("flights")).scalar()
     return counts.withColumn("pct", 100 * F.col("flights") / total)
 
 
-def top_values(table: DataFrame, column: str, places: int = 10) -> DataFrame:
+def top_values(
+    table: DataFrame, column: str, places: int = 10, weight: str | None = None
+) -> DataFrame:
     """The most frequent values. Ties go to the lesser value, and null comes last."""
     order = [F.desc("flights"), F.asc_nulls_last(column)]
-    return first_places(value_counts(table, column), order, places)
+    return first_places(value_counts(table, column, weight), order, places)
 
 
 def class_balance(labelled: DataFrame, label: str) -> DataFrame:

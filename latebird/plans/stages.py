@@ -193,18 +193,19 @@ def store_importances(run: Run, forest: Model) -> DataFrame:
 
 def _profile(run: Run, loaded: DataFrame) -> dict[str, object]:
     """Store how labels, months and carriers are distributed; return shape, nulls and schema."""
+    tally = checkpoint(profiling.tally(loaded, [TARGET, "month", CARRIER], KEY_COLUMNS))
     distributions = {
-        "target_distribution": profiling.value_shares(loaded, TARGET),
-        "monthly_distribution": profiling.value_counts(loaded, "month"),
-        "top_carriers": profiling.top_values(loaded, CARRIER),
+        "target_distribution": profiling.value_shares(tally, TARGET, weight="flights"),
+        "monthly_distribution": profiling.value_counts(tally, "month", weight="flights"),
+        "top_carriers": profiling.top_values(tally, CARRIER, weight="flights"),
     }
     writes = [partial(run.write_output, rows, name) for name, rows in distributions.items()]
-    count_nulls = profiling.null_counts(loaded, KEY_COLUMNS).collect
-    key_columns, *_ = concurrently(run.spark, [count_nulls, *writes])
+    totals = tally.select("flights", "nulls.*").groupBy().sum().toDF("flights", *KEY_COLUMNS)
+    (total_rows, *nulls), *_ = concurrently(run.spark, [totals.fillna(0).first, *writes])
     return {
-        "total_rows": key_columns[0].total_rows,
+        "total_rows": total_rows,
         "total_cols": len(loaded.columns),
-        "null_counts": {column.column_name: column.null_rows for column in key_columns},
+        "null_counts": dict(zip(KEY_COLUMNS, nulls, strict=True)),
         "schema": dict(loaded.dtypes),
     }
 

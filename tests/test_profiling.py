@@ -36,6 +36,16 @@ def test_profiles_of_a_table_without_rows(spark):
     assert profiling.value_shares(empty, "a").collect() == []
 
 
+def test_a_tally_gives_the_profiles_of_its_table(spark):
+    rows = table(spark, "a double, b int", [(1.0, 7), (NAN, 7), (NAN, 7), (None, None)] * 2)
+    tally = profiling.tally(rows, ["a", "b"], ["a"])
+    for profile in (profiling.value_counts, profiling.value_shares, profiling.top_values):
+        weighted = profile(tally, "a", weight="flights")
+        assert weighted.dtypes == profile(rows, "a").dtypes
+        assert_same_rows(weighted.collect(), profile(rows, "a").collect())
+    assert sorted(tally.select("flights", "nulls.a").collect()) == [(2, 0), (2, 2), (4, 0)]
+
+
 def test_null_and_nan_have_shares_of_their_own(spark):
     rows = table(spark, "a double", [(1.0,), (NAN,), (NAN,), (None,)])
     shares = profiling.value_shares(rows, "a").collect()
