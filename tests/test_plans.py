@@ -5,7 +5,7 @@ from unittest.mock import patch
 
 import pytest
 
-from latebird.operators import roc
+from latebird.operators import csv_lines, roc
 from latebird.queries import cleaning, evaluation, features, landing, profiling, reports, weather
 from tests.support import physical_plan, sample_dir
 
@@ -57,6 +57,13 @@ def test_work_on_single_rows_needs_neither_a_shuffle_nor_python(spark, job):
     assert not re.search("Exchange|Python", final_plan(spark, job))
 
 
+def test_audit_sorts_no_text_and_fetches_headers_from_the_top_of_files(spark):
+    with patch.object(csv_lines, "checkpoint", wraps=csv_lines.checkpoint) as checkpoint:
+        audit = landing.landing_file_audit(spark, sample_dir("sf0.001"))
+    assert "Sort" not in physical_plan(checkpoint.call_args.args[0])
+    assert "LessThanOrEqual(line_no" in physical_plan(audit)
+
+
 def test_inference_parses_each_line_once(spark):
     assert final_plan(spark, landing.infer_csv_schema).count("from_csv") == 1
 
