@@ -4,12 +4,17 @@ Each stage takes a session, the documents that the stage before it kept, and the
 All but the last return the columns that they were given. An empty table stays empty throughout.
 """
 
+from argparse import ArgumentParser
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from latebird.llm import byte_bpe, language_id, minhash, mixing, secret_scan
 from latebird.llm.queries import TRAINING_MIXTURE
 from latebird.llm.rows import packed, unpacked
+from latebird.session import configured, get_session
+from latebird.sources import files
 from latebird.sources.tables import read_table, table_path, write_table
 from latebird.sources.workspace import scratch_path, temporary
 
@@ -64,9 +69,13 @@ def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return unpacked(coded.withColumns(checks), "token_ids", *checks).drop("text")
 
 
+def _batch_bytes(spark: SparkSession) -> str:
+    return spark.conf.get(_BATCH_BYTES_SETTING, "4m")
+
+
 def _send_small_batches(spark: SparkSession) -> None:
     """Unless the session says otherwise, hand Python little text at a time, to save memory."""
-    spark.conf.set(_BATCH_BYTES_SETTING, spark.conf.get(_BATCH_BYTES_SETTING, "4m"))
+    spark.conf.set(_BATCH_BYTES_SETTING, _batch_bytes(spark))
 
 
 STAGES = [
@@ -78,15 +87,45 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+def run(
+    spark: SparkSession, sf_dir: str, output: str | None = None, start_at: str | None = None
+) -> DataFrame:
     """Apply the stages to a folder's ``documents``, and return the last stage's table.
 
     Each stage's result is stored as ``<stage>.parquet`` in ``output``, by default a new folder of
-    the shared workspace, and read from there by the next.
+    the shared workspace, and read from there by the next. A run that has stopped goes on with
+    ``start_at``, the name of a stage whose predecessor has finished.
     """
     output = output or scratch_path(spark, "corpus")
-    docs = read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        with temporary(spark):
-            docs = write_table(stage(spark, docs, sf_dir), table_path(output, name))
+    names = [name for name, _ in STAGES]
+    first = names.index(start_at) if start_at else 0
+    if first == 0:
+        docs = read_table(spark, sf_dir, "documents")
+    elif files.exists(spark, files.join(table_path(output, names[first - 1]), "_SUCCESS")):
+        docs = read_table(spark, output, names[first - 1])
+    else:
+        raise FileNotFoundError(f"{output} holds no finished result of {names[first - 1]}")
+
+    with configured(spark, _BATCH_BYTES_SETTING, _batch_bytes(spark)):
+        for name, stage in STAGES[first:]:
+            with temporary(spark):
+                docs = write_table(stage(spark, docs, sf_dir), table_path(output, name))
     return docs
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the pipeline from the command line, and print how many rows each stage has left."""
+    parser = ArgumentParser(description="Turn raw documents into a tokenised training mixture.")
+    parser.add_argument("data_dir", help="the folder that holds documents.parquet")
+    parser.add_argument("output", help="the folder for each stage's table")
+    parser.add_argument("--start-at", choices=dict(STAGES), help="reuse the stages before this one")
+    options = parser.parse_args(arguments)
+    spark = get_session("corpus-pipeline")
+    run(spark, options.data_dir, options.output, options.start_at)
+    for name, _ in STAGES:
+        if files.exists(spark, table_path(options.output, name)):
+            print(f"{name}: {read_table(spark, options.output, name).count()} rows")
+
+
+if __name__ == "__main__":
+    main()
