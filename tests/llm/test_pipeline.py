@@ -3,7 +3,7 @@ import pytest
 import corpus_pipeline
 from latebird.sources.tables import read_table
 from tests.llm.made_up import documents, edited, prose, with_clashing_columns
-from tests.support import folder_of, values
+from tests.support import assert_same_rows, folder_of, values
 
 
 @pytest.fixture(scope="module")
@@ -49,7 +49,16 @@ def test_the_mixture_is_what_gets_tokenised(stages):
     assert all(values(stages["byte_bpe"], "round_trip"))
 
 
-def test_empty_table_stays_empty(spark, tmp_path):
-    assert corpus_pipeline.run(
-        spark, folder_of(tmp_path, documents=documents(spark, []))
-    ).count() == 0
+def test_a_stopped_run_goes_on_to_the_same_result(spark, stages, tmp_path, capsys):
+    folder = folder_of(tmp_path, secret_scan=stages["secret_scan"])
+    with pytest.raises(FileNotFoundError, match="mixing"):
+        corpus_pipeline.run(spark, folder, folder, start_at="byte_bpe")
+    corpus_pipeline.main([folder, folder, "--start-at", "mixing"])
+    assert_same_rows(read_table(spark, folder, "byte_bpe").collect(), stages["byte_bpe"].collect())
+    assert "secret_scan: 62 rows" in capsys.readouterr().out
+
+
+def test_empty_table_stays_empty_and_the_session_keeps_its_settings(spark, tmp_path):
+    folder, settings = folder_of(tmp_path, documents=documents(spark, [])), spark.conf.getAll
+    assert corpus_pipeline.run(spark, folder).count() == 0
+    assert spark.conf.getAll == settings
