@@ -10,6 +10,7 @@ score from below and above. A query stops once no candidate outside its best k c
 import math
 from collections.abc import Iterator
 from functools import partial
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -22,22 +23,21 @@ from latebird.session import shuffle_width
 
 _QUERIES_AT_ONCE = 64
 _SHRINK_PER_ROUND = 4
-_HIT_COLUMNS = ("query_id", "vec_id", "score")
+_LONG = np.iinfo(np.int64)
+# The excess is the part of a score that lies beyond the range of a long.
+_HIT_SCHEMA = "query_id long, vec_id long, score long, excess double"
+_HIT = np.dtype([("query_id", "i8"), ("vec_id", "i8"), ("score", "i8"), ("excess", "f8")])
 
 
 def quantise(embeddings: DataFrame, scale: int = 1024) -> DataFrame:
     """Each ``vec_id`` with its ``embedding`` as an integer ``vector``: floor(scale * component).
 
-    Left out are rows without an id, vectors that are null or hold a null or non-finite component,
-    and those so long that their product with themselves would not fit into 63 bits.
+    Left out are rows without an id, and vectors that are null or hold a null or non-finite
+    component. A component beyond the range of a long becomes the nearest long.
     """
-    scaled = F.transform("embedding", lambda component: component.cast("double") * scale)
-    square = F.aggregate(scaled, F.lit(0.0), lambda total, each: total + (F.abs(each) + 1) ** 2)
+    vector = F.transform("embedding", lambda component: F.floor(component.cast("double") * scale))
     usable = embeddings.where(F.col("vec_id").isNotNull() & is_finite("embedding"))
-    return usable.where(square < 2.0**63).select(
-        F.col("vec_id").cast("long"),
-        F.transform(scaled, lambda each: F.floor(each)).alias("vector"),
-    )
+    return usable.select(F.col("vec_id").cast("long"), vector.alias("vector"))
 
 
 def search(
@@ -48,7 +48,8 @@ def search(
     Both tables come from ``quantise``. Ties go to the smaller ``vec_id``, a query never finds its
     own id, and it gets all candidates if there are fewer than k. Components that the shorter of
     two vectors lacks count as zero. Repeated candidates are ranked one after another, and queries
-    with the same id share one ranking. ``block_rows`` has no effect on the result.
+    with the same id share one ranking. A score beyond the range of a long is ranked in double
+    precision and reported as the nearest long. ``block_rows`` only sets the size of a task.
     """
     query_blocks, candidate_blocks = (
         max(1, math.ceil(rows.count() / block_rows)) for rows in (queries, candidates)
@@ -69,9 +70,10 @@ def search(
     hits = (
         asking.groupBy(*tile)
         .cogroup(offered.groupBy(*tile))
-        .applyInArrow(partial(_search_block, k), "query_id long, vec_id long, score long")
+        .applyInArrow(partial(_search_block, k), _HIT_SCHEMA)
     )
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), F.desc("excess"), "vec_id")
+    rank = F.row_number().over(best_first)
     return hits.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
@@ -120,21 +122,45 @@ def _read_inwards(candidates: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarr
 
 
 def _search_block(k: int, asking: pa.Table, offered: pa.Table) -> pa.Table:
-    hits = [np.empty((len(_HIT_COLUMNS), 0), np.int64)]
+    """Search in doubles, and in slow big integers only for the pairs with an outsized vector."""
+    hits = [np.empty(0, _HIT)]
     if len(asking) and len(offered):
         query_ids, ids = asking["vec_id"].to_numpy(), offered["vec_id"].to_numpy()
-        queries, candidates = _exact_matrices(asking["vector"], offered["vector"])
-        for row, left, _ in contenders(queries, candidates, query_ids[:, None] == ids, k):
-            scores = (candidates[left] @ queries[row]).astype(np.int64)
-            best = np.lexsort((ids[left], -scores))[:k]
-            hits.append([np.full(len(best), query_ids[row]), ids[left[best]], scores[best]])
-    return pa.table(list(np.concatenate(hits, axis=1)), list(_HIT_COLUMNS))
-
-
-def _exact_matrices(queries: pa.ChunkedArray, candidates: pa.ChunkedArray) -> list[np.ndarray]:
-    """Both as matrices of one width: doubles if no bound gets rounded, else big integers."""
+        queries, candidates = _matrices(asking["vector"], offered["vector"])
+        for outsized in product((False, True), repeat=2):
+            asks = _is_outsized(queries) == outsized[0]
+            meets = _is_outsized(candidates) == outsized[1]
+            if asks.any() and meets.any():
+                number = object if any(outsized) else np.float64
+                parts = queries[asks].astype(number), candidates[meets].astype(number)
+                hits += _best_hits(k, query_ids[asks], ids[meets], *parts)
+    found = np.concatenate(hits)
+    return pa.table({name: found[name] for name in _HIT.names})
+
+
+def _best_hits(
+    k: int, query_ids: np.ndarray, ids: np.ndarray, queries: np.ndarray, candidates: np.ndarray
+) -> Iterator[np.ndarray]:
+    """Resolve the final scores of each query's contenders, and keep the best k."""
+    for row, left, _ in contenders(queries, candidates, query_ids[:, None] == ids, k):
+        scores = candidates[left] @ queries[row]
+        best = np.lexsort((ids[left], -np.unique(scores, return_inverse=True)[1]))[:k]
+        fitting = scores[best].clip(_LONG.min, _LONG.max)
+        hits = np.empty(len(best), _HIT)
+        hits["query_id"], hits["vec_id"] = query_ids[row], ids[left[best]]
+        hits["score"], hits["excess"] = fitting, scores[best] - fitting
+        yield hits
+
+
+def _matrices(queries: pa.ChunkedArray, candidates: pa.ChunkedArray) -> list[np.ndarray]:
+    """Both as matrices of one width."""
     values, lengths = flattened(pa.concat_arrays([*queries.chunks, *candidates.chunks]))
     matrix = np.zeros((len(lengths), max(1, lengths.max())), np.int64)
     matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = values
-    fits_doubles = 4 * matrix.shape[1] * int(np.abs(matrix).max()) ** 2 < 2**53
-    return np.split(matrix.astype(np.float64 if fits_doubles else object), [len(queries)])
+    return np.split(matrix, [len(queries)])
+
+
+def _is_outsized(vectors: np.ndarray) -> np.ndarray:
+    """The rows with a component so large that doubles might round a bound on their scores."""
+    limit = math.isqrt(2**53 // (4 * vectors.shape[1]))
+    return ((vectors >= limit) | (vectors <= -limit)).any(axis=1)

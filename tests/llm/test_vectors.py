@@ -52,13 +52,17 @@ def test_odd_vectors_link_with_nothing_and_repeated_rows_with_each_other(spark):
     assert_same_rows(found.collect(), alone + linked)
 
 
+def as_long(number: float) -> int:
+    return max(-(2**63), min(math.floor(number), 2**63 - 1))
+
+
 def best_by_brute_force(rows: list[tuple], k: int, every: int) -> list[tuple]:
-    vectors = [(i, [math.floor(1024 * float(np.float32(x))) for x in vector]) for i, vector in rows]
+    vectors = [(i, [as_long(1024 * float(np.float32(x))) for x in vector]) for i, vector in rows]
     hits = []
     for asking, query in dict(vectors).items():
         scores = [(-sum(a * b for a, b in zip(query, v)), i) for i, v in vectors if i != asking]
         best = enumerate(sorted(scores)[:k] if asking % every == 0 else [], 1)
-        hits += [(asking, rank, i, -score) for rank, (score, i) in best]
+        hits += [(asking, rank, i, as_long(-score)) for rank, (score, i) in best]
     return hits
 
 
@@ -67,8 +71,8 @@ def test_search_equals_brute_force_with_ties_and_odd_rows(spark, block_rows):
     random = np.random.default_rng(1)
     coarse = [*random.integers(-1, 2, size=(150, 6)).tolist(), [0] * 6, [], [5.0], [-1e-9] * 9]
     rows = list(enumerate(coarse + random.normal(size=(150, 6)).tolist()))
-    rows += [(400, [2e6, -1e6]), (401, [2e6, -1e6 + 0.125]), rows[200], rows[201]]
-    left_out = [*enumerate([*UNUSABLE, [1e30]], 500), (None, [1.0])]
+    rows += [(400, [2e6, -1e6]), (401, [2e6, -1e6 + 0.125]), rows[200], rows[201], (504, [1e30])]
+    left_out = [*enumerate(UNUSABLE, 500), (None, [1.0])]
     vectors = top_k.quantise(with_clashing_columns(table(spark, EMBEDDINGS, rows + left_out)))
     found = top_k.search(vectors.where("vec_id % 10 = 0"), vectors, 10, block_rows)
     assert_same_rows(found.collect(), best_by_brute_force(rows, 10, 10))
@@ -107,3 +111,18 @@ def test_empty_tables_stay_empty(spark):
 )
 def test_sample_embeddings_match_sql(spark, job, sql):
     assert_matches_sql(job(spark, sample_dir("sf0.1")), sql, sample_dir("sf0.1"))
+
+
+@pytest.mark.parametrize("block_rows", [2, 4096])
+def test_outsized_vectors_take_part_and_are_ranked_by_their_true_scores(spark, block_rows):
+    sizes = [1.0, 2.0**22, 2.0**45, 2.0**50, -(2.0**100), 0.5]
+    rows = [(vec_id, [size, 0.0], 1) for vec_id, size in enumerate(sizes)]
+    vectors = top_k.quantise(table(spark, EMBEDDINGS, rows))
+    found = top_k.search(vectors.where("vec_id = 0"), vectors, 10, block_rows)
+    assert sorted(found.drop("query_id").collect()) == [
+        (1, 3, 2**63 - 1),
+        (2, 2, 2**63 - 1),
+        (3, 1, 2**42),
+        (4, 5, 2**19),
+        (5, 4, -(2**63)),
+    ]
