@@ -36,7 +36,7 @@ class Salter:
         half_a_task = counts.agg(F.sum("count")).scalar() / (2 * shuffle_width(keys.sparkSession))
         salt_count = F.ceil(F.col("count") / half_a_task).cast("int").alias(_SALT_COUNT)
         frequent = counts.select(_KEY_HASH, salt_count).where(F.col(_SALT_COUNT) > 1)
-        return cls(checkpoint(frequent), [field.dataType for field in keys.schema])
+        return cls(checkpoint(frequent), [field.dataType for field in keys.schema.toNullable()])
 
     def spread(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Give each row one of its key's salts.

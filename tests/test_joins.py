@@ -122,3 +122,9 @@ def test_a_history_holds_only_departures_that_had_happened(spark):
     joined = with_preceding_departures(raw_table(spark, [asked]), departed, 3, 600)
     (history,) = values(joined, PRECEDING)
     assert [step and step[1:] for step in history] == [None, (2, 0.5, 13.0), (1, 1.0, 59.0)]
+
+
+def test_struct_keys_match_whether_or_not_their_fields_may_be_null(spark, either_join):
+    facts = spark.range(3).selectExpr("struct(id) AS key")
+    stored = table(spark, "key struct<id: bigint>, name string", [({"id": 1}, "one")])
+    assert values(Lookup.of(stored).attach(facts, ["key"]), "name") == ["one"]
