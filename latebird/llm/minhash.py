@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from latebird.llm import batches, components, tiles
+from latebird.llm import batches, components, sieve, tiles
 from latebird.llm.components import local_stars
 from latebird.llm.rows import document_key, packed, unpacked
 from latebird.llm.tiles import must_meet
@@ -146,8 +146,8 @@ def deduplicate(
     stays = (F.col("key") == F.col("first_key")).alias("stays")
     affected = Lookup.of(counts.where("key != first_key OR n > 1").select("key", stays))
     rows = packed(docs, key=document_key("text"))
-    untouched = affected.attach(rows, ["key"], "left_anti")
-    repeated = Lookup.of(affected.rows.where("stays")).attach(rows, ["key"], "left_semi")
+    untouched = sieve.unmatched(rows, affected, "key")
+    repeated = sieve.matched(rows, Lookup.of(affected.rows.where("stays").select("key")), "key")
     return unpacked(untouched.unionByName(repeated.dropDuplicates(["key"])))
 
 
@@ -289,7 +289,7 @@ class _LinkSearch:
         """Fetch the full sets of the tiles' members, and link those that are similar enough."""
         tiled = store(tiled.select("group", "tile", "node"), "to-confirm")
         wanted = self.nodes.select("node", "first_id.key").join(tiled, "node", "left_semi")
-        texts = Lookup.of(wanted).attach(self.texts, ["key"]).dropDuplicates(["node"])
+        texts = sieve.matched(self.texts, Lookup.of(wanted), "key").dropDuplicates(["node"])
         shingles = batches.computed(self.similarity.shingle_sets, F.col("text"), "array<long>")
         sets = texts.select("node", F.lit(tiles.BOTH).alias("side"), shingles.alias("shingles"))
         confirm = self.similarity.confirmed_links

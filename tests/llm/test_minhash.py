@@ -62,7 +62,7 @@ def test_sample_documents_match_sql(spark):
     assert_matches_sql(queries.text_duplicates(spark, folder), queries.TEXT_DUPLICATES_SQL, folder)
 
 
-def test_one_row_of_each_group_stays_despite_null_and_repeated_ids(spark):
+def test_one_row_of_each_group_stays_despite_null_and_repeated_ids(spark, either_join):
     a, b, c = prose(1, 100), prose(2, 100), prose(3, 100)
     rows = [
         (5, a), (5, a), (5, b), (7, edited(a, 1, 1)), (None, a), (None, c), (None, c), (9, None)
