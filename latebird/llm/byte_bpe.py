@@ -12,6 +12,7 @@ from array import array
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import filterfalse
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +28,20 @@ from latebird.llm.rows import ROW, packed, unpacked
 # The pattern that cuts a text into pre-tokens for the 50k byte-level vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# The letters and numbers that came after Unicode 16. To tiktoken they are still plain symbols, so
+# they are split as such, and a text's ids do not change with the version of the regex package.
+LATER_LETTERS = """
+    0558 058B-058C 088F 0C5C 0CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D
+    107BB-107BF 10940-10959 10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DE0-11DE9 11DF1 1246F
+    12475-1247F 12550-12686 16EA0-16EB8 16EBB-16ED3 16FF2-16FF6 187F8-187FF 18CD6-18CDA 18D09-18D20
+    18D80-18DF2 18E00-19191 191A0-191D2 1B123-1B128 1B168 1D6A6 1DF1F-1DF24 1DF2B-1DF81 1DF90-1DF96
+    1DFCD-1DFFF 1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5 1E6E7-1E6ED 1E6F0-1E6F4 1E6FE-1E6FF 2B73A-2B73F
+    2B81E 2CEA2-2CEAD 323B0-33479 3D000-3FC3F
+"""
+_LATER_LETTER = regex.compile(
+    "[%s]" % regex.sub(r"\s*(\w+)\s*", lambda code: chr(int(code[1], 16)), LATER_LETTERS)
+)
+
 # Byte b is written as the character U+0100 + b, a letter that SentencePiece gives no meaning.
 _TO_PIECE = {byte: 0x100 + byte for byte in range(256)}
 _TO_BYTE = {character: byte for byte, character in _TO_PIECE.items()}
@@ -110,10 +125,18 @@ class _Codec:
         self._pattern = regex.compile(pattern)
         self._known: dict[str, bytes] = {}
         self._known_bytes = 0
+        self._has_later_letters = False
 
     def encode(self, texts: pa.Array) -> pa.Array:
-        split = [self._pattern.findall(text.decode(errors="replace")) for text in texts.to_pylist()]
-        self._learn(set().union(*split))
+        plain = [text.decode(errors="replace") for text in texts.to_pylist()]
+        split = list(map(self._pattern.findall, plain))
+        new = self._unknown(split)
+        # Later letters are rare, so only the distinct pre-tokens are searched for them.
+        self._has_later_letters = bool(_LATER_LETTER.search("".join(filterfalse(str.isascii, new))))
+        if self._has_later_letters:
+            split = list(map(self._split_later_letters, plain))
+            new = self._unknown(split)
+        self._learn(new)
         packed_ids = [b"".join(map(self._known.__getitem__, pre_tokens)) for pre_tokens in split]
         return batches.list_of([np.frombuffer(ids, np.int32) for ids in packed_ids])
 
@@ -134,10 +157,17 @@ class _Codec:
             decoded=self.decode(id_lists),
         )
 
-    def _learn(self, pre_tokens: set[str]) -> None:
-        if self._known_bytes > _REMEMBERED_BYTES:
+    def _split_later_letters(self, text: str) -> list[str]:
+        as_symbols = _LATER_LETTER.sub("\ufffd", text)
+        return [text[match.start() : match.end()] for match in self._pattern.finditer(as_symbols)]
+
+    def _unknown(self, split: list[list[str]]) -> list[str]:
+        """The pre-tokens to learn. Ones with a later letter are forgotten, so that they show up."""
+        if self._known_bytes > _REMEMBERED_BYTES or self._has_later_letters:
             self._known, self._known_bytes = {}, 0
-        new = list(pre_tokens.difference(self._known))
+        return list(set().union(*split).difference(self._known))
+
+    def _learn(self, new: list[str]) -> None:
         pieces = [_as_piece(pre_token.encode()) for pre_token in new]
         id_lists = self._processor.encode(pieces, num_threads=1)
         self._known.update(zip(new, (array("i", ids).tobytes() for ids in id_lists), strict=True))
