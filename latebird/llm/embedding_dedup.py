@@ -1,10 +1,13 @@
 """Near-duplicate embeddings by an exact range join on the unit sphere.
 
 A cosine of at least c is a distance of at most sqrt(2 - 2c) between unit vectors. Sampled pivots
-cut each label's vectors into cells. A vector also visits the cells that, by the triangle
-inequality, could hold a partner, and then every cell is joined on its own (Das Sarma, He and
-Chaudhuri, "ClusterJoin", 2014). Clustered vectors visit few cells. Vectors that fill many
-dimensions evenly visit about half of their label's, and then the work is quadratic in the label.
+cut each label's vectors into cells, vectors near a boundary visit the cell beyond it, and then
+every cell is joined on its own (Das Sarma, He and Chaudhuri, "ClusterJoin", 2014).
+
+By the triangle inequality, one of two partners in different cells is within half that distance of
+the plane between them. So only such vectors visit, and a pair counts in the cell whose pivot is
+nearer to its midpoint. Clustered vectors visit few cells. Vectors that fill 64 dimensions evenly
+visit a quarter of 300 cells, or 7% of 6,000, so their work still grows almost quadratically.
 """
 
 import math
@@ -87,13 +90,28 @@ class Pivots:
                     cells[position] = self._reach(cosines, pivots)
         return batches.list_of(cells)
 
+    def answers_for(
+        self, scope: int, cell: int, homes: np.ndarray, vectors: np.ndarray
+    ) -> np.ndarray:
+        """The pairs of a cell's members that count there, and not in the home of the visitor.
+
+        Both cells add up the same products with opposite signs, so exactly one takes a pair,
+        however they are rounded. A midpoint right on the plane goes to the lower number.
+        """
+        is_due = np.ones((len(homes), len(homes)), bool)
+        for home in np.unique(homes[homes != cell]):
+            own, other = self.by_scope[scope][[cell, home]]
+            lean = (vectors * (own - other)).sum(axis=1)
+            outweighs = np.greater_equal if cell < home else np.greater
+            is_due[homes == home] = outweighs(lean, -lean[homes == home, None])
+        return is_due & is_due.T
+
     def _reach(self, cosines: np.ndarray, pivots: np.ndarray) -> np.ndarray:
-        home, reach = cosines.argmax(), self.radius + _ROUNDING
+        home, reach = cosines.argmax(), self.radius / 2 + _ROUNDING
         distances = _distance(cosines)
         near = np.flatnonzero(distances <= distances[home] + 2 * reach)
-        # Of two cells only one sends visitors to the other, and parity shares that burden out.
-        near = near[(near != home) & (((near + home) % 2 == 1) == (near > home))]
-        # A partner in another cell lies beyond the plane halfway between the two pivots.
+        near = near[near != home]
+        # The difference of two cosines, over the pivots' gap, is the distance to their plane.
         gaps = _distance(pivots[near] @ pivots[home]) + _ROUNDING
         return np.append(home, near[cosines[home] - cosines[near] <= reach * gaps])
 
@@ -105,16 +123,15 @@ def _range_join(nodes: DataFrame, min_cosine: float, cell_rows: int) -> DataFram
     placed = store(
         nodes.select("node", "copies", "scope", "embedding", cells.alias("cells")), "cells"
     )
-    members = placed.select("*", F.posexplode("cells").alias("visit", "cell")).select(
-        F.xxhash64("scope", "cell").alias("group"),
-        (F.col("visit") > 0).alias("is_guest"),
-        "node",
-        "copies",
-        "embedding",
+    members = (
+        placed.withColumn("home", F.col("cells")[0])
+        .withColumn("cell", F.explode("cells"))
+        .withColumns({"group": F.xxhash64("scope", "cell"), "is_guest": F.expr("cell != home")})
+        .drop("cells")
     )
     return tiles.apply(
         tiles.split(members, F.lit(1), 2 * cell_rows),
-        partial(_join_tile, min_cosine),
+        partial(_join_tile, pivots, min_cosine),
         "node long, root long, partners long",
     )
 
@@ -130,7 +147,7 @@ def _sample_pivots(nodes: DataFrame, cell_rows: int) -> dict[int, np.ndarray]:
     return {int(scope): _unit(vectors.take(own)) for scope, own in positions.items()}
 
 
-def _join_tile(min_cosine: float, tile: pa.RecordBatch) -> pa.RecordBatch:
+def _join_tile(pivots: Pivots, min_cosine: float, tile: pa.RecordBatch) -> pa.RecordBatch:
     vectors = _unit(tile["embedding"])
     first_column, rows = tile["side"].to_numpy().searchsorted([BOTH, RIGHT])
     linked = np.zeros((len(tile), len(tile)), bool)
@@ -143,7 +160,9 @@ def _join_tile(min_cosine: float, tile: pa.RecordBatch) -> pa.RecordBatch:
     involved = np.flatnonzero(linked.any(axis=0) | linked.any(axis=1))
     linked = linked[involved][:, involved]
     linked |= linked.T
-    nodes, copies = (tile[name].to_numpy()[involved] for name in ("node", "copies"))
+    nodes, copies, homes = (tile[name].to_numpy()[involved] for name in ("node", "copies", "home"))
+    scope, cell = tile["scope"][0].as_py(), tile["cell"][0].as_py()
+    linked &= pivots.answers_for(scope, cell, homes, vectors[involved])
     partners = np.fromiter((copies[row].sum() for row in linked), np.int64)
     return pa.record_batch(
         {"node": nodes, "root": local_stars(linked, nodes), "partners": partners}

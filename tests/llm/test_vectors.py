@@ -40,6 +40,23 @@ def test_clustered_vectors_visit_no_other_cell():
     assert pivots.cells(pa.array([0, 0, 0]), vectors).to_pylist() == [[0], [3], [0, 1]]
 
 
+def test_evenly_spread_vectors_visit_a_shrinking_share_of_the_cells():
+    points = np.random.default_rng(0).normal(size=(6200, 64))
+    points /= np.linalg.norm(points, axis=1, keepdims=True)
+    for count, share in [(300, 0.3), (6000, 0.1)]:
+        pivots = embedding_dedup.Pivots({0: points[:count]}, radius=math.sqrt(2 - 2 * 0.93))
+        cells = pivots.cells(pa.array([0] * 200), pa.array(points[6000:].tolist()))
+        assert len(cells.flatten()) < share * count * 200
+
+
+def test_pairs_across_a_boundary_count_once_even_if_they_mirror_each_other():
+    pivots = embedding_dedup.Pivots({0: np.eye(3)[:2]}, radius=0.4)
+    below = np.random.default_rng(0).uniform([0.7, 0.5, 0], [0.9, 0.7, 0.1], size=(40, 3))
+    vectors, homes = np.vstack([below, below[:, [1, 0, 2]]]), np.repeat([0, 1], 40)
+    first, second = (pivots.answers_for(0, cell, homes, vectors)[:40, 40:] for cell in (0, 1))
+    assert (first ^ second).all() and first.diagonal().all() and second.any()
+
+
 def test_odd_vectors_link_with_nothing_and_repeated_rows_with_each_other(spark):
     odd = [*UNUSABLE, [], [0.0, -0.0, 0.0]] * 2
     unit = [1.0, 0.0, 0.0]
