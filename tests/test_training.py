@@ -1,5 +1,7 @@
 """Single models, judged by flights that they were not trained on."""
 
+from unittest.mock import patch
+
 import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
@@ -8,7 +10,7 @@ from pyspark.sql import functions as F
 from latebird.functions.schedule import with_derived
 from latebird.ml import classifiers, permutation, placement, training
 from latebird.ml.classifiers import LOGISTIC_REGRESSION, RANDOM_FOREST, STANDARD_MODELS
-from latebird.ml.features import DEFAULT_SPEC, NUMERIC_FEATURES
+from latebird.ml.features import DEFAULT_SPEC, NUMERIC_FEATURES, fit_features
 from latebird.ml.odds import odds_ratios
 from latebird.ml.training import Split
 from latebird.ml.weather_model import compare_with_weather
@@ -59,6 +61,17 @@ def test_a_loaded_model_scores_valid_schedules_like_the_saved_one(spark, trained
     assert scored[0].probability == scored[1].probability < 0.5
 
 
+def test_models_scored_together_share_their_encoding_but_not_their_scaling(learnable, trained):
+    linear, flights = trained[LOGISTIC_REGRESSION].model, with_label(learnable)
+    rescaled = fit_features(learnable.where("month < 4"))
+    models = {"linear": linear, "rescaled": PipelineModel([*rescaled.stages, linear.stages[-1]])}
+    with patch.object(rescaled.stages[1], "transform", side_effect=AssertionError("hashed again")):
+        together = training.predict_delays(models, flights).toPandas()
+    for name, model in models.items():
+        alone = values(training.predict_delay(model, flights), "probability")
+        assert together[together.model == name].score.tolist() == alone
+
+
 def test_importances_are_ranked_and_named(spark, trained):
     forest = trained[RANDOM_FOREST].model.stages[-1]
     top = classifiers.top_importances(spark, forest, DEFAULT_SPEC.slot_names).collect()
