@@ -6,12 +6,13 @@ from pathlib import Path
 
 import pytest
 from pyspark.ml import PipelineModel
+from pyspark.sql import functions as F
 
 from latebird.cli import main, ready_made_jobs
 from latebird.ml.classifiers import STANDARD_MODELS, tree_count
 from latebird.ml.features import FeatureSpec
-from latebird.operators import summaries
-from latebird.plans import runner
+from latebird.operators import roc, summaries
+from latebird.plans import runner, stages
 from latebird.plans.run import (
     CLEAN_TABLE,
     FEATURE_TABLE,
@@ -24,7 +25,7 @@ from latebird.plans.runner import STAGES, run_stages, stage_status
 from latebird.plans.settings import Settings
 from latebird.schema import ESSENTIAL_COLUMNS
 from tests.made_up import csv_file, flight, land, learnable_flights, raw_table
-from tests.support import assert_same_rows, by_key, pairwise_auc, values
+from tests.support import assert_same_rows, by_key, pairwise_auc, table, values
 
 PREPARING = ["ingest", "clean", "features"]
 
@@ -72,6 +73,22 @@ def test_stored_metrics_are_those_of_the_stored_predictions(finished):
         assert recorded[model]["confusion_matrix"]["tp"] == (rows.label * rows.prediction).sum()
 
 
+def test_each_point_of_a_curve_is_computed_once_for_all_its_outputs(spark, tmp_path):
+    computed = spark.sparkContext.accumulator(0)
+
+    @F.udf("double")
+    def counted(threshold):
+        computed.add(1)
+        return threshold
+
+    rows = [("linear", 0, 0.2), ("linear", 0, 0.4), ("linear", 1, 0.6), ("linear", 1, 0.8)]
+    curve = roc.full_curve(table(spark, "model string, label int, score double", rows))
+    run = Run(spark, str(tmp_path))
+    cut_offs = stages._store_curves(run, curve.withColumn("threshold", counted("threshold")))
+    assert (cut_offs, computed.value) == ({"linear": 0.6}, len(rows))
+    assert run.read_output("roc_chart_series").count() == 101
+
+
 def test_report_sample_and_logs_are_written(finished):
     page = Path(finished.report_path("report.md")).read_text()
     best = max(metrics["auc_roc"] for metrics in finished.summary(summaries.ALL_METRICS).values())
