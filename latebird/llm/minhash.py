@@ -3,12 +3,15 @@
 A sketch keeps the k smallest values that one hash function gives a text's shingles. Texts that
 retain the same value meet on its inverted list, the sketch of their union estimates their
 Jaccard similarity (Cohen and Kaplan, "Leveraging Discarded Samples for Tighter Estimation of
-Multiple-Set Aggregates", 2009), and their full sets decide. Three things keep the lists short
+Multiple-Set Aggregates", 2009), and their full sets decide. Four things keep the lists short
 without losing a pair that the estimate would pass:
 
 - Texts with equal sets are one node.
 - Such a pair shares so many values that its rarest one is among the rarest of both sketches.
   Only those are listed, which leaves out common phrases and boilerplate.
+- Of the two sketches, the one that reaches higher has less to spare, so that value is among its
+  still fewer leading ones. A list is dropped unless its value leads in one of its members, which
+  removes most of the chance meetings that a growing corpus brings.
 - Crowded lists with the same first member are merged, and checked against that member. Those that
   turn out to be connected need not meet any more, nor do those that have met on a rarer list.
 """
@@ -83,6 +86,24 @@ class Similarity:
             sketch=batches.list_of([each[: self.sketch_size] for each in sets]),
         )
 
+    def leading_counts(self, places: pa.Array) -> pa.Array:
+        """How many of a sketch's values can be the rarest in common with a lower-reaching partner.
+
+        A sketch comes as the places of its shared values, rarest first and counted from 1. Up to
+        any place, the union holds all its values so far and the whole sketch of the partner.
+        """
+        shared, sizes = batches.flattened(places)
+        overlap = np.arange(1, self.sketch_size + 1)
+        last_place = np.ceil(overlap / self.least_estimate) + overlap - self.sketch_size
+        left = np.full((len(sizes), self.sketch_size), np.inf, np.float32)
+        left[overlap <= sizes[:, None]] = shared
+        counts, passing = np.zeros(len(sizes), np.int32), np.arange(len(sizes))
+        while len(passing):
+            passes = (np.sort(left) <= last_place[: left.shape[1]]).any(axis=1)
+            passing, left = passing[passes], left[passes, 1:]
+            counts[passing] += 1
+        return pa.array(counts)
+
     def likely_groups(self, tile: pa.RecordBatch) -> pa.RecordBatch | None:
         """Group the members of a list whose union sketches say that they may be near duplicates.
 
@@ -213,16 +234,18 @@ class _LinkSearch:
         return settled.unionByName(self._confirm(regrouped))
 
     def _listed_values(self) -> DataFrame:
-        """The sketches that share enough to have a partner, each with its rarest ``values``."""
+        """The sketches that share enough to have a partner, each with its rarest ``values``.
+
+        The first ``n_leading`` of those lead, and all of them if the sketch holds its whole set.
+        """
         retained = self.nodes.select("node", F.explode("sketch").alias("value"))
         shared = store(retained.groupBy("value").count().where("count > 1"), "shared-values")
-        # Counted from the least possible hash, single precision tells two sketches' values apart.
-        sketch = F.transform("sketch", lambda value: (value + 2.0**63).cast("float"))
+        sketch = F.transform("sketch", _as_float)
         by_rarity = (
             retained.join(shared, "value")
             .repartition("node")
             .groupBy("node")
-            .agg(F.sort_array(F.collect_list(F.struct("count", "value"))).alias("values"))
+            .agg(F.collect_list(F.struct("count", "value")).alias("values"))
             .join(self.nodes.select("node", "n_shingles", sketch.alias("sketch")), "node")
         )
         least_overlap = F.least(
@@ -230,13 +253,24 @@ class _LinkSearch:
             F.ceil(F.lit(self.similarity.sketch_size * self.similarity.least_estimate)),
         )
         listed = F.size("values") - least_overlap + 1
-        rarest = by_rarity.where(listed > 0).withColumn("values", F.slice("values", 1, listed))
+        places = F.transform(
+            "values.value", lambda value: F.array_position("sketch", _as_float(value))
+        )
+        n_leading = F.when(F.col("n_shingles") <= self.similarity.sketch_size, listed).otherwise(
+            batches.computed(self.similarity.leading_counts, places, "int")
+        )
+        rarest = (
+            by_rarity.where(listed > 0)
+            .withColumn("values", F.sort_array("values"))
+            .withColumns({"n_leading": n_leading, "values": F.slice("values", 1, listed)})
+        )
         return store(rarest, "rarest-values")
 
     def _list_members(self, listed: DataFrame) -> DataFrame:
         """The postings of the lists that can yield a link, each with the list's ``first`` node.
 
-        A list cannot if no two members are of like size, or a rarer list has the same members.
+        A list cannot if its value leads in no member, if no two members are of like size, or if a
+        rarer list has the same members.
         """
         postings = listed.select("*", F.posexplode("values").alias("position", "rarity"))
         band = f"int(log({101 / self.similarity.percent}, n_shingles))"
@@ -245,9 +279,11 @@ class _LinkSearch:
             F.min("node").alias("first"),
             F.bit_xor(F.xxhash64("node")).alias("members"),
             F.expr(f"bit_or(shiftleft(1L, {band}))").alias("bands"),
+            F.bool_or(F.col("position") < F.col("n_leading")).alias("leads"),
         )
         useful = (
-            lists.where("bit_count(bands) < length OR (bands & (bands << 1 | bands >>> 63)) != 0")
+            lists.where("leads")
+            .where("bit_count(bands) < length OR (bands & (bands << 1 | bands >>> 63)) != 0")
             .groupBy("length", "first", "members")
             .agg(F.min("rarity")["value"].alias("group"))
             .select("group", "first", (F.col("length") > self.slice_texts).alias("is_crowded"))
@@ -296,6 +332,11 @@ class _LinkSearch:
         return tiles.apply(tiled.join(sets, "node"), confirm, "node long, root long")
 
 
+def _as_float(value: Column) -> Column:
+    """Counted from the least possible hash, single precision tells two sketches' values apart."""
+    return (value + 2.0**63).cast("float")
+
+
 def _intersection_sizes(values: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """How many values each two different sets share, given the sets one after another."""
     order = np.argsort(values)

@@ -1,7 +1,9 @@
 import re
 from itertools import combinations
+from unittest.mock import patch
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -84,6 +86,40 @@ def test_estimate_threshold_rises_with_the_sketch_size():
     assert 0.5 < small < large < 0.8
 
 
+def test_texts_that_share_words_by_chance_are_not_compared(spark):
+    draw = np.random.default_rng(0)
+    texts = [" ".join(f"w{word}" for word in draw.choice(75_000, 200)) for _ in range(300)]
+    texts += [edited(texts[0], 1, 5), texts[1], None, ""]
+    apply, compared = tiles.apply, []
+
+    def counting(tiled, *rest):
+        compared.append(tiled.count())
+        return apply(tiled, *rest)
+
+    with patch.object(tiles, "apply", counting):
+        found = minhash.near_duplicates(documents(spark, texts), minhash.Similarity(1))
+    assert_same_rows(found.collect(), brute_force(texts, 1))
+    assert max(compared) < len(texts) / 3
+
+
+@pytest.mark.parametrize("size", [16, 64])
+def test_the_rarest_common_value_of_every_likely_pair_leads_in_one_of_them(size):
+    similarity, draw = minhash.Similarity(sketch_size=size), np.random.default_rng(size)
+    likely = 0
+    for _ in range(1500):
+        # Each value belongs to the first set, the second or both. Those of both are the commonest.
+        alone = draw.uniform(0, 0.4)
+        owners = draw.choice(3, 10 * size, p=[alone, alone, 1 - 2 * alone])
+        sketches = [np.flatnonzero(owners != other)[:size] for other in (1, 0)]
+        is_common = [np.isin(own, other) for own, other in (sketches, sketches[::-1])]
+        union = min(sketch[-1] for sketch in sketches) + 1
+        if is_common[0].sum() >= similarity.least_estimate * union:
+            places = pa.array([np.argsort(common) + 1 for common in is_common])
+            assert max(similarity.leading_counts(places).to_pylist()) > (~is_common[0]).sum()
+            likely += 1
+    assert likely > 500
+
+
 def test_components_of_a_shuffled_path_and_a_star(spark):
     path = np.random.default_rng(0).permutation(60).tolist()
     links = [*zip(path, path[1:]), *[(500, leaf) for leaf in range(100, 200)], (7, 7)]
