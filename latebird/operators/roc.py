model_auc_significance: join placements to the cases once, on narrow rows

Symptom: Comparing the models of an 8 MB table of predictions shuffled 92 MB.
Evidence: Every pair of scores was joined to two placement tables, and the join that was too large to broadcast took 38 MB. Model names rode along in partial lists (16 MB) and in the keys of the curves (29 MB).
Fix: Only the first model's placements are joined. They are summed by the second model's score while full_curve counts that score, and the variance follows from whole-number sums. The rows carry model numbers instead of names. Lookups are still broadcast only below their measured size limit.
Effect: at 1 GB of input CPU 587 -> 408 s, shuffle 1.06 -> 0.56 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.34 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 210 -> 226 MB; at 6 GB of input CPU 1702 -> 1091 s, shuffle 6.03 -> 3.12 GB, spill 0.00 -> 0.00 GB, read 2.00 -> 2.00 GB, longest task 19 -> 18 s, peak JVM execution memory of a task 923 -> 839 MB; with hot keys, at 1 GB of input CPU 485 -> 425 s, shuffle 1.06 -> 0.56 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.34 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 210 -> 226 MB.

@@ -96,17 +96,19 @@ def estimate_auc(
     )
 
 
-def full_curve(predictions: DataFrame, ranges: Bucketizer | None = None) -> DataFrame:
+def full_curve(
+    predictions: DataFrame, ranges: Bucketizer | None = None, **totals: Column
+) -> DataFrame:
     """One point per model and distinct score.
 
     ``tp`` and ``fp`` count the rows that score at least ``threshold``, out of ``all_positives``
     and ``all_negatives``; ``tied`` counts those right at it. ``is_corner`` is false if the next
-    step just repeats this one.
+    step just repeats this one. ``totals`` names further aggregates over each point's tied rows.
     """
     keys = ["model", _RANGE]
     # Left to the join below, this test would reach one side only, and each would scan by itself.
     known = predictions.where("model IS NOT NULL AND score IS NOT NULL")
-    points = _in_ranges(_class_sizes(known, ["model", "score"]), ranges)
+    points = _in_ranges(_class_sizes(known, ["model", "score"], **totals), ranges)
     positives, negatives = F.col("positives"), F.col("negatives")
     step = F.struct(positives, negatives)
 
@@ -153,6 +155,7 @@ def full_curve(predictions: DataFrame, ranges: Bucketizer | None = None) -> Data
             step.alias("tied"),
             is_first.alias("is_first"),
             (is_first | ~repeats).alias("is_corner"),
+            *totals,
         )
     )
 
@@ -242,10 +245,14 @@ def _in_ranges(counts: DataFrame, ranges: Bucketizer | None) -> DataFrame:
     return ranges.transform(counts)
 
 
-def _class_sizes(rows: DataFrame, keys: Sequence[str], weight: Column | int = 1) -> DataFrame:
+def _class_sizes(
+    rows: DataFrame, keys: Sequence[str], weight: Column | int = 1, **totals: Column
+) -> DataFrame:
     label = F.col("label")
     return rows.groupBy(*keys).agg(
-        F.sum(label * weight).alias("positives"), F.sum((1 - label) * weight).alias("negatives")
+        F.sum(label * weight).alias("positives"),
+        F.sum((1 - label) * weight).alias("negatives"),
+        *[total.alias(name) for name, total in totals.items()],
     )
 
 

@@ -1,10 +1,13 @@
 """Whether one model ranks flights better than another by more than chance.
 
 This is the paired test of DeLong, DeLong and Clarke-Pearson (1988). Placements are read off the
-parallel ROC curve, so flights are never compared with each other.
+parallel ROC curve, so flights are never compared with each other. Only the first model's placements
+are joined to the cases. They are added up by the second model's score while its curve is counted,
+which is all that the variance needs. Until the end a placement is a whole number of ``wins``: two
+for each case of the other class against which the delayed one scores higher, and one for each tie.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from latebird.operators.joins import Lookup
@@ -12,7 +15,7 @@ from latebird.operators.roc import full_curve
 from latebird.schema import FLIGHT_ID
 from latebird.sources.workspace import checkpoint, store
 
-_PAIR = ["model_a", "model_b"]
+_LABELS = (0, 1)
 _SIDES = ("a", "b")
 
 
@@ -22,56 +25,130 @@ def compare_areas(predictions: DataFrame, standard_errors: float = 1.96) -> Data
     A case is a flight with a label, and a model's score for it is its highest. An area is null if
     a class is absent; ``std_error`` and ``is_significant`` are unless each class has two cases.
     """
-    placed = _with_placements(store(_shared_cases(predictions), "shared-cases"))
-    is_delayed, lead = F.col("label") == 1, F.col("placement_a") - F.col("placement_b")
-    variance = sum(
-        F.try_divide(F.var_samp(F.when(in_class, lead)), F.count_if(in_class))
-        for in_class in (is_delayed, ~is_delayed)
-    )
-    areas = [F.avg(F.when(is_delayed, F.col(f"placement_{s}"))).alias(f"auc_{s}") for s in _SIDES]
-    compared = placed.groupBy(_PAIR).agg(
-        F.count_if(is_delayed).alias("positives"),
-        F.count_if(~is_delayed).alias("negatives"),
-        *areas,
+    number = F.row_number().over(Window.orderBy("model")).cast("long") - 1
+    models = Lookup.of(predictions.select("model").distinct().withColumn("number", number))
+    cases = store(_shared_cases(predictions, models), "shared-cases")
+    classes = _class_statistics(_class_sums(cases))
+
+    def of_class(label: int, name: str) -> Column:
+        return F.max(F.when(F.col("label") == label, F.col(name)))
+
+    variance = sum(of_class(label, "variance") / of_class(label, "cases") for label in _LABELS)
+    compared = classes.groupBy("pair").agg(
+        F.coalesce(of_class(1, "cases"), F.lit(0)).alias("positives"),
+        F.coalesce(of_class(0, "cases"), F.lit(0)).alias("negatives"),
+        *[of_class(1, f"mean_{side}").alias(f"auc_{side}") for side in _SIDES],
         F.sqrt(variance).alias("std_error"),
     )
-    gap = F.abs(F.col("auc_a") - F.col("auc_b"))
-    return compared.withColumn("is_significant", gap > standard_errors * F.col("std_error"))
+    is_significant = F.abs(F.col("auc_a") - F.col("auc_b")) > standard_errors * F.col("std_error")
+    return _named(compared, models).withColumn("is_significant", is_significant)
 
 
-def _shared_cases(predictions: DataFrame) -> DataFrame:
-    """One row per case and two models that scored it."""
-    scores = F.sort_array(F.collect_list(F.struct("model", "score")))
+def _shared_cases(predictions: DataFrame, models: Lookup) -> DataFrame:
+    """One row per case and numbered ``pair`` of models that scored it."""
+    scores = F.collect_list(F.struct("number", "score"))
+    pair = F.col("number_a") * models.row_count + F.col("number_b")
     return (
-        predictions.groupBy(FLIGHT_ID, "label", "model")
+        models.attach(predictions.select(FLIGHT_ID, "label", "model", "score"), ["model"])
+        .groupBy(FLIGHT_ID, "label", "number")
         .agg(F.max("score").alias("score"))
+        # A case has one row per model by now, and those are smaller than partial lists of them.
+        .repartition(FLIGHT_ID, "label")
         .groupBy(FLIGHT_ID, "label")
         .agg(scores.alias("scores"))
-        .select("label", "scores", F.inline("scores").alias("model_a", "score_a"))
-        .select("label", "model_a", "score_a", F.inline("scores").alias("model_b", "score_b"))
-        .where("model_a < model_b")
+        .select("label", "scores", F.inline("scores").alias("number_a", "score_a"))
+        .select("label", "number_a", "score_a", F.inline("scores").alias("number_b", "score_b"))
+        .where("number_a < number_b")
+        .select(pair.alias("pair"), "label", "score_a", "score_b")
     )
 
 
-def _with_placements(cases: DataFrame) -> DataFrame:
-    """Under each model, the share of the other class against which the delayed case wins."""
+def _named(pairs: DataFrame, models: Lookup) -> DataFrame:
+    """Replace the number of each ``pair`` by ``model_a`` and ``model_b``."""
+    numbers = {"a": f"pair DIV {models.row_count}", "b": f"pair % {models.row_count}"}
+    named = pairs
+    for side, number in numbers.items():
+        named = named.withColumn("number", F.expr(number)).join(models.hinted, "number")
+        named = named.withColumnRenamed("model", f"model_{side}")
+    return named.select("model_a", "model_b", *pairs.drop("pair").columns)
+
+
+def _class_statistics(sums: DataFrame) -> DataFrame:
+    """By pair and label: the ``cases``, both mean placements and the ``variance`` of the lead."""
+    cases = F.nullifzero("cases")
 
-    def scored(side: str) -> Column:
-        model = F.struct(*_PAIR, F.lit(side).alias("side"))
-        return F.struct(model.alias("model"), F.col(f"score_{side}").alias("score"))
+    def deviations(total: str, squares: str) -> Column:
+        """The whole part of the mean is taken off exactly, so large sums lose no precision."""
+        whole, rest = F.call_function("div", F.expr(total), cases), F.expr(total) % cases
+        return (F.expr(squares) - whole * (F.expr(total) + rest)).cast("double") - rest**2 / cases
 
-    curve = full_curve(cases.select("label", F.inline(F.array(*map(scored, _SIDES)))))
-    by_label = F.array(
-        F.try_divide(F.expr("tp - tied.positives / 2"), "all_positives"),
-        F.try_divide(F.expr("all_negatives - fp + tied.negatives / 2"), "all_negatives"),
+    a, b = deviations("wins_a", "squares_a"), deviations("wins_b", "squares_b")
+    lead = deviations("wins_a - wins_b", "squares_a + squares_b - 2 * products")
+    # A win is worth the same under both models, unless one of them has null scores.
+    unit_a, unit_b = (F.try_divide(F.lit(1), f"most_{side}") for side in _SIDES)
+    spread = lead * unit_a * unit_b + (unit_a - unit_b) * (a * unit_a - b * unit_b)
+    means = [F.try_divide(F.col(f"wins_{s}").cast("double") / cases, f"most_{s}") for s in _SIDES]
+    return sums.select(
+        "pair",
+        "label",
+        cases.alias("cases"),
+        *[mean.alias(f"mean_{side}") for side, mean in zip(_SIDES, means, strict=True)],
+        F.try_divide(F.abs(spread), cases - 1).alias("variance"),
     )
-    placements = checkpoint(curve.select("model.*", "threshold", by_label.alias("by_label")))
-    for side in _SIDES:
-        score = F.col("threshold").alias(f"score_{side}")
-        own = Lookup.of(placements.where(F.col("side") == side).select(*_PAIR, score, "by_label"))
-        cases = (
-            own.attach(cases, [*_PAIR, f"score_{side}"])
-            .withColumn(f"placement_{side}", F.get("by_label", "label"))
-            .drop("by_label")
+
+
+def _class_sums(cases: DataFrame) -> DataFrame:
+    """By pair and label, the sums of each model's wins, of their squares and of their products."""
+    under_a = Lookup.of(_points(cases, "score_a", F.when(F.isnotnull("score_b"), 0)))
+    placed = under_a.attach(cases, ["pair", "score_a"], "left")
+    under_b = checkpoint(_points(placed, "score_b", F.expr("IF(label = 1, wins_1, wins_0)")))
+    wins, carried = (F.col(name).cast("decimal(38, 0)") for name in ("wins", "carried"))
+
+    def summed(points: DataFrame, side: str, *further: Column) -> DataFrame:
+        return (
+            _by_label(points)
+            .groupBy("pair", "label")
+            .agg(
+                F.sum(wins * F.col("cases")).alias(f"wins_{side}"),
+                F.sum(wins * F.col("cases") * wins).alias(f"squares_{side}"),
+                F.max("most").alias(f"most_{side}"),
+                *further,
+            )
         )
-    return cases
+
+    both = [F.sum("cases").alias("cases"), F.sum(wins * carried).alias("products")]
+    return summed(under_b, "b", *both).join(summed(under_a.rows, "a"), ["pair", "label"])
+
+
+def _points(cases: DataFrame, score: str, carried: Column) -> DataFrame:
+    """One row per pair and distinct score, with four columns for each label.
+
+    They are the ``wins`` of one such case out of the ``most`` it could have, the number of
+    ``cases`` with a ``carried`` value, and the sum of those values.
+    """
+    totals = {}
+    for label in _LABELS:
+        in_class = F.when(F.col("label") == label, carried.cast("double"))
+        totals |= {f"cases_{label}": F.count(in_class), f"carried_{label}": F.sum(in_class)}
+    curve = full_curve(cases.withColumnsRenamed({"pair": "model", score: "score"}), **totals)
+    return curve.selectExpr(
+        "model AS pair",
+        f"threshold AS {score}",
+        "2 * tp - tied.positives AS wins_0",
+        "2 * all_positives AS most_0",
+        "2 * (all_negatives - fp) + tied.negatives AS wins_1",
+        "2 * all_negatives AS most_1",
+        *totals,
+    )
+
+
+def _by_label(points: DataFrame) -> DataFrame:
+    """One row per point and label that has cases. A point without any label stays, with none."""
+
+    def of_class(label: int) -> Column:
+        names = ("wins", "most", "cases", "carried")
+        own = [F.col(f"{name}_{label}").alias(name) for name in names]
+        return F.struct(F.lit(label).alias("label"), *own)
+
+    classes = points.select("pair", F.inline(F.array(*map(of_class, _LABELS))))
+    return classes.where("cases > 0 OR wins IS NULL")
