@@ -106,6 +106,38 @@ def test_weather_is_the_last_report_of_the_three_hours_up_to_departure(spark):
     }
 
 
+def test_sharing_a_shuffle_changes_no_result_and_fills_no_task(spark):
+    draw = random.Random(8)
+    keys = ["hot", "hot", "b", "c", None]
+    starts = {(draw.choice(keys), draw.randrange(-20_000, 20_000)) for _ in range(2000)}
+    events = [(key, at, at + 200, n) for n, (key, at) in enumerate(sorted(starts, key=repr))]
+    facts = [(n % 50, *draw.choices(keys, k=2), draw.randint(-20_000, 20_200)) for n in range(9000)]
+    facts += [(None, "hot", "b", 1440)] * 9000 + [(-2, "hot", "hot", None)] * 9000
+    by_key_and_day, by_day = (
+        with_recent_events(
+            table(spark, "id int, origin string, dest string, at bigint", facts).repartition(16),
+            F.col("at"),
+            table(spark, "key string, first_minute bigint, last_minute bigint, event int", events),
+            {"at_origin": "origin", "at_dest": "dest"},
+            depth=2,
+            by_day=shared,
+        )
+        for shared in (False, True)
+    )
+    assert_same_rows(by_day.collect(), by_key_and_day.collect())
+    assert max(values(by_day.groupBy(F.spark_partition_id()).count(), "count")) < len(facts) / 5
+
+
+@pytest.mark.parametrize(("days", "shuffles"), [(400, 2), (2, 3)])
+def test_both_airports_share_a_shuffle_if_there_are_days_for_all_tasks(spark, days, shuffles):
+    first = datetime(2024, 3, 5, 9)
+    reports = [(n, "QAA", first + timedelta(days=n), 1.0, 1.0, 1.0) for n in range(days)]
+    flights = [flight(1, first.date(), crsdeptime=1000, origin="QBB", dest="QAA")] * 2
+    joined = with_weather(raw_table(spark, flights), table(spark, REPORT_SCHEMA, reports))
+    assert [row[-8:] for row in joined.collect()] == [(*[None] * 4, 0, 1.0, 1.0, 1.0)] * 2
+    assert physical_plan(joined).count("- Exchange") == shuffles
+
+
 def test_a_history_holds_only_departures_that_had_happened(spark):
     asked = flight(0, crsdeptime=1000, depdelay=-20.0)
     others = [
