@@ -327,9 +327,11 @@ class _LinkSearch:
         wanted = self.nodes.select("node", "first_id.key").join(tiled, "node", "left_semi")
         texts = sieve.matched(self.texts, Lookup.of(wanted), "key").dropDuplicates(["node"])
         shingles = batches.computed(self.similarity.shingle_sets, F.col("text"), "array<long>")
-        sets = texts.select("node", F.lit(tiles.BOTH).alias("side"), shingles.alias("shingles"))
-        confirm = self.similarity.confirmed_links
-        return tiles.apply(tiled.join(sets, "node"), confirm, "node long, root long")
+        # Join while the texts are partitioned by node, which Spark forgets after a Python step.
+        by_node = tiled.groupBy("node").agg(F.collect_list(F.struct("group", "tile")).alias("own"))
+        sets = texts.join(by_node, "node").select("node", "own", shingles.alias("shingles"))
+        members = sets.select(F.inline("own"), "node", F.lit(tiles.BOTH).alias("side"), "shingles")
+        return tiles.apply(members, self.similarity.confirmed_links, "node long, root long")
 
 
 def _as_float(value: Column) -> Column:

@@ -8,8 +8,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from latebird.llm import components, minhash, queries, tiles
+from latebird.session import configured
 from tests.llm.made_up import documents, edited, prose, with_clashing_columns
-from tests.support import assert_matches_sql, assert_same_rows, by_key, sample_dir, table
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    by_key,
+    physical_plan,
+    sample_dir,
+    table,
+)
 
 
 def brute_force(texts: list[str | None], width: int) -> list[tuple]:
@@ -120,6 +128,26 @@ def test_the_rarest_common_value_of_every_likely_pair_leads_in_one_of_them(size)
     assert likely > 500
 
 
+def test_full_sets_are_shuffled_only_to_their_tiles(spark):
+    text = prose(1, 100)
+    docs = documents(spark, [(5, text), (5, text), (None, edited(text, 1, 1)), (9, None)])
+    apply, plans = tiles.apply, []
+
+    def planning(tiled, *rest):
+        plans.append(physical_plan(tiled))
+        return apply(tiled, *rest)
+
+    with (
+        configured(spark, "spark.sql.autoBroadcastJoinThreshold", -1),
+        patch.object(tiles, "apply", planning),
+    ):
+        found = minhash.near_duplicates(docs).select("doc_id", "component_id")
+    assert_same_rows(found.collect(), [(5, 5), (5, 5), (None, 5), (9, 9)])
+    after_shingling, _ = plans[-1].split("ArrowEvalPython")
+    assert "Exchange" not in after_shingling
+    assert "Generate" in after_shingling
+
+
 def test_components_of_a_shuffled_path_and_a_star(spark):
     path = np.random.default_rng(0).permutation(60).tolist()
     links = [*zip(path, path[1:]), *[(500, leaf) for leaf in range(100, 200)], (7, 7)]
